@@ -42,11 +42,19 @@ class TableSpec:
     keys: tuple
     partition_by: tuple
     properties: dict = field(default_factory=lambda: dict(LANDING_PROPERTIES))
+    # Bookkeeping columns stored with the rows but not part of the table's declared columns.
+    extra_fields: tuple = ((ARRIVAL_COLUMN, ARRIVAL_DDL),)
+    # Which row wins per key: the greatest in this order.
+    order_by: tuple = (ARRIVAL_COLUMN,)
 
     @property
     def columns(self) -> list[str]:
         return [n for n, _ in self.fields]
 
+    @property
+    def stored_columns(self) -> list[str]:
+        return self.columns + [n for n, _ in self.extra_fields]
+
 
 def arrival_struct() -> F.Column:
     """Arrival order of a message as one comparable value."""
@@ -70,25 +78,33 @@ class LandingTable:
         parts = ", ".join(f"`{c}`" for c in spec.partition_by)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} "
-            f"({ddl(spec.fields)}, `{ARRIVAL_COLUMN}` {ARRIVAL_DDL}) USING parquet "
-            f"PARTITIONED BY ({parts}) LOCATION '{self.location}' "
-            f"TBLPROPERTIES ({props})"
+            f"({ddl(list(spec.fields) + list(spec.extra_fields))}) USING parquet "
+            f"PARTITIONED BY ({parts}) LOCATION '{self.location}'"
+            + (f" TBLPROPERTIES ({props})" if props else "")
         )
         return self
 
     def set_properties(self, properties: dict | None = None) -> None:
         props = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or self.spec.properties).items())
+        if not props:
+            return
         self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({props})")
 
     def _storage_order(self, df: DataFrame) -> DataFrame:
-        cols = [c for c in self.spec.columns if c not in self.spec.partition_by]
-        return df.select(*cols, ARRIVAL_COLUMN, *self.spec.partition_by)
+        cols = [c for c in self.spec.stored_columns if c not in self.spec.partition_by]
+        return df.select(*cols, *self.spec.partition_by)
 
-    def merge(self, batch: DataFrame) -> None:
-        """Upsert rows that carry the table's columns and ``_arrival``: last arrival per key."""
+    def merge(self, batch: DataFrame, reduce=None) -> None:
+        """Upsert rows carrying the stored columns.
+
+        ``reduce`` maps rows to one row per key (default: the greatest in ``order_by``); it
+        must be associative, as it is applied to the batch and then to stored plus batch rows.
+        """
         keys = list(self.spec.keys)
-        reduced = latest_per_key(batch.select(*self.spec.columns, ARRIVAL_COLUMN), keys,
-                                 [ARRIVAL_COLUMN])
+        if reduce is None:
+            def reduce(df):
+                return latest_per_key(df, keys, list(self.spec.order_by))
+        reduced = reduce(batch.select(*self.spec.stored_columns))
         ensure_reliable_checkpoint_dir(self.spark)
         reduced = reduced.checkpoint(eager=True)
         # Only the touched partition values go to the driver: metadata, not rows.
@@ -105,7 +121,7 @@ class LandingTable:
                 for col, v in zip(self.spec.partition_by, values):
                     one = one & F.col(col).eqNullSafe(F.lit(v))
                 cond = cond | one
-        merged = latest_per_key(stored.where(cond).unionByName(reduced), keys, [ARRIVAL_COLUMN])
+        merged = reduce(stored.where(cond).unionByName(reduced))
         # Cut lineage from the files about to be overwritten.
         merged = merged.checkpoint(eager=True)
         (self._storage_order(merged).write.mode("overwrite")
@@ -113,3 +129,45 @@ class LandingTable:
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*self.spec.columns)
+
+    def read_stored(self) -> DataFrame:
+        return self.spark.table(self.name).select(*self.spec.stored_columns)
+
+    def delete_where(self, condition) -> None:
+        """Delete rows matching ``condition``: rewrite the partitions holding such rows and drop
+        the partitions left empty."""
+        stored = self.read_stored()
+        parts = self.spec.partition_by
+        hit = [tuple(r) for r in stored.where(condition).select(*parts).distinct().collect()]
+        if not hit:
+            return
+        if len(parts) == 1:
+            in_hit = F.col(parts[0]).isin([v[0] for v in hit if v[0] is not None])
+            if any(v[0] is None for v in hit):
+                in_hit = in_hit | F.col(parts[0]).isNull()
+        else:
+            in_hit = F.lit(False)
+            for values in hit:
+                one = F.lit(True)
+                for col, v in zip(parts, values):
+                    one = one & F.col(col).eqNullSafe(F.lit(v))
+                in_hit = in_hit | one
+        ensure_reliable_checkpoint_dir(self.spark)
+        kept = stored.where(in_hit & ~F.coalesce(condition, F.lit(False))).checkpoint(eager=True)
+        survivors = {tuple(r) for r in kept.select(*parts).distinct().collect()}
+        (self._storage_order(kept).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").insertInto(self.name))
+        data_cols = ", ".join(f"`{c}`" for c in self.spec.stored_columns if c not in parts)
+        empty_view = f"_empty_{self.spec.name}"
+        schema = self.read_stored().select(
+            *[c for c in self.spec.stored_columns if c not in parts]).schema
+        self.spark.createDataFrame([], schema).createOrReplaceTempView(empty_view)
+        for values in hit:
+            if values in survivors or any(v is None for v in values):
+                continue
+            spec = ", ".join(f"`{c}` = '" + str(v).replace("'", "''") + "'"
+                             for c, v in zip(parts, values))
+            # Empty the partition's files, then drop the partition itself.
+            self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({spec}) "
+                           f"SELECT {data_cols} FROM {empty_view}")
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS PARTITION ({spec})")
