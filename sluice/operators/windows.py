@@ -119,3 +119,22 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], meas
     value, which includes all of them (a RANGE frame)."""
     w = Window.partitionBy(*keys).orderBy(*order).rangeBetween(Window.unboundedPreceding, 0)
     return df.withColumn(out, F.sum(measure).over(w))
+
+
+def position_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_ms: str,
+                    bucket_ms: int, out: str = "position") -> DataFrame:
+    """Adds ``out``: the 1-based position of each row within its key in ``order``.
+
+    ``order`` must start with ``time_ms``. Rows are numbered inside (key, time bucket); the
+    counts of the key's earlier buckets, from a window over the small per-bucket summary, are
+    added, so a hot key is numbered by many tasks.
+    """
+    tagged = df.withColumn("_b", floor_to(F.col(time_ms), bucket_ms))
+    inside = Window.partitionBy(*keys, "_b").orderBy(*order)
+    counts = tagged.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
+    return (tagged.withColumn("_in", F.row_number().over(inside))
+            .join(counts, [*keys, "_b"], "left")
+            .withColumn(out, (F.col("_in") + F.col("_off")).cast("bigint"))
+            .drop("_b", "_in", "_off"))

@@ -208,3 +208,162 @@ def run_daily_active_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.when(F.col("src") == "clicks", 1)).alias("from_clicks"),
         F.count(F.when(F.col("src") == "logs", 1)).alias("from_logs"),
     )
+
+
+def run_tag_events(spark: SparkSession, base_dir: str, topic: str = "app_click_log_test"
+                   ) -> DataFrame:
+    """Events with a visitor id, uuid suffixed with ``:test``, published as JSON to a topic."""
+    from sluice.config import new_work_dir
+    from sluice.sinks.topics import TopicSink, json_messages
+
+    tagged = R.tag_events(event_lines_of(spark, base_dir))
+    published = tagged.select("uuid", "server_time", "source", "header", "body")
+    sink = TopicSink(new_work_dir(spark, "tag_events"))
+    sink.write(json_messages(published), topic=topic)
+    return tagged.select("uuid", "server_time", F.col("header.visitor_id").alias("visitor_id"),
+                         F.col("body.event_name").alias("event_name"))
+
+
+def archive_rows(events: DataFrame, clock) -> DataFrame:
+    """The five archived columns plus zero-padded Shanghai year/month/day/hour of arrival."""
+    filled = R.fill_defaults(events, clock)
+    local = F.split(local_text_from_ms(F.unix_millis("arrival_time"), SHANGHAI,
+                                       "yyyy-MM-dd-HH"), "-")
+    return filled.select(
+        "uuid", "server_time", F.col("header.token").alias("token"),
+        F.col("header.visitor_id").alias("visitor_id"),
+        F.col("header.platform").alias("platform"),
+        *[local[i].alias(n) for i, n in enumerate(["year", "month", "day", "hour"])])
+
+
+ARCHIVE_DDL = ("uuid string, server_time bigint, token string, visitor_id string, "
+               "platform string, year string, month string, day string, hour string")
+
+
+def archive_stream(stream: DataFrame, rows_of, path: str, checkpoint: str,
+                   max_records_per_file: int = 1_000_000, available_now: bool = True):
+    """Write archive rows as Parquet under year=/month=/day=/hour= folders. The file sink
+    commits each batch's files once through its log, so a restart never duplicates files."""
+    out = rows_of(stream)
+    writer = (out.writeStream.format("parquet").partitionBy("year", "month", "day", "hour")
+              .option("checkpointLocation", checkpoint)
+              .option("maxRecordsPerFile", max_records_per_file))
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start(path)
+
+
+def run_archive_clickstream(spark: SparkSession, base_dir: str,
+                            clock: dt.datetime | None = None) -> DataFrame:
+    """Click events archived as five-column Parquet in hourly arrival folders, read back."""
+    from sluice.config import new_work_dir
+    from sluice.sources.topics import stream_topic_dump, table_path
+
+    work = new_work_dir(spark, "archive_clickstream")
+    c = clock_column(clock)
+    stream = stream_topic_dump(spark, table_path(base_dir, "event_topic"))
+    q = archive_stream(stream, lambda s: archive_rows(R.event_lines(s), c), f"{work}/data",
+                       f"{work}/checkpoint")
+    q.awaitTermination()
+    return spark.read.schema(ARCHIVE_DDL).parquet(f"{work}/data")
+
+
+def run_publish_visitor_counts(spark: SparkSession, base_dir: str, size_ms: int = 10_000
+                               ) -> DataFrame:
+    """Events per visitor per 10 s window, each count put into the visitor's cell (three
+    versions kept); returns the cell store's content."""
+    from sluice.config import new_work_dir
+    from sluice.sinks.cells import CellStore
+
+    counts = tumbling_count(visitor_lines(event_lines_of(spark, base_dir)), ["visitor_id"],
+                            "server_time", size_ms)
+    cells = counts.select(F.col("visitor_id").alias("row_key"), F.lit("visitor").alias("family"),
+                          F.lit("visitor_count").alias("qualifier"),
+                          F.unix_millis("window_end").alias("version"),
+                          F.col("n").cast("string").alias("value"))
+    store = CellStore(spark, new_work_dir(spark, "visitor_cells"), max_versions=3)
+    store.put(cells)
+    return store.read()
+
+
+def run_split_late_rows(spark: SparkSession, base_dir: str, grace_ms: int = 10 * MS_PER_MINUTE
+                        ) -> DataFrame:
+    """Every event line flagged late or on time; late lines go to a side output folder."""
+    from sluice.config import new_work_dir
+
+    flagged = lateness(event_lines_of(spark, base_dir), grace_ms).select(
+        "message_id", "line_no", "uuid", "is_late")
+    work = new_work_dir(spark, "split_late_rows")
+    flagged.write.mode("overwrite").partitionBy("is_late").parquet(work)
+    main = spark.read.parquet(f"{work}/is_late=false").withColumn("is_late", F.lit(False))
+    late = spark.read.schema("message_id bigint, line_no int, uuid string").parquet(
+        f"{work}/is_late=true") if _has_dir(spark, f"{work}/is_late=true") else None
+    return main if late is None else main.unionByName(late.withColumn("is_late", F.lit(True)))
+
+
+def _has_dir(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def run_sku_click_to_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks and ordered quantity per sku and UTC day, full outer joined."""
+    clicks = (sku_clicks(event_lines_of(spark, base_dir)).where(F.col("server_time").isNotNull())
+              .groupBy(F.date_format(F.timestamp_millis("server_time"), "yyyy-MM-dd").alias("day"),
+                       "sku").agg(F.count(F.lit(1)).alias("clicks")))
+    qty = (read_table(spark, base_dir, "purchase_order_lines").distinct()
+           .groupBy(F.date_format(F.timestamp_millis("serverTime"), "yyyy-MM-dd").alias("day"),
+                    "sku").agg(F.sum("quantity").alias("quantity")))
+    return clicks.join(qty, ["day", "sku"], "full").select(
+        "day", "sku", F.coalesce("clicks", F.lit(0)).alias("clicks"),
+        F.coalesce("quantity", F.lit(0)).cast("bigint").alias("quantity"))
+
+
+def run_query_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-visitor event counts kept as keyed state by a running stream, read from outside
+    through the state store reader."""
+    from sluice.config import new_work_dir
+    from sluice.sources.topics import stream_topic_dump, table_path
+
+    work = new_work_dir(spark, "query_state")
+    stream = stream_topic_dump(spark, table_path(base_dir, "event_topic"))
+    counts = (R.event_lines(stream).where(not_blank(F.col("header.visitor_id")))
+              .withColumn("visitor_id", F.col("header.visitor_id"))
+              .groupBy("visitor_id").count())
+    q = (counts.writeStream.outputMode("update").format("noop")
+         .option("checkpointLocation", f"{work}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    state = spark.read.format("statestore").load(f"{work}/checkpoint")
+    return state.select(F.col("key.visitor_id").alias("visitor_id"),
+                        F.col("value.count").alias("events"))
+
+
+def run_normalize_tracking_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tracking logs with identity aliases and `$` fields resolved, one flat row per log."""
+    logs = R.decode_tracking_logs(read_table(spark, base_dir, "tracking_topic"))
+    return R.normalize_tracking_log(logs).drop(
+        "message_id", "topic", "topic_partition", "topic_offset", "arrival_time")
+
+
+def run_archive_tracking_logs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalized tracking logs archived as Parquet in hourly arrival folders, read back."""
+    from sluice.config import new_work_dir
+    from sluice.sources.topics import stream_topic_dump, table_path
+
+    def rows_of(stream):
+        norm = R.normalize_tracking_log(R.decode_tracking_logs(stream))
+        local = local_text_from_ms(F.unix_millis("arrival_time"), SHANGHAI, "yyyy-MM-dd-HH")
+        return norm.select("uuid", "server_time", "token", "user_name", "platform",
+                           "visitor_id", "app_version",
+                           *[F.split(local, "-")[i].alias(n) for i, n in
+                             enumerate(["year", "month", "day", "hour"])])
+
+    work = new_work_dir(spark, "archive_tracking_logs")
+    stream = stream_topic_dump(spark, table_path(base_dir, "tracking_topic"))
+    q = archive_stream(stream, rows_of, f"{work}/data", f"{work}/checkpoint")
+    q.awaitTermination()
+    return spark.read.schema(
+        "uuid string, server_time bigint, token string, user_name string, platform string, "
+        "visitor_id string, app_version string, year string, month string, day string, "
+        "hour string").parquet(f"{work}/data")

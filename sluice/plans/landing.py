@@ -7,6 +7,7 @@ quarantine -> derive key and partition -> per-micro-batch upsert (last arrival p
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -202,7 +203,7 @@ def land_topic(spark: SparkSession, topic_path: str, spec: TableSpec, decode, *,
     Returns the landing table; ``work_dir`` holds the table, its checkpoint and quarantine.
     """
     work_dir = work_dir or new_work_dir(spark, f"land_{spec.name}")
-    namespace = namespace or "landing_" + work_dir.rsplit("-", 1)[-1]
+    namespace = namespace or "landing_" + hashlib.sha1(work_dir.encode()).hexdigest()[:12]
     table = LandingTable(spark, namespace, spec, f"{work_dir}/table").create_if_missing()
     table.set_properties()
     stream = stream_topic_dump(spark, topic_path, max_files_per_trigger)

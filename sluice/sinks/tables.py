@@ -61,6 +61,19 @@ def arrival_struct() -> F.Column:
     return F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).cast(ARRIVAL_DDL)
 
 
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions present in ``df``. ``insertInto`` takes the overwrite mode
+    from the session, not from writer options, so it is set for this write and restored."""
+    conf = df.sparkSession.conf
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = conf.get(key, "static")
+    conf.set(key, "dynamic")
+    try:
+        df.write.mode("overwrite").insertInto(table)
+    finally:
+        conf.set(key, before)
+
+
 class LandingTable:
     """A keyed, partitioned table that takes upserts."""
 
@@ -124,8 +137,7 @@ class LandingTable:
         merged = reduce(stored.where(cond).unionByName(reduced))
         # Cut lineage from the files about to be overwritten.
         merged = merged.checkpoint(eager=True)
-        (self._storage_order(merged).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").insertInto(self.name))
+        overwrite_partitions(self._storage_order(merged), self.name)
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*self.spec.columns)
@@ -155,8 +167,7 @@ class LandingTable:
         ensure_reliable_checkpoint_dir(self.spark)
         kept = stored.where(in_hit & ~F.coalesce(condition, F.lit(False))).checkpoint(eager=True)
         survivors = {tuple(r) for r in kept.select(*parts).distinct().collect()}
-        (self._storage_order(kept).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").insertInto(self.name))
+        overwrite_partitions(self._storage_order(kept), self.name)
         data_cols = ", ".join(f"`{c}`" for c in self.spec.stored_columns if c not in parts)
         empty_view = f"_empty_{self.spec.name}"
         schema = self.read_stored().select(
