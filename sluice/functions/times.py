@@ -11,7 +11,12 @@ from pyspark.sql import Column, functions as F
 from sluice.config import LOS_ANGELES, SHANGHAI
 
 LOCAL_FORMAT = "yyyy-MM-dd HH:mm:ss"
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
 # Epoch milliseconds a calendar can show: years 0001 to 9999.
 _MIN_MS = -62135596800000
 _MAX_MS = 253402300799999
@@ -28,7 +33,7 @@ def epoch_ms_in_range(ms: Column) -> Column:
 
 def utc_ntz_from_ms(ms: Column) -> Column:
     """UTC wall clock of epoch milliseconds, as TIMESTAMP_NTZ."""
-    return F.timestamp_add("MILLISECOND", ms, _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", ms, _epoch_ntz())
 
 
 def local_ntz_from_ms(ms: Column, zone: str = SHANGHAI) -> Column:
@@ -52,7 +57,7 @@ def local_text_from_ts(ts: Column, zone: str = SHANGHAI, fmt: str = LOCAL_FORMAT
 def epoch_ms_from_local(ntz: Column, zone: str = "UTC") -> Column:
     """Epoch milliseconds of a wall-clock TIMESTAMP_NTZ read in ``zone``."""
     utc = F.convert_timezone(F.lit(zone), F.lit("UTC"), ntz)
-    return F.timestamp_diff("MILLISECOND", _EPOCH_NTZ, utc)
+    return F.timestamp_diff("MILLISECOND", _epoch_ntz(), utc)
 
 
 def instant_from_ms(ms: Column) -> Column:
