@@ -32,4 +32,6 @@ def decrypt_text(c: Column, password: str, mode: str = "ECB") -> Column:
     key = F.lit(password_key(password))
     padding = "PKCS" if mode == "ECB" else "DEFAULT"
     data = F.try_to_binary(c, F.lit("base64"))
+    # An empty cipher text has the wrong length: there is no block to unpad.
+    data = F.when(F.length(data) > 0, data)
     return F.try_aes_decrypt(data, key, F.lit(mode), F.lit(padding)).cast("string")

@@ -75,7 +75,7 @@ def lenient_epoch_text(raw: Column, present: Column, clock: Column, absent_is_cl
     """
     ms = F.when(digits_only(raw), raw.try_cast("bigint"))
     good = ms.isNotNull() & epoch_ms_in_range(ms)
-    clock_text = F.date_format(clock, LOCAL_FORMAT)
+    clock_text = local_text_from_ts(clock, zone)
     absent = clock_text if absent_is_clock else F.lit(None).cast("string")
     return (
         F.when(~present, absent)
