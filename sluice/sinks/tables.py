@@ -61,6 +61,23 @@ def arrival_struct() -> F.Column:
     return F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).cast(ARRIVAL_DDL)
 
 
+def partition_filter(columns, values) -> F.Column:
+    """Rows in any of the given partitions (tuples of values); null values match null."""
+    if len(columns) == 1:
+        present = [v[0] for v in values if v[0] is not None]
+        cond = F.col(columns[0]).isin(present) if present else F.lit(False)
+        if any(v[0] is None for v in values):
+            cond = cond | F.col(columns[0]).isNull()
+        return cond
+    cond = F.lit(False)
+    for one in values:
+        match = F.lit(True)
+        for col, v in zip(columns, one):
+            match = match & F.col(col).eqNullSafe(F.lit(v))
+        cond = cond | match
+    return cond
+
+
 def overwrite_partitions(df: DataFrame, table: str) -> None:
     """Replace only the partitions present in ``df``. ``insertInto`` takes the overwrite mode
     from the session, not from writer options, so it is set for this write and restored."""
@@ -125,15 +142,7 @@ class LandingTable:
         if not touched:
             return
         stored = self.spark.table(self.name)
-        if len(self.spec.partition_by) == 1:
-            cond = F.col(self.spec.partition_by[0]).isin([v[0] for v in touched])
-        else:
-            cond = F.lit(False)
-            for values in touched:
-                one = F.lit(True)
-                for col, v in zip(self.spec.partition_by, values):
-                    one = one & F.col(col).eqNullSafe(F.lit(v))
-                cond = cond | one
+        cond = partition_filter(self.spec.partition_by, touched)
         merged = reduce(stored.where(cond).unionByName(reduced))
         # Cut lineage from the files about to be overwritten.
         merged = merged.checkpoint(eager=True)
@@ -153,17 +162,7 @@ class LandingTable:
         hit = [tuple(r) for r in stored.where(condition).select(*parts).distinct().collect()]
         if not hit:
             return
-        if len(parts) == 1:
-            in_hit = F.col(parts[0]).isin([v[0] for v in hit if v[0] is not None])
-            if any(v[0] is None for v in hit):
-                in_hit = in_hit | F.col(parts[0]).isNull()
-        else:
-            in_hit = F.lit(False)
-            for values in hit:
-                one = F.lit(True)
-                for col, v in zip(parts, values):
-                    one = one & F.col(col).eqNullSafe(F.lit(v))
-                in_hit = in_hit | one
+        in_hit = partition_filter(parts, hit)
         ensure_reliable_checkpoint_dir(self.spark)
         kept = stored.where(in_hit & ~F.coalesce(condition, F.lit(False))).checkpoint(eager=True)
         survivors = {tuple(r) for r in kept.select(*parts).distinct().collect()}
