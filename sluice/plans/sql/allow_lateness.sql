@@ -8,7 +8,7 @@ WITH pieces AS (
 ),
 lines AS (
     SELECT * FROM pieces
-    WHERE regexp_matches(line, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]') AND json_valid(line) AND json_type(line) = 'OBJECT'
+    WHERE regexp_matches(line, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]') AND (json_valid(line) AND NOT regexp_matches(line, ',\s*[}\]]\s*$')) AND json_type(line) = 'OBJECT'
 ),
 ev AS (
     SELECT message_id, topic_partition, topic_offset, arrival_time, line_no, line,

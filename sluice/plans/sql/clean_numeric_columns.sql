@@ -8,4 +8,4 @@ SELECT message_id,
            AS sp_send_time_or_null
 FROM (SELECT message_id, json_extract_string(value, '$.sp_charge_submit_num') AS c,
              json_extract_string(value, '$.sp_send_time') AS t
-      FROM note_topic WHERE topic = 'note_receipt' AND json_valid(value) AND json_type(value) = 'OBJECT')
+      FROM note_topic WHERE topic = 'note_receipt' AND (json_valid(value) AND NOT regexp_matches(value, ',\s*[}\]]\s*$')) AND json_type(value) = 'OBJECT')

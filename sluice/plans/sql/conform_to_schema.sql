@@ -18,4 +18,4 @@ SELECT json_extract_string(value, '$."primary_key"') AS primary_key,
        CAST(NULL AS VARCHAR) AS nodeid,
        CAST(NULL AS TIMESTAMP) AS process_time,
        CAST(NULL AS VARCHAR) AS dt
-FROM note_topic WHERE topic = 'note_send' AND json_valid(value) AND json_type(value) = 'OBJECT'
+FROM note_topic WHERE topic = 'note_send' AND (json_valid(value) AND NOT regexp_matches(value, ',\s*[}\]]\s*$')) AND json_type(value) = 'OBJECT'

@@ -5,4 +5,4 @@ SELECT message_id, json_extract_string(value, '$.created') AS created,
        try_strptime(json_extract_string(value, '$.created'), '%Y-%m-%d %H:%M:%S') IS NULL
            AS rejected
 FROM trade_topic
-WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+WHERE (json_valid(value) AND NOT regexp_matches(value, ',\s*[}\]]\s*$')) AND json_type(value) = 'OBJECT'

@@ -3,7 +3,7 @@ WITH msgs AS (
     SELECT message_id, topic_partition, topic_offset, arrival_time, value
     FROM order_item_topic
     WHERE topic = 'std_order_item' AND regexp_matches(value, '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]')
-      AND json_valid(value) AND json_type(value) = 'OBJECT'
+      AND (json_valid(value) AND NOT regexp_matches(value, ',\s*[}\]]\s*$')) AND json_type(value) = 'OBJECT'
       AND regexp_matches(coalesce(json_extract_string(value, '$.created'), ''), '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]')
 ),
 decoded AS (

@@ -15,7 +15,7 @@ objs AS (
            json_extract_string(value, '$.order_status') AS order_status,
            TRY_CAST(json_extract_string(value, '$.payment') AS DOUBLE) AS payment
     FROM msgs
-    WHERE json_valid(value) AND json_type(value) = 'OBJECT'
+    WHERE (json_valid(value) AND NOT regexp_matches(value, ',\s*[}\]]\s*$')) AND json_type(value) = 'OBJECT'
 ),
 rows AS (
     SELECT *,
