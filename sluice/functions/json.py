@@ -28,6 +28,22 @@ def parse_text_fields(c: Column, fields) -> Column:
     return F.from_json(c, ddl(as_text(fields)))
 
 
+CORRUPT = "_corrupt_record"
+
+
+def parse_object(c: Column, fields) -> Column:
+    """One parse of JSON object text into text fields plus a validity flag ``_is_object``.
+
+    With every leaf read as text no field can mismatch its type, so the corrupt-record column
+    is set exactly when the value is not one JSON object (malformed, an array, the literal
+    null); an empty value parses to null. This avoids a second parse just to validate.
+    """
+    parsed = F.from_json(c, ddl(as_text(fields)) + f", `{CORRUPT}` string",
+                         {"columnNameOfCorruptRecord": CORRUPT})
+    ok = F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT).isNull(), F.lit(False))
+    return F.struct(ok.alias("_is_object"), parsed.alias("fields"))
+
+
 def typed(parsed: Column, fields) -> list[Column]:
     """Columns cast from the text struct to their declared types; invalid numbers give null."""
     out = []

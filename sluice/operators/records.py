@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from sluice import schemas as S
-from sluice.functions.json import has_key, is_json_object, parse_text_fields, typed
+from sluice.functions.json import has_key, is_json_object, parse_object, parse_text_fields, typed
 from sluice.functions.text import blank_to_null, is_blank, not_blank
 
 MESSAGE_COLUMNS = ["message_id", "topic", "topic_partition", "topic_offset", "arrival_time"]
@@ -169,12 +169,11 @@ def decode_object(df: DataFrame, fields, value: str = "value", prefix: str = "")
     Unknown fields are ignored; numeric text is read as a number; invalid numbers give null.
     """
     keep = [c for c in df.columns if c != value]
-    parsed = parse_text_fields(F.col(value), fields)
     return (
-        df.where(is_json_object(F.col(value)))
-        .select(*keep, F.col(value), parsed.alias("_p"))
+        df.select(*keep, F.col(value), parse_object(F.col(value), fields).alias("_j"))
+        .where(F.col("_j._is_object"))
         .select(*keep, F.col(value), *[c.alias(prefix + n) for c, (n, _) in
-                                       zip(typed(F.col("_p"), fields), fields)])
+                                       zip(typed(F.col("_j.fields"), fields), fields)])
     )
 
 

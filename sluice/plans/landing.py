@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sluice import schemas as S
 from sluice.config import SHANGHAI, new_work_dir
-from sluice.functions.json import has_key, is_json_object, parse_text_fields, typed
+from sluice.functions.json import parse_object, parse_text_fields, typed
 from sluice.functions.text import not_blank
 from sluice.functions.times import (digits_only, epoch_ms_in_range, lenient_epoch_text,
                                     local_ntz_from_ms, local_ntz_from_ts, local_text_from_ts,
@@ -69,8 +69,9 @@ def decode_order_messages(batch: DataFrame, fields, key_parts, topic: str | None
     df = batch if topic is None else batch.where(F.col("topic") == topic)
     df = df.where(not_blank(F.col("value")))
     wire = [(n, k) for n, k in fields if n != "de_duplication_key"]
-    df = df.select(*MESSAGE_COLUMNS, is_json_object(F.col("value")).alias("_obj"),
-                   parse_text_fields(F.col("value"), wire).alias("_p"))
+    df = (df.select(*MESSAGE_COLUMNS, parse_object(F.col("value"), wire).alias("_j"))
+          .select(*MESSAGE_COLUMNS, F.col("_j._is_object").alias("_obj"),
+                  F.col("_j.fields").alias("_p")))
     df = df.where(~F.col("_obj") | not_blank(F.col("_p.created")))
     part = partition_value(F.col("_p.created"))
     status = (F.when(~F.col("_obj"), F.lit("not_a_json_object"))
@@ -96,14 +97,17 @@ def decode_order_items(batch: DataFrame, topic: str | None = "std_order_item") -
 
 
 def _message_fields(batch: DataFrame, topic: str, fields) -> DataFrame:
-    """Messages of ``topic`` with non-blank values; ``_obj`` flags one-JSON-object values."""
+    """Messages of ``topic`` with non-blank values, parsed once into text fields ``_p``, plus
+    their top-level keys ``_keys`` (null unless the value is one JSON object) and ``_obj``."""
     df = batch.where((F.col("topic") == topic) & not_blank(F.col("value")))
-    return df.select(*MESSAGE_COLUMNS, is_json_object(F.col("value")).alias("_obj"),
-                     parse_text_fields(F.col("value"), fields).alias("_p"))
+    return (df.select(*MESSAGE_COLUMNS, F.json_object_keys(F.col("value")).alias("_keys"))
+            .select(*MESSAGE_COLUMNS, "_keys", F.col("_keys").isNotNull().alias("_obj"),
+                    F.when(F.col("_keys").isNotNull(),
+                           parse_text_fields(F.col("value"), fields)).alias("_p")))
 
 
 def _epoch_text(name: str, clock: Column, absent_is_clock: bool) -> Column:
-    present = F.coalesce(has_key(F.col("value"), name), F.lit(False))
+    present = F.coalesce(F.array_contains(F.col("_keys"), F.lit(name)), F.lit(False))
     return lenient_epoch_text(F.col("_p").getField(name), present, clock, absent_is_clock)
 
 
@@ -145,7 +149,7 @@ def decode_receipts(batch: DataFrame, clock: Column, topic: str = "note_receipt"
             cols.append(_epoch_text(name, clock, name == "receive_system_time").alias(name))
         else:
             cols.append(col)
-    df = df.select(*MESSAGE_COLUMNS, "_obj", "_p", *cols)
+    df = df.select(*MESSAGE_COLUMNS, "_obj", "_p", "_keys", *cols)
     status = (F.when(~F.col("_obj"), F.lit("not_a_json_object"))
               .when(F.col("primary_key").isNull(), F.lit("null_primary_key"))
               .when(F.col("sp_send_time").isNull(), F.lit("null_sp_send_time"))

@@ -134,19 +134,24 @@ class LandingTable:
         if reduce is None:
             def reduce(df):
                 return latest_per_key(df, keys, list(self.spec.order_by))
-        reduced = reduce(batch.select(*self.spec.stored_columns))
-        ensure_reliable_checkpoint_dir(self.spark)
-        reduced = reduced.checkpoint(eager=True)
-        # Only the touched partition values go to the driver: metadata, not rows.
-        touched = [tuple(r) for r in reduced.select(*self.spec.partition_by).distinct().collect()]
-        if not touched:
-            return
-        stored = self.spark.table(self.name)
-        cond = partition_filter(self.spec.partition_by, touched)
-        merged = reduce(stored.where(cond).unionByName(reduced))
-        # Cut lineage from the files about to be overwritten.
-        merged = merged.checkpoint(eager=True)
-        overwrite_partitions(self._storage_order(merged), self.name)
+        # Persisted, not checkpointed: a lost block is recomputed from the batch's own input.
+        reduced = reduce(batch.select(*self.spec.stored_columns)).persist()
+        try:
+            # Only the touched partition values go to the driver: metadata, not rows.
+            touched = [tuple(r) for r in
+                       reduced.select(*self.spec.partition_by).distinct().collect()]
+            if not touched:
+                return
+            stored = self.spark.table(self.name)
+            cond = partition_filter(self.spec.partition_by, touched)
+            merged = reduce(stored.where(cond).unionByName(reduced))
+            # Checkpointed to the shared folder: the stored files it was built from are about
+            # to be overwritten, so it must never be recomputed from them.
+            ensure_reliable_checkpoint_dir(self.spark)
+            merged = merged.checkpoint(eager=True)
+            overwrite_partitions(self._storage_order(merged), self.name)
+        finally:
+            reduced.unpersist()
 
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*self.spec.columns)
