@@ -11,6 +11,7 @@ from sluice.operators.records import drop_blank
 from sluice.operators.terms import fine_terms, load_dictionary, smart_terms
 from sluice.operators.windows import running_total, sliding_count, tumbling_count
 from sluice.sources.topics import read_table, table_path
+from sluice.streaming.windows import event_time, run_window_counts
 
 
 def run_drop_blank(spark: SparkSession, base_dir: str, column: str = "text") -> DataFrame:
@@ -69,19 +70,41 @@ def _line_words(lines: DataFrame) -> DataFrame:
     return lines.select("server_time", F.explode(words(F.col("text"))).alias("word"))
 
 
-def run_sliding_word_count(spark: SparkSession, base_dir: str, size_ms: int = 60_000,
-                           slide_ms: int = 5_000) -> DataFrame:
-    """Words per 60 s window sliding every 5 s, by event time (server_time)."""
-    lines = read_table(spark, base_dir, "text_lines")
+def sliding_word_count(lines: DataFrame, size_ms: int = 60_000, slide_ms: int = 5_000
+                       ) -> DataFrame:
+    """Batch form: words per window, counted per slide-sized pane first."""
     counts = sliding_count(_line_words(lines), ["word"], "server_time", size_ms, slide_ms)
     return counts.select("window_start", "window_end", "word", "n")
 
 
-def run_windowed_running_count(spark: SparkSession, base_dir: str, size_ms: int = 10_000
-                               ) -> DataFrame:
-    """Words per 10 s tumbling window, with each word's running total over its windows."""
-    lines = read_table(spark, base_dir, "text_lines")
-    counts = tumbling_count(_line_words(lines), ["word"], "server_time", size_ms)
+def _stream_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return (spark.readStream.schema("line_id string, server_time bigint, text string")
+            .option("pathGlobFilter", "text_lines.parquet").parquet(base_dir))
+
+
+def _stream_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _line_words(_stream_lines(spark, base_dir)).withColumn(
+        "event_ts", event_time(F.col("server_time")))
+
+
+def run_sliding_word_count(spark: SparkSession, base_dir: str, watermark: str | None = None
+                           ) -> DataFrame:
+    """Text lines read as a stream; words per 60 s window sliding every 5 s, kept current in a
+    keyed table by an update-mode stream."""
+    table = run_window_counts(spark, _stream_words(spark, base_dir), ["word"],
+                              [("word", "string")], "event_ts", "60 seconds", "5 seconds",
+                              watermark, name="sliding_words")
+    return table.read().select("window_start", "window_end", "word", "n")
+
+
+def run_windowed_running_count(spark: SparkSession, base_dir: str,
+                               watermark: str | None = None) -> DataFrame:
+    """Text lines read as a stream; words per 10 s tumbling window kept in a table by the
+    stream, then each word's running total over its windows from that table."""
+    table = run_window_counts(spark, _stream_words(spark, base_dir), ["word"],
+                              [("word", "string")], "event_ts", "10 seconds", None, watermark,
+                              name="tumbling_words")
+    counts = table.read()
     return running_total(counts, ["word"], ["window_start"], F.col("n")).select(
         "word", "window_start", "window_end", "n", "running_total")
 

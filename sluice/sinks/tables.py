@@ -78,9 +78,15 @@ def partition_filter(columns, values) -> F.Column:
     return cond
 
 
-def overwrite_partitions(df: DataFrame, table: str) -> None:
+def overwrite_partitions(df: DataFrame, table: str, partition_by=()) -> None:
     """Replace only the partitions present in ``df``. ``insertInto`` takes the overwrite mode
-    from the session, not from writer options, so it is set for this write and restored."""
+    from the session, not from writer options, so it is set for this write and restored.
+
+    Rows are rebalanced on the partition columns first: each partition is written by few
+    tasks (few files), while adaptive execution still splits an oversized partition.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     conf = df.sparkSession.conf
     key = "spark.sql.sources.partitionOverwriteMode"
     before = conf.get(key, "static")
@@ -149,7 +155,8 @@ class LandingTable:
             # to be overwritten, so it must never be recomputed from them.
             ensure_reliable_checkpoint_dir(self.spark)
             merged = merged.checkpoint(eager=True)
-            overwrite_partitions(self._storage_order(merged), self.name)
+            overwrite_partitions(self._storage_order(merged), self.name,
+                                 self.spec.partition_by)
         finally:
             reduced.unpersist()
 
@@ -171,7 +178,7 @@ class LandingTable:
         ensure_reliable_checkpoint_dir(self.spark)
         kept = stored.where(in_hit & ~F.coalesce(condition, F.lit(False))).checkpoint(eager=True)
         survivors = {tuple(r) for r in kept.select(*parts).distinct().collect()}
-        overwrite_partitions(self._storage_order(kept), self.name)
+        overwrite_partitions(self._storage_order(kept), self.name, self.spec.partition_by)
         data_cols = ", ".join(f"`{c}`" for c in self.spec.stored_columns if c not in parts)
         empty_view = f"_empty_{self.spec.name}"
         schema = self.read_stored().select(
