@@ -90,15 +90,21 @@ def next_time_per_key(df: DataFrame, keys: Sequence[str], t: str, bucket_ms: int
     )
 
 
-def prefix_max_before(df: DataFrame, value: str, order: Sequence[str], bucket: Column,
-                      out: str = "max_before") -> DataFrame:
+def prefix_max_before(df: DataFrame, value: str, order: Sequence[str],
+                      bucket: Column | None = None, out: str = "max_before",
+                      ranges: int | None = None) -> DataFrame:
     """Adds ``out``: the greatest ``value`` over all rows strictly earlier in ``order``.
 
-    ``bucket`` must be non-decreasing in ``order`` (for example the arrival minute). The scan
-    runs inside each bucket; maxima of earlier buckets come from a window over the small
-    per-bucket summary, so no single task sees every row.
+    ``bucket`` must be non-decreasing in ``order``; by default rows are cut into balanced
+    contiguous ranges of ``order`` (:func:`range_buckets`). The scan runs inside each bucket;
+    maxima of earlier buckets come from a window over the small per-bucket summary (one row per
+    bucket), so no single task sees every row.
     """
-    tagged = df.withColumn("_bk", bucket)
+    if bucket is None:
+        n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tagged = range_buckets(df, order, n)
+    else:
+        tagged = df.withColumn("_bk", bucket)
     summary = tagged.groupBy("_bk").agg(F.max(value).alias("_bmax"))
     summary = summary.withColumn(
         "_before_bucket",
@@ -116,25 +122,56 @@ def prefix_max_before(df: DataFrame, value: str, order: Sequence[str], bucket: C
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], measure: Column,
                   out: str = "running_total") -> DataFrame:
     """Cumulative sum of ``measure`` per key in ``order``; rows equal in ``order`` share the
-    value, which includes all of them (a RANGE frame)."""
-    w = Window.partitionBy(*keys).orderBy(*order).rangeBetween(Window.unboundedPreceding, 0)
-    return df.withColumn(out, F.sum(measure).over(w))
+    value, which includes all of them.
+
+    Peers (rows equal in keys and order, such as redelivered copies) are summed first with a
+    partial aggregate, the running sum runs over one row per peer group, and every input row
+    takes its group's value back through a null-safe join, so a huge group of copies never
+    lands in one window partition.
+    """
+    cols = [*keys, *order]
+    peers = df.groupBy(*cols).agg(F.sum(measure).alias("_m"))
+    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    totals = peers.withColumn(out, F.sum("_m").over(w)).drop("_m")
+    t = totals.select(*[F.col(c).alias(f"_t_{c}") for c in cols], out)
+    cond = None
+    for c in cols:
+        term = df[c].eqNullSafe(t[f"_t_{c}"])
+        cond = term if cond is None else cond & term
+    return df.join(t, cond, "left").drop(*[f"_t_{c}" for c in cols])
 
 
 def position_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_ms: str,
-                    bucket_ms: int, out: str = "position") -> DataFrame:
-    """Adds ``out``: the 1-based position of each row within its key in ``order``.
+                    bucket_ms: int, out: str = "position", weight: str | None = None
+                    ) -> DataFrame:
+    """Adds ``out``: the 1-based position of each row within its key in ``order`` (with
+    ``weight``, the running sum of weights including the row: the position of its last copy).
 
     ``order`` must start with ``time_ms``. Rows are numbered inside (key, time bucket); the
-    counts of the key's earlier buckets, from a window over the small per-bucket summary, are
+    totals of the key's earlier buckets, from a window over the small per-bucket summary, are
     added, so a hot key is numbered by many tasks.
     """
-    tagged = df.withColumn("_b", floor_to(F.col(time_ms), bucket_ms))
-    inside = Window.partitionBy(*keys, "_b").orderBy(*order)
-    counts = tagged.groupBy(*keys, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    w = F.lit(1) if weight is None else F.col(weight)
+    tagged = df.withColumn("_b", floor_to(F.col(time_ms), bucket_ms)).withColumn("_w", w)
+    inside = (Window.partitionBy(*keys, "_b").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, 0))
+    counts = tagged.groupBy(*keys, "_b").agg(F.sum("_w").alias("_c"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
-    return (tagged.withColumn("_in", F.row_number().over(inside))
+    return (tagged.withColumn("_in", F.sum("_w").over(inside))
             .join(counts, [*keys, "_b"], "left")
             .withColumn(out, (F.col("_in") + F.col("_off")).cast("bigint"))
-            .drop("_b", "_in", "_off"))
+            .drop("_b", "_w", "_in", "_off"))
+
+
+def range_buckets(df: DataFrame, order: Sequence[str], n: int, out: str = "_bk") -> DataFrame:
+    """Adds ``out``: the index of a contiguous range of ``order`` holding the row.
+
+    Ranges come from sampling (``repartitionByRange``), so they stay balanced even when many
+    rows share a time; the result is checkpointed so every later use sees the same ranges.
+    """
+    from sluice.config import ensure_reliable_checkpoint_dir
+
+    ensure_reliable_checkpoint_dir(df.sparkSession)
+    return (df.repartitionByRange(n, *order).withColumn(out, F.spark_partition_id())
+            .checkpoint(eager=True))

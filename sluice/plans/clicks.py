@@ -171,12 +171,11 @@ def run_assign_event_time(spark: SparkSession, base_dir: str, offset_ms: int = 0
             .withWatermark("event_time", delay))
 
 
-def lateness(events: DataFrame, grace_ms: int, bucket_ms: int = MS_PER_MINUTE) -> DataFrame:
+def lateness(events: DataFrame, grace_ms: int) -> DataFrame:
     """Timed event lines with ``is_late``: event time below the greatest event time among
     lines that arrived earlier, minus ``grace_ms``."""
     lines = events.where(F.col("server_time").isNotNull())
-    bucket = floor_to(F.unix_millis("arrival_time"), bucket_ms)
-    scanned = prefix_max_before(lines, "server_time", LINE_ORDER, bucket)
+    scanned = prefix_max_before(lines, "server_time", LINE_ORDER)
     late = F.coalesce(F.col("server_time") < F.col("max_before") - F.lit(grace_ms), F.lit(False))
     return scanned.withColumn("is_late", late)
 

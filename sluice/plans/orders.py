@@ -130,22 +130,37 @@ def run_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.select("id", "orderId", "serverTime", "quantity", "running_quantity")
 
 
+def count_window(df: DataFrame, key: str, order: list, n: int, mode: str = "purge",
+                 time_ms: str = "serverTime", bucket_ms: int = MS_PER_HOUR) -> DataFrame:
+    """A result every ``n`` rows per key in ``order``: each full group (purge) or the total
+    so far after each group (fire). Identical rows are interchangeable, so they are collapsed
+    into runs with a multiplicity first; each run then feeds the groups its positions cover.
+    """
+    runs = df.groupBy(key, *order).agg(F.count(F.lit(1)).alias("_c"))
+    ends = position_in_key(runs, [key], order, time_ms, bucket_ms, "_end", weight="_c")
+    ends = ends.withColumn("_start", F.col("_end") - F.col("_c") + 1)
+    first = F.floor((F.col("_start") - 1) / n).cast("bigint")
+    last = F.floor((F.col("_end") - 1) / n).cast("bigint")
+    cover = ends.withColumn("group_no", F.explode(F.sequence(first, last)))
+    lo = F.greatest(F.col("_start"), F.col("group_no") * n + 1)
+    hi = F.least(F.col("_end"), (F.col("group_no") + 1) * n)
+    overlap = (hi - lo + 1).cast("bigint")
+    q = F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint")
+    groups = (cover.groupBy(key, "group_no")
+              .agg(F.sum(overlap).alias("n"), F.sum(q * overlap).alias("sum_quantity"))
+              .where(F.col("n") == n))
+    if mode == "purge":
+        return groups.select(key, "group_no", "n", "sum_quantity")
+    w = Window.partitionBy(key).orderBy("group_no").rowsBetween(Window.unboundedPreceding, 0)
+    return groups.select(key, "group_no", ((F.col("group_no") + 1) * n).alias("n"),
+                         F.sum("sum_quantity").over(w).cast("bigint").alias("sum_quantity"))
+
+
 def run_count_window(spark: SparkSession, base_dir: str, n: int = 5, mode: str = "purge"
                      ) -> DataFrame:
     """A result every ``n`` lines per sku: each full group (purge) or the total so far (fire)."""
-    df = lines(spark, base_dir)
     order = ["serverTime", "id", "orderId", "quantity", "purchasePrice", "retailPrice", "isGift"]
-    pos = position_in_key(df, ["sku"], order, "serverTime", MS_PER_HOUR)
-    groups = (pos.groupBy("sku", F.floor((F.col("position") - 1) / n).cast("bigint")
-                          .alias("group_no"))
-              .agg(F.count(F.lit(1)).alias("n"),
-                   F.sum(F.coalesce("quantity", F.lit(0))).cast("bigint").alias("sum_quantity"))
-              .where(F.col("n") == n))
-    if mode == "purge":
-        return groups
-    w = Window.partitionBy("sku").orderBy("group_no").rowsBetween(Window.unboundedPreceding, 0)
-    return groups.select("sku", "group_no", ((F.col("group_no") + 1) * n).alias("n"),
-                         F.sum("sum_quantity").over(w).cast("bigint").alias("sum_quantity"))
+    return count_window(lines(spark, base_dir), "sku", order, n, mode)
 
 
 def run_window_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -132,3 +132,30 @@ def test_delete_drops_emptied_partitions(spark):
     assert sorted(r.seq for r in t.read().collect()) == [2, 3]
     parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {t.name}").collect()]
     assert "day=1" not in parts and "day=2" in parts
+
+
+def test_count_window_matches_sequential_groups(spark):
+    from sluice.plans.orders import count_window
+
+    rnd = random.Random(12)
+    rows = []
+    for i in range(300):
+        row = (rnd.choice(["s1", "s2", "hot"]), rnd.randint(0, 3 * 3600000), f"id{i % 40}",
+               rnd.choice([None, 1, 2, 7]))
+        rows += [row] * rnd.choice([1, 1, 1, 4])  # some copies
+    rows += [("hot", 5, "copy", 3)] * 23  # a large group of copies
+    df = spark.createDataFrame(rows, "sku string, serverTime bigint, id string, quantity int")
+    order = ["serverTime", "id", "quantity"]
+    for mode in ("purge", "fire"):
+        got = {(r.sku, r.group_no): (r.n, r.sum_quantity)
+               for r in count_window(df, "sku", order, 5, mode).collect()}
+        want = {}
+        for sku in {r[0] for r in rows}:
+            seq = sorted((r for r in rows if r[0] == sku),
+                         key=lambda r: (r[1], r[2], -1 if r[3] is None else r[3]))
+            total = 0
+            for g in range(len(seq) // 5):
+                part = sum(r[3] or 0 for r in seq[g * 5:(g + 1) * 5])
+                total += part
+                want[(sku, g)] = (5, part) if mode == "purge" else ((g + 1) * 5, total)
+        assert got == want, mode

@@ -87,3 +87,24 @@ def test_position_in_key_matches_row_number(spark):
         ordered = sorted((t, i) for kk, t, i in rows if kk == k)
         for pos, (_, i) in enumerate(ordered, start=1):
             assert got[i] == pos
+
+
+def test_prefix_max_before_with_range_buckets_and_ties(spark):
+    rnd = random.Random(9)
+    # Many rows share one time, as in a replayed dump.
+    rows = [(0 if i % 3 else rnd.randint(0, 5), i, rnd.randint(0, 10 ** 6)) for i in range(500)]
+    df = spark.createDataFrame(rows, "t bigint, o bigint, v bigint")
+    got = {r.o: r.max_before for r in prefix_max_before(df, "v", ["t", "o"], ranges=7).collect()}
+    best = None
+    for t, o, v in sorted(rows):
+        assert got[o] == best
+        best = v if best is None else max(best, v)
+
+
+def test_running_total_with_many_copies(spark):
+    rows = [("o", 1, "a", 2)] * 50 + [("o", 2, "b", 3), ("o", 0, "c", None)]
+    df = spark.createDataFrame(rows, "k string, t int, id string, q int")
+    got = sorted({(r.id, r.rt) for r in running_total(
+        df, ["k"], ["t", "id"], F.coalesce(F.col("q"), F.lit(0)), "rt").collect()})
+    assert got == [("a", 100), ("b", 103), ("c", 0)]
+    assert running_total(df, ["k"], ["t", "id"], F.col("q"), "rt").count() == 52
