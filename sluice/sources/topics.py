@@ -88,3 +88,8 @@ def read_topic_pattern(spark: SparkSession, pattern: str, *, path: str | None =
     df = stream_topic_dump(spark, path) if stream else read_topic_dump(spark, path)
     anchored = f"^(?:{pattern})$"
     return df.where(F.col("topic").rlike(anchored))
+
+
+def read_text(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line of the text files under ``path`` (column ``value``)."""
+    return spark.read.text(path)

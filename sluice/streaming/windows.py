@@ -69,3 +69,17 @@ def run_window_counts(spark: SparkSession, stream: DataFrame, keys, key_fields,
 def event_time(ms: Column) -> Column:
     """Event time from epoch milliseconds as a TIMESTAMP, ready for ``withWatermark``."""
     return F.timestamp_millis(ms)
+
+
+def dedupe_stream(stream: DataFrame, key: str, ts: str | None = None,
+                  watermark: str | None = None) -> DataFrame:
+    """Keep one row per key on a stream.
+
+    With a watermark, copies more than ``watermark`` apart in event time may both remain and
+    state is bounded (``dropDuplicatesWithinWatermark``); without one, state keeps every key.
+    Within a micro-batch the kept copy is not ordered by arrival; for the first arrival per
+    key, reduce each batch with ``min_by`` and merge it into a keyed table.
+    """
+    if watermark:
+        return stream.withWatermark(ts, watermark).dropDuplicatesWithinWatermark([key])
+    return stream.dropDuplicates([key])
