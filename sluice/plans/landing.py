@@ -19,6 +19,7 @@ from sluice.functions.times import (digits_only, epoch_ms_in_range, lenient_epoc
                                     local_ntz_from_ms, local_ntz_from_ts, local_text_from_ts,
                                     parse_local_text)
 from sluice.operators.records import promote_json_fields
+from sluice.operators.upsert import latest_per_key
 from sluice.sinks.tables import ARRIVAL_COLUMN, LandingTable, TableSpec, arrival_struct
 from sluice.sources.topics import stream_topic_dump, table_path
 from sluice.streaming.landing import STATUS, run_landing_stream
@@ -199,6 +200,14 @@ def decode_mixed_sends(batch: DataFrame, clock: Column, topic: str = "note_send"
              ARRIVAL_COLUMN)
 
 
+def landed_view(batch: DataFrame, spec: TableSpec, decode) -> DataFrame:
+    """The rows a landing table holds after landing ``batch``, computed as one batch: the same
+    decoding and the same last-arrival reduction, without writing the table. Reports that only
+    need the landed rows use this instead of running the stream."""
+    ok = decode(batch).where(F.col(STATUS) == "ok").select(*spec.stored_columns)
+    return latest_per_key(ok, list(spec.keys), list(spec.order_by)).select(*spec.columns)
+
+
 def land_topic(spark: SparkSession, topic_path: str, spec: TableSpec, decode, *,
                namespace: str | None = None, work_dir: str | None = None,
                max_files_per_trigger: int | None = None) -> LandingTable:

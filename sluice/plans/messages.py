@@ -17,8 +17,9 @@ from sluice.functions.crypto import decrypt_text, encrypt_text
 from sluice.functions.json import is_json_object
 from sluice.functions.times import epoch_ms_from_local, local_text_from_ts, parse_local_text
 from sluice.operators import records as R
-from sluice.plans.landing import (_epoch_text, clock_column, land_message_receipts,
-                                  land_message_sends, land_mixed_messages)
+from sluice.plans.landing import (RECEIPT_SPEC, SEND_SPEC, _epoch_text, clock_column,
+                                  decode_receipts, decode_sends, land_mixed_messages,
+                                  landed_view)
 from sluice.sinks.topics import TopicSink
 from sluice.sources.topics import read_table, read_topic_pattern, read_topics, table_path
 
@@ -145,10 +146,13 @@ def run_route_by_type(spark: SparkSession, base_dir: str) -> DataFrame:
     return sink.read().select("message_id", F.col("topic").alias("target_topic"), "value")
 
 
-def _landed_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    path = table_path(base_dir, "note_topic")
-    sends = land_message_sends(spark, path).read()
-    receipts = land_message_receipts(spark, path).read()
+def _landed_pairs(spark: SparkSession, base_dir: str, clock: dt.datetime | None = None
+                  ) -> tuple[DataFrame, DataFrame]:
+    """Landed send and receipt rows of the note topic (batch view of the landing tables)."""
+    c = clock_column(clock)
+    notes = read_table(spark, base_dir, "note_topic")
+    sends = landed_view(notes, SEND_SPEC, lambda b: decode_sends(b, c))
+    receipts = landed_view(notes, RECEIPT_SPEC, lambda b: decode_receipts(b, c))
     return sends, receipts
 
 

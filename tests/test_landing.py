@@ -121,3 +121,24 @@ def test_split_lines_and_decode_events(spark):
                                                                     ("u2", None, 3)]
     assert events[1].header is None
     assert events[0].header.visitor_id == "v"
+
+
+def test_landed_view_equals_streamed_tables(spark, data_root):
+    import os
+
+    from sluice.plans.landing import (RECEIPT_SPEC, SEND_SPEC, decode_receipts, decode_sends,
+                                      landed_view)
+    from sluice.plans.landing import clock_column
+    from sluice.sources.topics import read_table, table_path
+
+    base = os.path.join(data_root, "sf0.01")
+    clock = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+    c = clock_column(clock)
+    notes = read_table(spark, base, "note_topic")
+    path = table_path(base, "note_topic")
+    for land, spec, decode in [(land_message_sends, SEND_SPEC, decode_sends),
+                               (land_message_receipts, RECEIPT_SPEC, decode_receipts)]:
+        streamed = land(spark, path, clock=clock).read()
+        view = landed_view(notes, spec, lambda b, d=decode: d(b, c))
+        assert streamed.exceptAll(view).count() == 0 and view.exceptAll(streamed).count() == 0
+        assert streamed.count() > 0
