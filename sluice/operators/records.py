@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from sluice import schemas as S
-from sluice.functions.json import has_key, is_json_object, parse_object, parse_text_fields, typed
+from sluice.functions.json import has_key, is_json_object, parse_object, typed
 from sluice.functions.text import blank_to_null, is_blank, not_blank
 
 MESSAGE_COLUMNS = ["message_id", "topic", "topic_partition", "topic_offset", "arrival_time"]

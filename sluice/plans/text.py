@@ -9,8 +9,8 @@ from sluice.config import new_work_dir
 from sluice.functions.text import words
 from sluice.operators.records import drop_blank
 from sluice.operators.terms import fine_terms, load_dictionary, smart_terms
-from sluice.operators.windows import running_total, sliding_count, tumbling_count
-from sluice.sources.topics import read_table, table_path
+from sluice.operators.windows import running_total, sliding_count
+from sluice.sources.topics import read_table
 from sluice.streaming.windows import event_time, run_window_counts
 
 

@@ -3,8 +3,6 @@
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
-
 from sluice.config import new_work_dir
 from sluice.operators.records import event_lines, split_payload_lines
 from sluice.plans.landing import (decode_trades, land_message_receipts, land_message_sends,

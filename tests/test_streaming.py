@@ -45,3 +45,35 @@ def test_stream_window_counts_equal_batch(spark):
                                  "event_ts", "10 seconds", name="t_test")
     assert _as_set(tumbling.read()) == _as_set(
         tumbling_count(batch, ["word"], "server_time", 10_000))
+
+
+def test_delta_alerts_stream_equals_batch_scan(spark):
+    from sluice.streaming.state import delta_alerts_stream
+
+    rnd = random.Random(8)
+    rows = []
+    t = 0
+    for seq in range(300):
+        t += rnd.randint(0, 1000)
+        rows.append((seq, rnd.choice(["a", "b", "c"]), t, rnd.choice([None, rnd.randint(0, 400)])))
+    path = new_work_dir(spark, "metrics")
+    for i in range(3):  # files in time order, one per micro-batch
+        chunk = rows[i * 100:(i + 1) * 100]
+        spark.createDataFrame(chunk, "seq bigint, tag string, raw_time bigint, value bigint") \
+            .coalesce(1).write.parquet(f"{path}/f{i}")
+    stream = (spark.readStream.schema("seq bigint, tag string, raw_time bigint, value bigint")
+              .option("maxFilesPerTrigger", 1).parquet(path + "/*"))
+    out = new_work_dir(spark, "alerts")
+    q = (delta_alerts_stream(stream, 100).writeStream.format("parquet")
+         .option("checkpointLocation", out + "/ck").trigger(availableNow=True).start(out + "/data"))
+    q.awaitTermination()
+    got = sorted(tuple(r) for r in spark.read.parquet(out + "/data").select(
+        "tag", "seq", "value", "previous").collect())
+    want, last = [], {}
+    for seq, tag, _, value in rows:
+        if value is None:
+            continue
+        if tag not in last or abs(value - last[tag]) > 100:
+            want.append((tag, seq, value, last.get(tag)))
+            last[tag] = value
+    assert got == sorted(want)
