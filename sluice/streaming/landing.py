@@ -7,6 +7,7 @@ are idempotent per batch, the replay changes nothing.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from sluice.sinks.tables import LandingTable
 
 STATUS = "_status"
+log = logging.getLogger("sluice.landing")
 
 
 def write_quarantine(rejects: DataFrame, path: str, batch_id: int) -> None:
@@ -27,11 +29,15 @@ def land_batch(batch: DataFrame, batch_id: int, decode: Callable[[DataFrame], Da
     decoded = decode(batch).persist()
     try:
         table.merge(decoded.where(f"{STATUS} = 'ok'"))
+        rejects = decoded.where(f"{STATUS} <> 'ok'").select(
+            "message_id", "topic", "topic_partition", "topic_offset", "arrival_time", "value",
+            STATUS)
         if quarantine:
-            rejects = decoded.where(f"{STATUS} <> 'ok'").select(
-                "message_id", "topic", "topic_partition", "topic_offset", "arrival_time",
-                "value", STATUS)
             write_quarantine(rejects, quarantine, batch_id)
+        if log.isEnabledFor(logging.INFO):
+            for reason, n in rejects.groupBy(STATUS).count().collect():
+                log.info("batch %d of %s: dropped %d messages (%s)", batch_id, table.name, n,
+                         reason)
     finally:
         decoded.unpersist()
 

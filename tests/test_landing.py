@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from sluice.config import new_work_dir
 from sluice.operators.records import event_lines, split_payload_lines
 from sluice.plans.landing import (decode_trades, land_message_receipts, land_message_sends,
@@ -140,3 +142,27 @@ def test_landed_view_equals_streamed_tables(spark, data_root):
         view = landed_view(notes, spec, lambda b, d=decode: d(b, c))
         assert streamed.exceptAll(view).count() == 0 and view.exceptAll(streamed).count() == 0
         assert streamed.count() > 0
+
+
+def test_archive_restart_writes_no_duplicate_files(spark):
+    import glob
+
+    from sluice.plans.clicks import ARCHIVE_DDL, archive_rows, archive_stream
+    from sluice.sources.topics import stream_topic_dump
+
+    # Made-up click events for the test.
+    values = [json.dumps({"uuid": f"u{i}", "server_time": 1000 * i,
+                          "header": {"visitor_id": "v"}}) for i in range(6)]
+    topic = _dump(spark, "app_click_log", values, files=2)
+    work = new_work_dir(spark, "archive")
+    clock = F.lit(T0)
+    for _ in range(2):  # the second run resumes from the checkpoint and finds nothing new
+        q = archive_stream(stream_topic_dump(spark, topic),
+                           lambda s: archive_rows(event_lines(s), clock),
+                           f"{work}/data", f"{work}/checkpoint")
+        q.awaitTermination()
+    files = glob.glob(f"{work}/data/**/*.parquet", recursive=True)
+    back = spark.read.schema(ARCHIVE_DDL).parquet(f"{work}/data")
+    assert back.count() == 6 and len(files) >= 1
+    assert sorted((r.year, r.month, r.day) for r in back.select("year", "month", "day")
+                  .distinct().collect()) == [("2024", "03", "01")]
