@@ -41,3 +41,44 @@ def delta_alerts_stream(stream: DataFrame, threshold: int, key: str = "tag",
 
     return stream.groupBy(key).applyInPandasWithState(
         step, ALERT_DDL, "last bigint", "append", GroupStateTimeout.NoTimeout)
+
+
+QUIET_DDL = "visitor_id string, last_seen bigint, resumed bigint"
+
+
+def quiet_keys_stream(stream: DataFrame, key: str, ts: str, timeout_ms: int,
+                      watermark: str) -> DataFrame:
+    """Report keys that went quiet, as a stream of (key, last_seen ms, resumed ms) updates.
+
+    State per key is its last event time. A new event more than ``timeout_ms`` after it emits
+    the gap with its resume time. When the watermark passes last event + timeout without news,
+    the event-time timeout emits the gap with ``resumed`` null; if the key comes back later,
+    the same gap is emitted again with its resume time, so a table upserted on
+    (key, last_seen) ends with the batch answer. Gaps still open at the end of the input stay
+    unreported until the watermark passes them.
+    """
+
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        last = state.get[0] if state.exists else None
+        out = []
+        if state.hasTimedOut:
+            if last is not None:
+                out.append((k[0], last, None))
+        else:
+            times = pd.concat(list(batches), ignore_index=True)["_ms"].dropna()
+            for t in sorted(set(int(x) for x in times)):
+                if last is not None and t - last > timeout_ms:
+                    out.append((k[0], last, t))
+                last = t if last is None else max(last, t)
+        if last is not None:
+            state.update((last,))
+            state.setTimeoutTimestamp(last + timeout_ms + 1)
+        yield pd.DataFrame(out, columns=["visitor_id", "last_seen", "resumed"]).astype(
+            {"last_seen": "int64", "resumed": "Int64"})
+
+    from pyspark.sql import functions as F
+
+    timed = (stream.withWatermark(ts, watermark)
+             .withColumn("_ms", F.unix_millis(F.col(ts))).select(key, ts, "_ms"))
+    return timed.groupBy(key).applyInPandasWithState(
+        step, QUIET_DDL, "last bigint", "update", GroupStateTimeout.EventTimeTimeout)

@@ -77,3 +77,42 @@ def test_delta_alerts_stream_equals_batch_scan(spark):
             want.append((tag, seq, value, last.get(tag)))
             last[tag] = value
     assert got == sorted(want)
+
+
+def test_quiet_keys_stream_matches_batch_gaps(spark):
+    from sluice.streaming.state import quiet_keys_stream
+
+    rnd = random.Random(21)
+    rows, t = [], 0
+    for _ in range(240):
+        t += rnd.choice([10_000, 60_000, 3_000_000])
+        rows.append((rnd.choice(["v1", "v2", "v3"]), t))
+    path = new_work_dir(spark, "visits")
+    for i in range(4):
+        spark.createDataFrame(rows[i * 60:(i + 1) * 60], "visitor_id string, ms bigint") \
+            .coalesce(1).write.parquet(f"{path}/f{i}")
+    stream = (spark.readStream.schema("visitor_id string, ms bigint")
+              .option("maxFilesPerTrigger", 1).parquet(path + "/*")
+              .withColumn("ts", event_time(F.col("ms"))))
+    timeout = 1_800_000
+    final = {}
+
+    def keep(batch, batch_id):
+        for r in batch.collect():  # a handful of gap rows per batch in this test
+            final[(r.visitor_id, r.last_seen)] = r.resumed
+
+    q = (quiet_keys_stream(stream, "visitor_id", "ts", timeout, "0 seconds").writeStream
+         .outputMode("update").foreachBatch(keep)
+         .option("checkpointLocation", new_work_dir(spark, "quiet_ck"))
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    want = {}
+    for v in ("v1", "v2", "v3"):
+        ts = sorted({ms for vv, ms in rows if vv == v})
+        for a, b in zip(ts, ts[1:]):
+            if b - a > timeout:
+                want[(v, a)] = b
+    assert {k: v for k, v in final.items() if v is not None} == want
+    # An alert still open at the end can only be a visitor's last event.
+    last_events = {(v, max(ms for vv, ms in rows if vv == v)) for v in ("v1", "v2", "v3")}
+    assert {k for k, v in final.items() if v is None} <= last_events
