@@ -49,12 +49,17 @@ class CellStore:
     def _bucket(self) -> F.Column:
         return F.pmod(F.xxhash64("row_key"), F.lit(self.buckets)).cast("int")
 
+    def _exists(self) -> bool:
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return fs.exists(path)
+
     def read(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(CELL_DDL + ", bucket int").parquet(self.path).select(
-                "row_key", "family", "qualifier", "version", "value")
-        except Exception:
+        if not self._exists():
             return self.spark.createDataFrame([], CELL_DDL)
+        return self.spark.read.schema(CELL_DDL + ", bucket int").parquet(self.path).select(
+            "row_key", "family", "qualifier", "version", "value")
 
     def put(self, cells: DataFrame) -> None:
         """Apply one batch of puts: same version replaces, older versions beyond the limit go."""
