@@ -97,7 +97,7 @@ def decode_order_items(batch: DataFrame, topic: str | None = "std_order_item") -
     return decode_order_messages(batch, S.ORDER_ITEM_FIELDS, ORDER_ITEM_KEY_PARTS, topic)
 
 
-def _message_fields(batch: DataFrame, topic: str, fields) -> DataFrame:
+def message_fields(batch: DataFrame, topic: str, fields) -> DataFrame:
     """Messages of ``topic`` with non-blank values, parsed once into text fields ``_p``, plus
     their top-level keys ``_keys`` (null unless the value is one JSON object) and ``_obj``."""
     df = batch.where((F.col("topic") == topic) & not_blank(F.col("value")))
@@ -107,7 +107,7 @@ def _message_fields(batch: DataFrame, topic: str, fields) -> DataFrame:
                            parse_text_fields(F.col("value"), fields)).alias("_p")))
 
 
-def _epoch_text(name: str, clock: Column, absent_is_clock: bool) -> Column:
+def epoch_text_field(name: str, clock: Column, absent_is_clock: bool) -> Column:
     present = F.coalesce(F.array_contains(F.col("_keys"), F.lit(name)), F.lit(False))
     return lenient_epoch_text(F.col("_p").getField(name), present, clock, absent_is_clock)
 
@@ -120,12 +120,12 @@ def decode_sends(batch: DataFrame, clock: Column, topic: str = "note_send") -> D
     is the clock, and an absent business_request_time or submit_system_time is the clock.
     ``dt`` is the Shanghai date of the message's arrival, which replays keep.
     """
-    df = _message_fields(batch, topic, S.SEND_FIELDS)
+    df = message_fields(batch, topic, S.SEND_FIELDS)
     clock_absent = {"business_request_time", "submit_system_time"}
     cols = []
     for (name, kind), col in zip(S.SEND_FIELDS, typed(F.col("_p"), S.SEND_FIELDS)):
         if name in S.SEND_TIME_FIELDS:
-            cols.append(_epoch_text(name, clock, name in clock_absent).alias(name))
+            cols.append(epoch_text_field(name, clock, name in clock_absent).alias(name))
         else:
             cols.append(col)
     status = (F.when(~F.col("_obj"), F.lit("not_a_json_object"))
@@ -143,11 +143,11 @@ def decode_receipts(batch: DataFrame, clock: Column, topic: str = "note_receipt"
 
     A null primary_key or sp_send_time (explicit null or absent) is rejected.
     """
-    df = _message_fields(batch, topic, S.RECEIPT_FIELDS)
+    df = message_fields(batch, topic, S.RECEIPT_FIELDS)
     cols = []
     for (name, kind), col in zip(S.RECEIPT_FIELDS, typed(F.col("_p"), S.RECEIPT_FIELDS)):
         if name in S.RECEIPT_TIME_FIELDS:
-            cols.append(_epoch_text(name, clock, name == "receive_system_time").alias(name))
+            cols.append(epoch_text_field(name, clock, name == "receive_system_time").alias(name))
         else:
             cols.append(col)
     df = df.select(*MESSAGE_COLUMNS, "_obj", "_p", "_keys", *cols)
@@ -179,7 +179,7 @@ def decode_mixed_sends(batch: DataFrame, clock: Column, topic: str = "note_send"
     full_name, campaign_id and nodeid come from ext_json; process_time is the clock in
     Shanghai; ``dt`` is the day of send_time, and a null send_time is rejected.
     """
-    df = _message_fields(route_sends(batch, topic), topic, S.SEND_FIELDS)
+    df = message_fields(route_sends(batch, topic), topic, S.SEND_FIELDS)
     df = df.select(
         *MESSAGE_COLUMNS, "_obj", *typed(F.col("_p"), S.SEND_FIELDS),
         _local_ts_or_null(F.col("_p.business_request_time")).alias("request_time"),

@@ -17,9 +17,9 @@ from sluice.functions.crypto import decrypt_text, encrypt_text
 from sluice.functions.json import is_json_object
 from sluice.functions.times import epoch_ms_from_local, local_text_from_ts, parse_local_text
 from sluice.operators import records as R
-from sluice.plans.landing import (RECEIPT_SPEC, SEND_SPEC, _epoch_text, clock_column,
-                                  decode_receipts, decode_sends, land_mixed_messages,
-                                  landed_view)
+from sluice.plans.landing import (RECEIPT_SPEC, SEND_SPEC, clock_column, decode_receipts,
+                                  decode_sends, epoch_text_field, land_mixed_messages,
+                                  landed_view, message_fields)
 from sluice.sinks.topics import TopicSink
 from sluice.sources.topics import read_table, read_topic_pattern, read_topics, table_path
 
@@ -38,13 +38,10 @@ def run_normalize_epoch_times(spark: SparkSession, base_dir: str,
                               clock: dt.datetime | None = None) -> DataFrame:
     """Send times as Shanghai ``yyyy-MM-dd HH:mm:ss``; blank or junk is the clock."""
     c = clock_column(clock)
-    topic = read_table(spark, base_dir, "note_topic").where(F.col("topic") == "note_send")
-    decoded = topic.where(is_json_object(F.col("value"))).select(
-        "message_id", "value",
-        R.parse_text_fields(F.col("value"), S.SEND_FIELDS).alias("_p"))
-    return decoded.select(
+    sends = message_fields(read_table(spark, base_dir, "note_topic"), "note_send", S.SEND_FIELDS)
+    return sends.where(F.col("_obj")).select(
         "message_id",
-        *[_epoch_text(n, c, n != "channel_send_time").alias(n) for n in S.SEND_TIME_FIELDS])
+        *[epoch_text_field(n, c, n != "channel_send_time").alias(n) for n in S.SEND_TIME_FIELDS])
 
 
 def run_promote_json_fields(spark: SparkSession, base_dir: str) -> DataFrame:

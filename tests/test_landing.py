@@ -166,3 +166,23 @@ def test_archive_restart_writes_no_duplicate_files(spark):
     assert back.count() == 6 and len(files) >= 1
     assert sorted((r.year, r.month, r.day) for r in back.select("year", "month", "day")
                   .distinct().collect()) == [("2024", "03", "01")]
+
+
+def test_normalize_epoch_times_job(spark):
+    from sluice.plans.messages import run_normalize_epoch_times
+
+    # Made-up SMS sends for the test.
+    sends = [
+        json.dumps({"business_request_time": 1650001568004, "channel_send_time": "1650001568004",
+                    "submit_system_time": None}),
+        json.dumps({"business_request_time": "", "channel_send_time": "abc"}),
+        "{bad",
+        "",
+    ]
+    folder = new_work_dir(spark, "tables")
+    rows = [(i, "note_send", 0, i, T0, v) for i, v in enumerate(sends)]
+    spark.createDataFrame(rows, TOPIC_DDL).write.parquet(f"{folder}/note_topic.parquet")
+    clock = dt.datetime(2024, 4, 1, tzinfo=dt.timezone.utc)
+    got = sorted(tuple(r) for r in run_normalize_epoch_times(spark, folder, clock).collect())
+    now = "2024-04-01 08:00:00"
+    assert got == [(0, "2022-04-15 13:46:08", "2022-04-15 13:46:08", None), (1, now, now, now)]
