@@ -265,16 +265,19 @@ def run_land_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return land_order_items(spark, table_path(base_dir, "order_item_topic")).read()
 
 
-def run_land_message_sends(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_land_message_sends(spark: SparkSession, base_dir: str, clock: dt.datetime | None = None
+                           ) -> DataFrame:
     """SMS sends landed from ``note_topic`` into the day-partitioned send table."""
-    return land_message_sends(spark, table_path(base_dir, "note_topic")).read()
+    return land_message_sends(spark, table_path(base_dir, "note_topic"), clock=clock).read()
 
 
-def run_land_message_receipts(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_land_message_receipts(spark: SparkSession, base_dir: str, clock: dt.datetime | None = None
+                              ) -> DataFrame:
     """SMS receipts landed from ``note_topic``, partitioned by the receipt's send day."""
-    return land_message_receipts(spark, table_path(base_dir, "note_topic")).read()
+    return land_message_receipts(spark, table_path(base_dir, "note_topic"), clock=clock).read()
 
 
-def run_land_mixed_messages(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_land_mixed_messages(spark: SparkSession, base_dir: str, clock: dt.datetime | None = None
+                            ) -> DataFrame:
     """Sends of the mixed SMS stream, enriched from ext_json, in the 19-column send table."""
-    return land_mixed_messages(spark, table_path(base_dir, "note_topic")).read()
+    return land_mixed_messages(spark, table_path(base_dir, "note_topic"), clock=clock).read()

@@ -171,16 +171,18 @@ def interval_match(sends: DataFrame, receipts: DataFrame, lower_ms: int = -24 *
     return s.join(r, cond, "left")
 
 
-def run_interval_match(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_interval_match(spark: SparkSession, base_dir: str, clock: dt.datetime | None = None
+                       ) -> DataFrame:
     """Landed sends matched to landed receipts within [-24 h, +1 h] of the send time."""
-    sends, receipts = _landed_pairs(spark, base_dir)
+    sends, receipts = _landed_pairs(spark, base_dir, clock)
     return interval_match(sends, receipts).select(
         "primary_key", "send_dt", "channel_send_time", "sp_send_time", "sp_result")
 
 
-def run_message_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+def run_message_delivery_report(spark: SparkSession, base_dir: str,
+                                clock: dt.datetime | None = None) -> DataFrame:
     """Per send day and gateway: sends, sends with a receipt, sends reported delivered."""
-    sends, receipts = _landed_pairs(spark, base_dir)
+    sends, receipts = _landed_pairs(spark, base_dir, clock)
     matched = interval_match(sends, receipts)
     delivered = F.lower(F.trim(F.col("sp_result"))) == "true"
     per_send = matched.groupBy("send_dt", "gateway_id", "primary_key").agg(
