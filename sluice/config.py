@@ -34,7 +34,7 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 
 def ensure_reliable_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint()`` write under the shared root when the context has no folder."""
+    """Make ``DataFrame.checkpoint()`` write under the shared root when the context has none."""
     jsc = spark.sparkContext._jsc.sc()
     if not jsc.getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(f"{checkpoint_root(spark)}/sluice/rdd")

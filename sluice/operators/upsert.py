@@ -53,7 +53,8 @@ def monotonic_rejects(df: DataFrame, keys: Sequence[str], value: str = "value",
     valid = F.col(value).isNotNull() & (F.col(value) >= 0)
     first_valid = F.min(F.when(valid, F.col(seq))).over(Window.partitionBy(*keys))
     return (df.withColumn("_first_valid", first_valid)
-            .where(~valid & F.col("_first_valid").isNotNull() & (F.col(seq) > F.col("_first_valid")))
+            .where(~valid & F.col("_first_valid").isNotNull()
+                   & (F.col(seq) > F.col("_first_valid")))
             .drop("_first_valid"))
 
 

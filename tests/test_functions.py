@@ -21,7 +21,8 @@ def test_blank_follows_java_whitespace(spark):
 
 
 def test_dedup_key_writes_null_parts(spark):
-    df = spark.createDataFrame([("o1", "s1", None), ("", None, "p")], "a string, b string, c string")
+    df = spark.createDataFrame([("o1", "s1", None), ("", None, "p")],
+                               "a string, b string, c string")
     assert col_values(df.select(dedup_key(["a", "b", "c"]).alias("k")), "k") == [
         "o1|s1|null", "|null|p"]
 

@@ -35,7 +35,8 @@ def scan(text, words, stops):
 
 def test_smart_example(spark):
     df = spark.createDataFrame([("运行在spark应用",)], "t string")
-    got = df.select(smart_terms(F.col("t"), ["运行", "运行在", "spark应用"], []).alias("x")).first().x
+    words = ["运行", "运行在", "spark应用"]
+    got = df.select(smart_terms(F.col("t"), words, []).alias("x")).first().x
     assert got == ["运行在", "spark应用"]
 
 
@@ -65,7 +66,7 @@ def test_segment_pattern_quotes_special_characters(spark):
 
 def test_fine_mode_adds_every_dictionary_word(spark):
     df = spark.createDataFrame([("运行在spark应用 x1",), (None,)], "t string")
-    rows = df.select(fine_terms(F.col("t"), ["运行", "运行在", "spark应用", "行在"], []).alias("x")
-                     ).collect()
+    words = ["运行", "运行在", "spark应用", "行在"]
+    rows = df.select(fine_terms(F.col("t"), words, []).alias("x")).collect()
     assert rows[0].x == ["运行在", "运行", "行在", "spark应用", "x1"]
     assert rows[1].x is None
