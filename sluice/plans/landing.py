@@ -112,13 +112,15 @@ def epoch_text_field(name: str, clock: Column, absent_is_clock: bool) -> Column:
     return lenient_epoch_text(F.col("_p").getField(name), present, clock, absent_is_clock)
 
 
-def decode_sends(batch: DataFrame, clock: Column, topic: str = "note_send") -> DataFrame:
+def decode_sends(batch: DataFrame, clock: Column, topic: str = "note_send",
+                 dt_from: str = "arrival") -> DataFrame:
     """SMS sends -> send-table rows with ``_status``.
 
     Undecodable values are logged to the quarantine and dropped; a null primary_key is rejected.
     Times become Shanghai ``yyyy-MM-dd HH:mm:ss``: explicit null stays null, blank or junk text
     is the clock, and an absent business_request_time or submit_system_time is the clock.
-    ``dt`` is the Shanghai date of the message's arrival, which replays keep.
+    ``dt`` is the Shanghai date of the message's arrival, which replays keep; with
+    ``dt_from="send"`` it is the date of channel_send_time instead.
     """
     df = message_fields(batch, topic, S.SEND_FIELDS)
     clock_absent = {"business_request_time", "submit_system_time"}
@@ -131,6 +133,15 @@ def decode_sends(batch: DataFrame, clock: Column, topic: str = "note_send") -> D
     status = (F.when(~F.col("_obj"), F.lit("not_a_json_object"))
               .when(F.col("_p.primary_key").isNull(), F.lit("null_primary_key"))
               .otherwise(F.lit("ok")))
+    if dt_from == "send":
+        out = df.select(*MESSAGE_COLUMNS, status.alias(STATUS), *cols)
+        return out.select(
+            *MESSAGE_COLUMNS,
+            F.when(F.col("channel_send_time").isNull() & (F.col(STATUS) == "ok"),
+                   F.lit("null_send_time")).otherwise(F.col(STATUS)).alias(STATUS),
+            *[n for n, _ in S.SEND_FIELDS],
+            F.substring(F.col("channel_send_time"), 1, 10).alias("dt"),
+            arrival_struct().alias(ARRIVAL_COLUMN))
     return df.select(
         *MESSAGE_COLUMNS, status.alias(STATUS), *cols,
         local_text_from_ts(F.col("arrival_time"), SHANGHAI, "yyyy-MM-dd").alias("dt"),

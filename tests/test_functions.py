@@ -147,3 +147,26 @@ def test_tracking_header_aliases(spark):
     r = R.normalize_tracking_log(R.decode_tracking_logs(df)).first()
     assert (r.token, r.user_name, r.platform, r.os, r.app_version, r.server_time) == (
         "d", "t", "web", None, "2", 5)
+
+
+def test_gcm_mode_round_trips_and_hides_equal_values(spark):
+    df = spark.createDataFrame([("same",), ("same",)], "t string")
+    enc = df.select(crypto.encrypt_text(F.col("t"), "pw", mode="GCM").alias("e"))
+    values = [r.e for r in enc.collect()]
+    assert values[0] != values[1]
+    back = enc.select(crypto.decrypt_text(F.col("e"), "pw", mode="GCM").alias("p")).collect()
+    assert [r.p for r in back] == ["same", "same"]
+
+
+def test_sends_can_be_dated_by_send_time(spark):
+    from sluice.plans.landing import decode_sends
+    from sluice.schemas import TOPIC_DDL
+
+    t0 = dt.datetime(2024, 3, 1, tzinfo=dt.timezone.utc)
+    # Made-up SMS sends for the test.
+    rows = [(1, "note_send", 0, 1, t0, '{"primary_key": "k", "channel_send_time": 1650001568004}'),
+            (2, "note_send", 0, 2, t0, '{"primary_key": "j"}')]
+    df = spark.createDataFrame(rows, TOPIC_DDL)
+    got = [(r.primary_key, r.dt, r._status) for r in
+           decode_sends(df, F.lit(t0), dt_from="send").orderBy("message_id").collect()]
+    assert got == [("k", "2022-04-15", "ok"), ("j", None, "null_send_time")]
