@@ -46,6 +46,9 @@ class TableSpec:
     extra_fields: tuple = ((ARRIVAL_COLUMN, ARRIVAL_DDL),)
     # Which row wins per key: the greatest in this order.
     order_by: tuple = (ARRIVAL_COLUMN,)
+    # Table format. Parquet tables are merged by rewriting the touched partitions; a format
+    # with MERGE INTO (delta, iceberg) is merged in place, rewriting only the touched files.
+    format: str = "parquet"
 
     @property
     def columns(self) -> list[str]:
@@ -114,7 +117,7 @@ class LandingTable:
         parts = ", ".join(f"`{c}`" for c in spec.partition_by)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} "
-            f"({ddl(list(spec.fields) + list(spec.extra_fields))}) USING parquet "
+            f"({ddl(list(spec.fields) + list(spec.extra_fields))}) USING {spec.format} "
             f"PARTITIONED BY ({parts}) LOCATION '{self.location}'"
             + (f" TBLPROPERTIES ({props})" if props else "")
         )
@@ -140,6 +143,9 @@ class LandingTable:
         if reduce is None:
             def reduce(df):
                 return latest_per_key(df, keys, list(self.spec.order_by))
+        if self.spec.format != "parquet":
+            self._merge_into(reduce(batch.select(*self.spec.stored_columns)))
+            return
         # Persisted, not checkpointed: a lost block is recomputed from the batch's own input.
         reduced = reduce(batch.select(*self.spec.stored_columns)).persist()
         try:
@@ -160,6 +166,21 @@ class LandingTable:
         finally:
             reduced.unpersist()
 
+    def _merge_into(self, reduced: DataFrame) -> None:
+        """``MERGE INTO`` for table formats that support it: a stored row is replaced only by a
+        later one in ``order_by``, so replays leave the table unchanged. The ``order_by``
+        columns must be ones a plain comparison orders (the arrival struct, a sequence)."""
+        view = f"_merge_{self.spec.name}_{id(reduced)}"
+        reduced.createOrReplaceTempView(view)
+        reduced.sparkSession.sql(self.merge_statement(view))
+
+    def merge_statement(self, source_view: str) -> str:
+        on = " AND ".join(f"t.`{k}` <=> s.`{k}`" for k in self.spec.keys)
+        newer = " OR ".join(f"s.`{c}` > t.`{c}`" for c in self.spec.order_by)
+        return (f"MERGE INTO {self.name} t USING {source_view} s ON {on} "
+                f"WHEN MATCHED AND ({newer}) THEN UPDATE SET * "
+                f"WHEN NOT MATCHED THEN INSERT *")
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*self.spec.columns)
 

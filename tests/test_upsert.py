@@ -159,3 +159,16 @@ def test_count_window_matches_sequential_groups(spark):
                 total += part
                 want[(sku, g)] = (5, part) if mode == "purge" else ((g + 1) * 5, total)
         assert got == want, mode
+
+
+def test_merge_into_statement_for_table_formats():
+    """Formats with MERGE INTO get one set-based statement; no such format is installed here,
+    so the statement is checked rather than run."""
+    from dataclasses import replace
+
+    table = LandingTable(None, "t_fmt", replace(SPEC, format="delta"), "/unused")
+    stmt = table.merge_statement("batch_view")
+    assert stmt == ("MERGE INTO `t_fmt`.`m` t USING batch_view s ON "
+                    "t.`timestamp` <=> s.`timestamp` AND t.`tag` <=> s.`tag` "
+                    "WHEN MATCHED AND (s.`seq` > t.`seq`) THEN UPDATE SET * "
+                    "WHEN NOT MATCHED THEN INSERT *")
