@@ -8,7 +8,7 @@ record only when it is exactly one JSON object; ``json_object_keys`` is null for
 
 from __future__ import annotations
 
-from pyspark.sql import Column, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from sluice.schemas import as_text, ddl
 
@@ -32,16 +32,30 @@ CORRUPT = "_corrupt_record"
 
 
 def parse_object(c: Column, fields) -> Column:
-    """One parse of JSON object text into text fields plus a validity flag ``_is_object``.
+    """One parse of JSON object text into text fields plus the corrupt-record field.
 
-    With every leaf read as text no field can mismatch its type, so the corrupt-record column
+    With every leaf read as text no field can mismatch its type, so the corrupt-record field
     is set exactly when the value is not one JSON object (malformed, an array, the literal
-    null); an empty value parses to null. This avoids a second parse just to validate.
+    null); an empty value parses to null. :func:`is_parsed_object` reads validity off the
+    result, so no second parse is needed to validate.
     """
-    parsed = F.from_json(c, ddl(as_text(fields)) + f", `{CORRUPT}` string",
-                         {"columnNameOfCorruptRecord": CORRUPT})
-    ok = F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT).isNull(), F.lit(False))
-    return F.struct(ok.alias("_is_object"), parsed.alias("fields"))
+    return F.from_json(c, ddl(as_text(fields)) + f", `{CORRUPT}` string",
+                       {"columnNameOfCorruptRecord": CORRUPT})
+
+
+def is_parsed_object(parsed: Column) -> Column:
+    """True when a :func:`parse_object` result came from one JSON object."""
+    return F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT).isNull(), F.lit(False))
+
+
+def with_parsed(df: DataFrame, keep, parsed: Column, name: str) -> DataFrame:
+    """``keep`` columns plus ``name`` = ``parsed``, evaluated exactly once per row.
+
+    The parse is emitted through a one-element ``inline``: filters on its fields cannot be
+    pushed beneath a generator, so the optimizer never copies the parse into a filter below it
+    (which would parse every payload twice).
+    """
+    return df.select(*keep, F.inline(F.array(F.struct(parsed.alias(name)))))
 
 
 def typed(parsed: Column, fields) -> list[Column]:

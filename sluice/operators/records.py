@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from sluice import schemas as S
-from sluice.functions.json import has_key, is_json_object, parse_object, typed
+from sluice.functions.json import (has_key, is_json_object, is_parsed_object, parse_object,
+                                   typed, with_parsed)
 from sluice.functions.text import blank_to_null, is_blank, not_blank
 
 MESSAGE_COLUMNS = ["message_id", "topic", "topic_partition", "topic_offset", "arrival_time"]
@@ -48,8 +49,7 @@ def decode_events(lines: DataFrame, line: str = "line") -> DataFrame:
     keep = [c for c in lines.columns if c != line]
     ev = F.from_json(F.col(line), S.event_wire_schema())
     return (
-        lines.where(is_json_object(F.col(line)))
-        .select(*keep, ev.alias("_ev"))
+        with_parsed(lines.where(is_json_object(F.col(line))), keep, ev, "_ev")
         .select(
             *keep,
             F.col("_ev.uuid").alias("uuid"),
@@ -135,10 +135,8 @@ DOLLAR_ONLY_FIELDS = [
 def decode_tracking_logs(topic: DataFrame, value: str = "value") -> DataFrame:
     """Tracking-log messages decoded with leaves as text; non-objects dropped."""
     keep = [c for c in topic.columns if c != value]
-    return (
-        topic.where(is_json_object(F.col(value)))
-        .select(*keep, F.from_json(F.col(value), S.tracking_wire_schema()).alias("log"))
-    )
+    return with_parsed(topic.where(is_json_object(F.col(value))), keep,
+                       F.from_json(F.col(value), S.tracking_wire_schema()), "log")
 
 
 def normalize_tracking_log(logs: DataFrame) -> DataFrame:
@@ -170,10 +168,10 @@ def decode_object(df: DataFrame, fields, value: str = "value", prefix: str = "")
     """
     keep = [c for c in df.columns if c != value]
     return (
-        df.select(*keep, F.col(value), parse_object(F.col(value), fields).alias("_j"))
-        .where(F.col("_j._is_object"))
+        with_parsed(df, [*keep, value], parse_object(F.col(value), fields), "_j")
+        .where(is_parsed_object(F.col("_j")))
         .select(*keep, F.col(value), *[c.alias(prefix + n) for c, (n, _) in
-                                       zip(typed(F.col("_j.fields"), fields), fields)])
+                                       zip(typed(F.col("_j"), fields), fields)])
     )
 
 

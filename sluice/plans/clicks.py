@@ -75,17 +75,15 @@ def run_fill_defaults(spark: SparkSession, base_dir: str, clock: dt.datetime | N
 
 
 def run_distinct_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct non-blank visitor ids per event name (null name is a group)."""
-    ev = event_lines_of(spark, base_dir).select(
-        F.col("body.event_name").alias("event_name"),
-        F.col("header.visitor_id").alias("visitor_id"))
-    # Distinct pairs first: a partial aggregate that shrinks hot visitors before the count.
-    pairs = ev.where(not_blank(F.col("visitor_id"))).distinct()
-    names = ev.select("event_name").distinct()
-    counts = pairs.groupBy("event_name").agg(F.count(F.lit(1)).alias("n_visitors"))
-    return (names.join(counts, names["event_name"].eqNullSafe(counts["event_name"]), "left")
-            .select(names["event_name"],
-                    F.coalesce(counts["n_visitors"], F.lit(0)).alias("n_visitors")))
+    """Distinct non-blank visitor ids per event name (null name is a group).
+
+    One aggregation: Spark first reduces to distinct (event_name, visitor_id) pairs with a
+    partial aggregate, so copies and hot visitors shrink before the final count.
+    """
+    ev = event_lines_of(spark, base_dir)
+    visitor = F.when(not_blank(F.col("header.visitor_id")), F.col("header.visitor_id"))
+    return ev.groupBy(F.col("body.event_name").alias("event_name")).agg(
+        F.count_distinct(visitor).alias("n_visitors"))
 
 
 def run_approx_distinct_visitors(spark: SparkSession, base_dir: str, lg_k: int = 12

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sluice import schemas as S
 from sluice.config import SHANGHAI, new_work_dir
-from sluice.functions.json import parse_object, parse_text_fields, typed
+from sluice.functions.json import (is_parsed_object, parse_object, parse_text_fields, typed,
+                                   with_parsed)
 from sluice.functions.text import not_blank
 from sluice.functions.times import (digits_only, epoch_ms_in_range, lenient_epoch_text,
                                     local_ntz_from_ms, local_ntz_from_ts, local_text_from_ts,
@@ -70,9 +71,8 @@ def decode_order_messages(batch: DataFrame, fields, key_parts, topic: str | None
     df = batch if topic is None else batch.where(F.col("topic") == topic)
     df = df.where(not_blank(F.col("value")))
     wire = [(n, k) for n, k in fields if n != "de_duplication_key"]
-    df = (df.select(*MESSAGE_COLUMNS, parse_object(F.col("value"), wire).alias("_j"))
-          .select(*MESSAGE_COLUMNS, F.col("_j._is_object").alias("_obj"),
-                  F.col("_j.fields").alias("_p")))
+    df = (with_parsed(df, MESSAGE_COLUMNS, parse_object(F.col("value"), wire), "_p")
+          .withColumn("_obj", is_parsed_object(F.col("_p"))))
     df = df.where(~F.col("_obj") | not_blank(F.col("_p.created")))
     part = partition_value(F.col("_p.created"))
     status = (F.when(~F.col("_obj"), F.lit("not_a_json_object"))
@@ -101,10 +101,10 @@ def message_fields(batch: DataFrame, topic: str, fields) -> DataFrame:
     """Messages of ``topic`` with non-blank values, parsed once into text fields ``_p``, plus
     their top-level keys ``_keys`` (null unless the value is one JSON object) and ``_obj``."""
     df = batch.where((F.col("topic") == topic) & not_blank(F.col("value")))
-    return (df.select(*MESSAGE_COLUMNS, F.json_object_keys(F.col("value")).alias("_keys"))
-            .select(*MESSAGE_COLUMNS, "_keys", F.col("_keys").isNotNull().alias("_obj"),
-                    F.when(F.col("_keys").isNotNull(),
-                           parse_text_fields(F.col("value"), fields)).alias("_p")))
+    keyed = with_parsed(df, MESSAGE_COLUMNS, F.json_object_keys(F.col("value")), "_keys")
+    parsed = F.when(F.col("_keys").isNotNull(), parse_text_fields(F.col("value"), fields))
+    return (with_parsed(keyed, [*MESSAGE_COLUMNS, "_keys"], parsed, "_p")
+            .withColumn("_obj", F.col("_keys").isNotNull()))
 
 
 def epoch_text_field(name: str, clock: Column, absent_is_clock: bool) -> Column:
