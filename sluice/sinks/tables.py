@@ -64,6 +64,13 @@ def arrival_struct() -> F.Column:
     return F.struct(*[F.col(c) for c in ARRIVAL_ORDER]).cast(ARRIVAL_DDL)
 
 
+def _unescape(value: str) -> str:
+    """Undo the path escaping of a partition value as listed by the catalog."""
+    from urllib.parse import unquote
+
+    return unquote(value)
+
+
 def partition_filter(columns, values) -> F.Column:
     """Rows in any of the given partitions (tuples of values); null values match null."""
     if len(columns) == 1:
@@ -154,8 +161,16 @@ class LandingTable:
                        reduced.select(*self.spec.partition_by).distinct().collect()]
             if not touched:
                 return
+            existing = self._existing_partitions()
+            stored_parts = [v for v in touched
+                            if tuple(None if x is None else str(x) for x in v) in existing]
+            if not stored_parts:
+                # Nothing stored in these partitions yet: nothing is read, nothing overwritten.
+                overwrite_partitions(self._storage_order(reduced), self.name,
+                                     self.spec.partition_by)
+                return
             stored = self.spark.table(self.name)
-            cond = partition_filter(self.spec.partition_by, touched)
+            cond = partition_filter(self.spec.partition_by, stored_parts)
             merged = reduce(stored.where(cond).unionByName(reduced))
             # Checkpointed to the shared folder: the stored files it was built from are about
             # to be overwritten, so it must never be recomputed from them.
@@ -181,6 +196,15 @@ class LandingTable:
                 f"WHEN MATCHED AND ({newer}) THEN UPDATE SET * "
                 f"WHEN NOT MATCHED THEN INSERT *")
 
+    def _existing_partitions(self) -> set:
+        """Partition values the catalog lists for the table, as text (metadata only)."""
+        found = set()
+        for (spec,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
+            values = dict(part.split("=", 1) for part in spec.split("/"))
+            found.add(tuple(None if values[c] == "__HIVE_DEFAULT_PARTITION__"
+                            else _unescape(values[c]) for c in self.spec.partition_by))
+        return found
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*self.spec.columns)
 
