@@ -364,3 +364,25 @@ def run_archive_tracking_logs(spark: SparkSession, base_dir: str) -> DataFrame:
         "uuid string, server_time bigint, token string, user_name string, platform string, "
         "visitor_id string, app_version string, year string, month string, day string, "
         "hour string").parquet(f"{work}/data")
+
+
+FUNNEL_STEPS = ("page.view", "item.click", "cart.add", "order.submit")
+
+
+def run_daily_click_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per Shanghai day of server_time: distinct non-blank visitors with each funnel event
+    (page view, item click, cart add, order submit) and the share of viewers who ordered.
+
+    Visitor-day-event triples are reduced first (a partial aggregate), so a visitor with a
+    third of the events costs a handful of rows before the counts.
+    """
+    lines = visitor_lines(event_lines_of(spark, base_dir)).where(
+        F.col("body.event_name").isin(list(FUNNEL_STEPS)))
+    seen = lines.select(
+        local_text_from_ms(F.col("server_time"), SHANGHAI, "yyyy-MM-dd").alias("day"),
+        "visitor_id", F.col("body.event_name").alias("step")).distinct()
+    counts = seen.groupBy("day").agg(*[
+        F.count(F.when(F.col("step") == s, 1)).alias(n) for s, n in
+        zip(FUNNEL_STEPS, ("viewed", "clicked", "carted", "ordered"))])
+    return counts.withColumn(
+        "view_to_order", F.when(F.col("viewed") > 0, F.col("ordered") / F.col("viewed")))
