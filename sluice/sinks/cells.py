@@ -14,7 +14,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from sluice.config import ensure_reliable_checkpoint_dir
+from sluice.sinks.staging import staged
 
 CELL_DDL = "row_key string, family string, qualifier string, version bigint, value string"
 CELL_KEY = ["row_key", "family", "qualifier"]
@@ -63,23 +63,29 @@ class CellStore:
 
     def put(self, cells: DataFrame) -> None:
         """Apply one batch of puts: same version replaces, older versions beyond the limit go."""
-        ensure_reliable_checkpoint_dir(self.spark)
+        # Persisted: a lost block is recomputed from the puts' own input.
         new = cells.select("row_key", "family", "qualifier", "version", "value").withColumn(
-            "bucket", self._bucket()).checkpoint(eager=True)
-        touched = [r[0] for r in new.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        stored = self.read().withColumn("bucket", self._bucket()).where(
-            F.col("bucket").isin(touched))
-        # Puts win over stored values at the same version.
-        merged = (stored.join(new.select(*CELL_KEY, "version").distinct(),
-                              [*CELL_KEY, "version"], "left_anti")
-                  .unionByName(new))
-        kept = keep_versions(merged.drop("bucket"), self.max_versions).withColumn(
-            "bucket", self._bucket()).checkpoint(eager=True)
-        # One writer per bucket: a bucket's cells land in one file instead of one per task.
-        (kept.repartition("bucket").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(self.path))
+            "bucket", self._bucket()).persist()
+        try:
+            touched = [r[0] for r in new.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            stored = self.read().withColumn("bucket", self._bucket()).where(
+                F.col("bucket").isin(touched))
+            # Puts win over stored values at the same version.
+            merged = (stored.join(new.select(*CELL_KEY, "version").distinct(),
+                                  [*CELL_KEY, "version"], "left_anti")
+                      .unionByName(new))
+            kept = keep_versions(merged.drop("bucket"), self.max_versions).withColumn(
+                "bucket", self._bucket())
+            # Staged: the bucket folders it was read from are about to be overwritten.
+            with staged(kept, self.path.rstrip("/") + "_staging") as copy:
+                # One writer per bucket: a bucket's cells land in one file, not one per task.
+                (copy.repartition("bucket").write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
+                 .parquet(self.path))
+        finally:
+            new.unpersist()
 
     def latest(self, row_keys: DataFrame) -> DataFrame:
         """Newest version of every cell of the given row keys (a ``row_key`` column)."""

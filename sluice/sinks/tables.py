@@ -17,9 +17,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from sluice.config import ensure_reliable_checkpoint_dir
 from sluice.operators.upsert import latest_per_key
 from sluice.schemas import ARRIVAL_ORDER, ddl
+from sluice.sinks.staging import staged
 
 ARRIVAL_COLUMN = "_arrival"
 ARRIVAL_DDL = ("struct<arrival_time: timestamp, topic_partition: int, topic_offset: bigint, "
@@ -115,6 +115,7 @@ class LandingTable:
         self.namespace = namespace
         self.spec = spec
         self.location = location
+        self.staging_root = location.rstrip("/") + "_staging"
         self.name = f"`{namespace}`.`{spec.name}`"
 
     def create_if_missing(self) -> "LandingTable":
@@ -172,12 +173,11 @@ class LandingTable:
             stored = self.spark.table(self.name)
             cond = partition_filter(self.spec.partition_by, stored_parts)
             merged = reduce(stored.where(cond).unionByName(reduced))
-            # Checkpointed to the shared folder: the stored files it was built from are about
-            # to be overwritten, so it must never be recomputed from them.
-            ensure_reliable_checkpoint_dir(self.spark)
-            merged = merged.checkpoint(eager=True)
-            overwrite_partitions(self._storage_order(merged), self.name,
-                                 self.spec.partition_by)
+            # Staged in shared storage: the stored files it was built from are about to be
+            # overwritten, so it must never be recomputed from them.
+            with staged(merged, self.staging_root) as copy:
+                overwrite_partitions(self._storage_order(copy), self.name,
+                                     self.spec.partition_by)
         finally:
             reduced.unpersist()
 
@@ -220,10 +220,10 @@ class LandingTable:
         if not hit:
             return
         in_hit = partition_filter(parts, hit)
-        ensure_reliable_checkpoint_dir(self.spark)
-        kept = stored.where(in_hit & ~F.coalesce(condition, F.lit(False))).checkpoint(eager=True)
-        survivors = {tuple(r) for r in kept.select(*parts).distinct().collect()}
-        overwrite_partitions(self._storage_order(kept), self.name, self.spec.partition_by)
+        remaining = stored.where(in_hit & ~F.coalesce(condition, F.lit(False)))
+        with staged(remaining, self.staging_root) as kept:
+            survivors = {tuple(r) for r in kept.select(*parts).distinct().collect()}
+            overwrite_partitions(self._storage_order(kept), self.name, self.spec.partition_by)
         data_cols = ", ".join(f"`{c}`" for c in self.spec.stored_columns if c not in parts)
         empty_view = f"_empty_{self.spec.name}"
         schema = self.read_stored().select(

@@ -172,3 +172,21 @@ def test_merge_into_statement_for_table_formats():
                     "t.`timestamp` <=> s.`timestamp` AND t.`tag` <=> s.`tag` "
                     "WHEN MATCHED AND (s.`seq` > t.`seq`) THEN UPDATE SET * "
                     "WHEN NOT MATCHED THEN INSERT *")
+
+
+def test_staged_copy_is_removed_after_success_and_kept_after_failure(spark):
+    import glob
+
+    from sluice.sinks.staging import staged
+
+    root = new_work_dir(spark, "staging")
+    df = spark.createDataFrame([(1,)], "x int")
+    with staged(df, root) as copy:
+        assert copy.count() == 1
+    assert glob.glob(f"{root}/_staging-*") == []
+    try:
+        with staged(df, root):
+            raise RuntimeError("write failed")
+    except RuntimeError:
+        pass
+    assert len(glob.glob(f"{root}/_staging-*")) == 1
