@@ -238,10 +238,19 @@ ARCHIVE_DDL = ("uuid string, server_time bigint, token string, visitor_id string
 
 
 def archive_stream(stream: DataFrame, rows_of, path: str, checkpoint: str,
-                   max_records_per_file: int = 1_000_000, available_now: bool = True):
+                   max_records_per_file: int = 1_000_000, available_now: bool = True,
+                   rebalance: bool = True):
     """Write archive rows as Parquet under year=/month=/day=/hour= folders. The file sink
-    commits each batch's files once through its log, so a restart never duplicates files."""
+    commits each batch's files once through its log, so a restart never duplicates files.
+
+    With ``rebalance`` each micro-batch is rebalanced on the folder columns: adaptive execution
+    (which applies to stateless micro-batches) coalesces small folders and splits a hot hour
+    into advisory-sized partitions, so files are neither tiny nor oversized; without it every
+    task writes a file into every folder it holds rows for, with no shuffle.
+    """
     out = rows_of(stream)
+    if rebalance:
+        out = out.hint("rebalance", "year", "month", "day", "hour")
     writer = (out.writeStream.format("parquet").partitionBy("year", "month", "day", "hour")
               .option("checkpointLocation", checkpoint)
               .option("maxRecordsPerFile", max_records_per_file))
