@@ -2,8 +2,10 @@
 
 Every leaf is parsed as text and cast afterwards with ``try_cast``: numbers sent as text are
 read as numbers and an invalid number becomes null instead of failing the record. A value is a
-record only when it is exactly one JSON object; ``json_object_keys`` is null for anything else
-(null, arrays, the literal ``null``, truncated text).
+record only when it is exactly one JSON object (not null, an array, the literal ``null`` or
+truncated text). Where possible the same parse tells: :func:`parse_object` sets its
+corrupt-record field for anything else; ``json_object_keys`` is used where the keys themselves
+matter (an absent field versus an explicit null), or where nested fields could mismatch.
 """
 
 from __future__ import annotations

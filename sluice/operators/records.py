@@ -217,9 +217,10 @@ def coerce_map_records(df: DataFrame, value: str = "value") -> DataFrame:
         raw = F.element_at(F.col("_m"), F.lit(name))
         return F.when(is_blank(raw), F.lit(0.0)).otherwise(raw.try_cast("double"))
 
+    # The map parse is null exactly when the value is not one JSON object: one parse serves
+    # as both the validity test and the fields.
     return (
-        df.where(is_json_object(F.col(value)))
-        .select(*keep, m.alias("_m"))
+        with_parsed(df, keep, m, "_m").where(F.col("_m").isNotNull())
         .select(
             *keep,
             text("primary_key").alias("primary_key"),
@@ -235,8 +236,8 @@ def promote_json_fields(df: DataFrame, source: str = "ext_json",
                         fields=(("full_name", "full_name"), ("campid", "campaign_id"),
                                 ("nodeid", "nodeid"))) -> DataFrame:
     """Lift fields of a JSON object held as text into columns; non-objects give nulls."""
-    parsed = F.from_json(F.col(source), ", ".join(f"`{k}` string" for k, _ in fields))
-    ok = is_json_object(F.col(source))
+    parsed = parse_object(F.col(source), [(k, "string") for k, _ in fields])
+    ok = is_parsed_object(parsed)
     return df.select(
         "*", *[F.when(ok, parsed.getField(k)).alias(alias) for k, alias in fields]
     )

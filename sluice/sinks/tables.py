@@ -7,8 +7,9 @@ partitions the batch touches, keeps the last row per key and overwrites just tho
 ``_arrival`` column, so merging is order-independent: replaying a batch, or cutting the input
 into batches differently, leaves the same table.
 
-Without a table format this is not atomic and allows one writer per table; where the catalog
-offers ``MERGE INTO`` (Delta, Iceberg) the same reduction can feed it instead.
+Without a table format this is not atomic and allows one writer per table. With
+``TableSpec(format="delta")`` (or another format with ``MERGE INTO``) the same reduction feeds
+one ``MERGE INTO`` statement instead, which is atomic and rewrites only the touched files.
 """
 
 from __future__ import annotations
