@@ -120,19 +120,26 @@ def prefix_max_before(df: DataFrame, value: str, order: Sequence[str],
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], measure: Column,
-                  out: str = "running_total") -> DataFrame:
+                  out: str = "running_total", time_ms: str | None = None,
+                  bucket_ms: int = 24 * MS_PER_HOUR) -> DataFrame:
     """Cumulative sum of ``measure`` per key in ``order``; rows equal in ``order`` share the
     value, which includes all of them.
 
     Peers (rows equal in keys and order, such as redelivered copies) are summed first with a
-    partial aggregate, the running sum runs over one row per peer group, and every input row
-    takes its group's value back through a null-safe join, so a huge group of copies never
-    lands in one window partition.
+    partial aggregate; the running sum then runs over one row per peer group and every input
+    row takes its group's value back through a null-safe join, so a huge group of copies never
+    lands in one task. With ``time_ms`` (the first ``order`` column, epoch ms) the running sum
+    is also split by time bucket (:func:`position_in_key`), so a key with many distinct rows is
+    summed by many tasks.
     """
     cols = [*keys, *order]
     peers = df.groupBy(*cols).agg(F.sum(measure).alias("_m"))
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = peers.withColumn(out, F.sum("_m").over(w)).drop("_m")
+    if time_ms is None:
+        w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        totals = peers.withColumn(out, F.sum("_m").over(w)).drop("_m")
+    else:
+        totals = position_in_key(peers.withColumn("_m", F.coalesce("_m", F.lit(0))), keys,
+                                 order, time_ms, bucket_ms, out, weight="_m").drop("_m")
     t = totals.select(*[F.col(c).alias(f"_t_{c}") for c in cols], out)
     cond = None
     for c in cols:

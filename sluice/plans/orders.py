@@ -126,7 +126,7 @@ def run_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
     df = lines(spark, base_dir)
     out = running_total(df, ["orderId"], ["serverTime", "id"],
                         F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint"),
-                        "running_quantity")
+                        "running_quantity", time_ms="serverTime")
     return out.select("id", "orderId", "serverTime", "quantity", "running_quantity")
 
 
@@ -239,29 +239,31 @@ def run_sliding_window_join(spark: SparkSession, base_dir: str, size_ms: int = 2
         F.timestamp_millis("_w").alias("window_start"), "orderId", "line_id", "quantity")
 
 
-def run_session_window_join(spark: SparkSession, base_dir: str, gap_ms: int = 5 * MS_PER_MINUTE
+def run_session_window_join(spark: SparkSession, base_dir: str, gap: str = "5 minutes"
                             ) -> DataFrame:
-    """Order-line pairs of the same orderId in one session over both inputs' times."""
+    """Order-line pairs of the same orderId in one session over both inputs' times.
+
+    Sessions come from ``session_window`` over the union of both inputs' times (rows at most
+    the gap apart merge; Spark merges sessions partially before the shuffle). Each order and
+    line then finds its session by an equi-join on orderId with a time-range condition.
+    """
     o = distinct_orders(spark, base_dir).where(F.col("orderId").isNotNull())
     li = distinct_lines(spark, base_dir).where(F.col("orderId").isNotNull())
-    times = (o.select("orderId", F.col("serverTime").alias("t"))
-             .unionByName(li.select("orderId", F.col("serverTime").alias("t"))).distinct())
-    w = Window.partitionBy("orderId").orderBy("t")
-    new_session = F.coalesce(F.col("t") - F.lag("t").over(w) > F.lit(gap_ms), F.lit(True))
-    starts = (times.withColumn("_new", new_session)
-              .withColumn("_sid", F.sum(F.col("_new").cast("int")).over(
-                  w.rowsBetween(Window.unboundedPreceding, 0))))
-    starts = starts.withColumn("session_start", F.min("t").over(
-        Window.partitionBy("orderId", "_sid"))).select("orderId", "t", "session_start")
-    os_ = (o.select("orderId", F.col("serverTime").alias("t"))
-           .join(starts, ["orderId", "t"]).select("orderId", "session_start"))
-    ls_ = (li.select("orderId", F.col("serverTime").alias("t"), F.col("id").alias("line_id"),
-                     "quantity")
-           .join(starts, ["orderId", "t"]).select("orderId", "line_id", "quantity",
-                                                  "session_start"))
-    return os_.join(ls_, ["orderId", "session_start"]).select(
-        F.timestamp_millis("session_start").alias("session_start"), "orderId", "line_id",
-        "quantity")
+    times = (o.select("orderId", "serverTime").unionByName(li.select("orderId", "serverTime"))
+             .withColumn("_ts", F.timestamp_millis("serverTime")))
+    sess = (times.groupBy("orderId", F.session_window("_ts", gap).alias("_s"))
+            .agg(F.min("serverTime").alias("_start"), F.max("serverTime").alias("_last")))
+
+    def in_session(df, cols):
+        s = sess.select(F.col("orderId").alias("_o"), "_start", "_last")
+        cond = ((df["orderId"] == s["_o"]) & (df["serverTime"] >= s["_start"])
+                & (df["serverTime"] <= s["_last"]))
+        return df.join(s, cond).select(*cols, "_start")
+
+    os_ = in_session(o, ["orderId"])
+    ls_ = in_session(li, [F.col("orderId"), F.col("id").alias("line_id"), F.col("quantity")])
+    return os_.join(ls_, ["orderId", "_start"]).select(
+        F.timestamp_millis("_start").alias("session_start"), "orderId", "line_id", "quantity")
 
 
 def run_order_revenue_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -104,8 +104,8 @@ def run_windowed_running_count(spark: SparkSession, base_dir: str,
     table = run_window_counts(spark, _stream_words(spark, base_dir), ["word"],
                               [("word", "string")], "event_ts", "10 seconds", None, watermark,
                               name="tumbling_words")
-    counts = table.read()
-    return running_total(counts, ["word"], ["window_start"], F.col("n")).select(
+    counts = table.read().withColumn("_ms", F.unix_millis("window_start"))
+    return running_total(counts, ["word"], ["_ms"], F.col("n"), time_ms="_ms").select(
         "word", "window_start", "window_end", "n", "running_total")
 
 

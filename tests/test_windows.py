@@ -108,3 +108,18 @@ def test_running_total_with_many_copies(spark):
         df, ["k"], ["t", "id"], F.coalesce(F.col("q"), F.lit(0)), "rt").collect()})
     assert got == [("a", 100), ("b", 103), ("c", 0)]
     assert running_total(df, ["k"], ["t", "id"], F.col("q"), "rt").count() == 52
+
+
+def test_bucketed_running_total_matches_brute_force(spark):
+    rnd = random.Random(13)
+    rows = [(rnd.choice(["hot", "hot", "cold"]), rnd.randint(0, 5 * 86400000),
+             f"i{rnd.randint(0, 50)}", rnd.choice([None, 1, 3])) for _ in range(400)]
+    rows += rows[:30]  # copies
+    df = spark.createDataFrame(rows, "k string, t bigint, id string, q int")
+    got = [(r.k, r.t, r.id, r.rt) for r in running_total(
+        df, ["k"], ["t", "id"], F.coalesce(F.col("q"), F.lit(0)), "rt", time_ms="t",
+        bucket_ms=86400000).collect()]
+    for k, t, i, rt in got:
+        want = sum((q or 0) for kk, tt, ii, q in rows if kk == k and (tt, ii) <= (t, i))
+        assert rt == want
+    assert len(got) == len(rows)
