@@ -70,15 +70,26 @@ def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: str) -> DataFrame
     )
 
 
-def next_time_per_key(df: DataFrame, keys: Sequence[str], t: str, bucket_ms: int) -> DataFrame:
+def _bucketed(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_ms: str | None,
+              bucket_ms: int | None) -> DataFrame:
+    """Adds ``_b``: a bucket id non-decreasing in ``order`` within each key. Epoch-aligned time
+    buckets when ``bucket_ms`` is given, else balanced ranges of (keys, order)."""
+    if bucket_ms is not None:
+        return df.withColumn("_b", floor_to(F.col(time_ms or order[0]), bucket_ms))
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return range_buckets(df, [*keys, *order], n, out="_b")
+
+
+def next_time_per_key(df: DataFrame, keys: Sequence[str], t: str,
+                      bucket_ms: int | None = None) -> DataFrame:
     """Distinct ``(keys, t)`` with ``next_t``, the key's next greater time (null at the end).
 
-    Times are bucketed; the next time is found inside the bucket, and for a bucket's last time
-    from the first time of the key's next non-empty bucket. A hot key is spread over its
-    buckets.
+    Times are cut into buckets (balanced ranges by default, or epoch-aligned time buckets);
+    the next time is found inside the bucket, and for a bucket's last time from the first time
+    of the key's next non-empty bucket. A hot key is spread over its buckets.
     """
     distinct = df.select(*keys, t).where(F.col(t).isNotNull()).distinct()
-    distinct = distinct.withColumn("_b", floor_to(F.col(t), bucket_ms))
+    distinct = _bucketed(distinct, keys, [t], t, bucket_ms)
     inner = Window.partitionBy(*keys, "_b").orderBy(t)
     with_next = distinct.withColumn("_in_next", F.lead(t).over(inner))
     buckets = distinct.groupBy(*keys, "_b").agg(F.min(t).alias("_bmin"))
@@ -120,21 +131,21 @@ def prefix_max_before(df: DataFrame, value: str, order: Sequence[str],
 
 
 def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], measure: Column,
-                  out: str = "running_total", time_ms: str | None = None,
-                  bucket_ms: int = 24 * MS_PER_HOUR) -> DataFrame:
+                  out: str = "running_total", split: bool = True, time_ms: str | None = None,
+                  bucket_ms: int | None = None) -> DataFrame:
     """Cumulative sum of ``measure`` per key in ``order``; rows equal in ``order`` share the
     value, which includes all of them.
 
     Peers (rows equal in keys and order, such as redelivered copies) are summed first with a
     partial aggregate; the running sum then runs over one row per peer group and every input
     row takes its group's value back through a null-safe join, so a huge group of copies never
-    lands in one task. With ``time_ms`` (the first ``order`` column, epoch ms) the running sum
-    is also split by time bucket (:func:`position_in_key`), so a key with many distinct rows is
-    summed by many tasks.
+    lands in one task. With ``split`` the running sum over peer groups is itself cut into
+    buckets (:func:`position_in_key`), so a key with many distinct rows is summed by many tasks;
+    ``split=False`` uses one window per key.
     """
     cols = [*keys, *order]
     peers = df.groupBy(*cols).agg(F.sum(measure).alias("_m"))
-    if time_ms is None:
+    if not split:
         w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         totals = peers.withColumn(out, F.sum("_m").over(w)).drop("_m")
     else:
@@ -148,18 +159,19 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], meas
     return df.join(t, cond, "left").drop(*[f"_t_{c}" for c in cols])
 
 
-def position_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_ms: str,
-                    bucket_ms: int, out: str = "position", weight: str | None = None
-                    ) -> DataFrame:
+def position_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
+                    time_ms: str | None = None, bucket_ms: int | None = None,
+                    out: str = "position", weight: str | None = None) -> DataFrame:
     """Adds ``out``: the 1-based position of each row within its key in ``order`` (with
     ``weight``, the running sum of weights including the row: the position of its last copy).
 
-    ``order`` must start with ``time_ms``. Rows are numbered inside (key, time bucket); the
-    totals of the key's earlier buckets, from a window over the small per-bucket summary, are
-    added, so a hot key is numbered by many tasks.
+    Rows are numbered inside (key, bucket), buckets being balanced ranges of (keys, order) by
+    default or epoch-aligned buckets of ``time_ms`` with ``bucket_ms``; the totals of the key's
+    earlier buckets, from a window over the small per-bucket summary, are added, so a hot key is
+    numbered by many tasks.
     """
     w = F.lit(1) if weight is None else F.col(weight)
-    tagged = df.withColumn("_b", floor_to(F.col(time_ms), bucket_ms)).withColumn("_w", w)
+    tagged = _bucketed(df.withColumn("_w", w), keys, order, time_ms, bucket_ms)
     inside = (Window.partitionBy(*keys, "_b").orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, 0))
     counts = tagged.groupBy(*keys, "_b").agg(F.sum("_w").alias("_c"))

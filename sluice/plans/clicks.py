@@ -153,7 +153,7 @@ def run_keyed_timeout(spark: SparkSession, base_dir: str, timeout_ms: int = 30 *
                       ) -> DataFrame:
     """Each time a visitor went quiet for longer than the timeout: last_seen and resumed."""
     lines = visitor_lines(event_lines_of(spark, base_dir))
-    nxt = next_time_per_key(lines, ["visitor_id"], "server_time", 24 * MS_PER_HOUR)
+    nxt = next_time_per_key(lines, ["visitor_id"], "server_time")
     gaps = nxt.where(F.col("next_t").isNull()
                      | ((F.col("next_t") - F.col("server_time")) > F.lit(timeout_ms)))
     return gaps.select("visitor_id", F.timestamp_millis("server_time").alias("last_seen"),

@@ -126,18 +126,18 @@ def run_running_total(spark: SparkSession, base_dir: str) -> DataFrame:
     df = lines(spark, base_dir)
     out = running_total(df, ["orderId"], ["serverTime", "id"],
                         F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint"),
-                        "running_quantity", time_ms="serverTime")
+                        "running_quantity")
     return out.select("id", "orderId", "serverTime", "quantity", "running_quantity")
 
 
 def count_window(df: DataFrame, key: str, order: list, n: int, mode: str = "purge",
-                 time_ms: str = "serverTime", bucket_ms: int = MS_PER_HOUR) -> DataFrame:
+                 time_ms: str | None = None, bucket_ms: int | None = None) -> DataFrame:
     """A result every ``n`` rows per key in ``order``: each full group (purge) or the total
     so far after each group (fire). Identical rows are interchangeable, so they are collapsed
     into runs with a multiplicity first; each run then feeds the groups its positions cover.
     """
     runs = df.groupBy(key, *order).agg(F.count(F.lit(1)).alias("_c"))
-    ends = position_in_key(runs, [key], order, time_ms, bucket_ms, "_end", weight="_c")
+    ends = position_in_key(runs, [key], order, time_ms, bucket_ms, out="_end", weight="_c")
     ends = ends.withColumn("_start", F.col("_end") - F.col("_c") + 1)
     first = F.floor((F.col("_start") - 1) / n).cast("bigint")
     last = F.floor((F.col("_end") - 1) / n).cast("bigint")

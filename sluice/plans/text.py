@@ -105,7 +105,7 @@ def run_windowed_running_count(spark: SparkSession, base_dir: str,
                               [("word", "string")], "event_ts", "10 seconds", None, watermark,
                               name="tumbling_words")
     counts = table.read().withColumn("_ms", F.unix_millis("window_start"))
-    return running_total(counts, ["word"], ["_ms"], F.col("n"), time_ms="_ms").select(
+    return running_total(counts, ["word"], ["_ms"], F.col("n")).select(
         "word", "window_start", "window_end", "n", "running_total")
 
 

@@ -70,6 +70,8 @@ def test_next_time_per_key_matches_sorting(spark):
     rows += [("hot", rows[0][1]), ("c", None)]
     df = spark.createDataFrame(rows, "k string, t bigint")
     got = {(r.k, r.t): r.next_t for r in next_time_per_key(df, ["k"], "t", 50000).collect()}
+    ranged = {(r.k, r.t): r.next_t for r in next_time_per_key(df, ["k"], "t").collect()}
+    assert ranged == got
     for k in {"a", "b", "hot"}:
         ts = sorted({t for kk, t in rows if kk == k and t is not None})
         for i, t in enumerate(ts):
@@ -83,6 +85,8 @@ def test_position_in_key_matches_row_number(spark):
     df = spark.createDataFrame(rows, "k string, t bigint, id string")
     got = {r.id: r.position for r in position_in_key(df, ["k"], ["t", "id"], "t", 77777)
            .collect()}
+    ranged = {r.id: r.position for r in position_in_key(df, ["k"], ["t", "id"]).collect()}
+    assert ranged == got
     for k in ("s1", "s2"):
         ordered = sorted((t, i) for kk, t, i in rows if kk == k)
         for pos, (_, i) in enumerate(ordered, start=1):
@@ -119,6 +123,9 @@ def test_bucketed_running_total_matches_brute_force(spark):
     got = [(r.k, r.t, r.id, r.rt) for r in running_total(
         df, ["k"], ["t", "id"], F.coalesce(F.col("q"), F.lit(0)), "rt", time_ms="t",
         bucket_ms=86400000).collect()]
+    ranged = [(r.k, r.t, r.id, r.rt) for r in running_total(
+        df, ["k"], ["t", "id"], F.coalesce(F.col("q"), F.lit(0)), "rt").collect()]
+    assert sorted(ranged) == sorted(got)
     for k, t, i, rt in got:
         want = sum((q or 0) for kk, tt, ii, q in rows if kk == k and (tt, ii) <= (t, i))
         assert rt == want
