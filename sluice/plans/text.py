@@ -104,8 +104,10 @@ def run_windowed_running_count(spark: SparkSession, base_dir: str,
     table = run_window_counts(spark, _stream_words(spark, base_dir), ["word"],
                               [("word", "string")], "event_ts", "10 seconds", None, watermark,
                               name="tumbling_words")
-    counts = table.read().withColumn("_ms", F.unix_millis("window_start"))
-    return running_total(counts, ["word"], ["_ms"], F.col("n")).select(
+    counts = table.read()
+    # A word has at most one row per 10 s window, so its rows are bounded by the time span,
+    # not by the data volume: one window per word is enough here.
+    return running_total(counts, ["word"], ["window_start"], F.col("n"), split=False).select(
         "word", "window_start", "window_end", "n", "running_total")
 
 
