@@ -42,12 +42,18 @@ def sliding_count(df: DataFrame, keys: Sequence[str], time_ms: str, size_ms: int
     Rows are first counted per slide-sized pane; each pane then feeds the ``size / slide``
     windows that cover it. This keeps the row multiplication on the small pane table.
     """
-    if size_ms % slide_ms:
-        raise ValueError("window size must be a multiple of the slide")
-    per = size_ms // slide_ms
     w = F.lit(1) if weight is None else weight
     panes = df.groupBy(*keys, floor_to(F.col(time_ms), slide_ms).alias("_p")).agg(
         F.sum(w).alias("_n"))
+    return windows_from_panes(panes, keys, size_ms, slide_ms, out)
+
+
+def windows_from_panes(panes: DataFrame, keys: Sequence[str], size_ms: int, slide_ms: int,
+                       out: str = "n") -> DataFrame:
+    """Sliding-window totals from pane totals (``_p`` pane start in epoch ms, ``_n`` total)."""
+    if size_ms % slide_ms:
+        raise ValueError("window size must be a multiple of the slide")
+    per = size_ms // slide_ms
     starts = F.transform(F.sequence(F.lit(0), F.lit(per - 1)),
                          lambda k: F.col("_p") - k * F.lit(slide_ms))
     return (

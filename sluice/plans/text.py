@@ -9,7 +9,7 @@ from sluice.config import new_work_dir
 from sluice.functions.text import words
 from sluice.operators.records import drop_blank
 from sluice.operators.terms import fine_terms, load_dictionary, smart_terms
-from sluice.operators.windows import running_total, sliding_count
+from sluice.operators.windows import running_total, sliding_count, windows_from_panes
 from sluice.sources.topics import read_table
 from sluice.streaming.windows import event_time, run_window_counts
 
@@ -89,12 +89,18 @@ def _stream_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_sliding_word_count(spark: SparkSession, base_dir: str, watermark: str | None = None
                            ) -> DataFrame:
-    """Text lines read as a stream; words per 60 s window sliding every 5 s, kept current in a
-    keyed table by an update-mode stream."""
-    table = run_window_counts(spark, _stream_words(spark, base_dir), ["word"],
-                              [("word", "string")], "event_ts", "60 seconds", "5 seconds",
-                              watermark, name="sliding_words")
-    return table.read().select("window_start", "window_end", "word", "n")
+    """Text lines read as a stream; words per 60 s window sliding every 5 s.
+
+    The stream keeps only 5 s pane counts in its state and in a keyed table (twelve times
+    fewer rows than the sliding windows); the windows are summed from the panes when read.
+    """
+    panes = run_window_counts(spark, _stream_words(spark, base_dir), ["word"],
+                              [("word", "string")], "event_ts", "5 seconds", None,
+                              watermark, name="word_panes")
+    pane_rows = panes.read().select("word", F.unix_millis("window_start").alias("_p"),
+                                    F.col("n").alias("_n"))
+    return windows_from_panes(pane_rows, ["word"], 60_000, 5_000).select(
+        "window_start", "window_end", "word", "n")
 
 
 def run_windowed_running_count(spark: SparkSession, base_dir: str,
