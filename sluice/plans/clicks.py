@@ -92,7 +92,8 @@ def run_approx_distinct_visitors(spark: SparkSession, base_dir: str, lg_k: int =
     ev = timed_lines(event_lines_of(spark, base_dir))
     visitor = F.when(not_blank(F.col("header.visitor_id")), F.col("header.visitor_id"))
     return (
-        ev.groupBy(F.date_trunc("hour", "event_ts").alias("hour_start"))
+        ev.groupBy(F.timestamp_millis(floor_to(F.col("server_time"), MS_PER_HOUR))
+                   .alias("hour_start"))
         .agg(F.hll_sketch_estimate(F.hll_sketch_agg(visitor, lg_k)).alias("visitors"))
     )
 
@@ -113,7 +114,7 @@ def sku_clicks(events: DataFrame) -> DataFrame:
 def run_hourly_top_skus(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most clicked SKUs of every UTC hour, ties broken by sku."""
     clicks = sku_clicks(event_lines_of(spark, base_dir)).where(F.col("server_time").isNotNull())
-    counts = (clicks.groupBy(F.date_trunc("hour", F.timestamp_millis("server_time"))
+    counts = (clicks.groupBy(F.timestamp_millis(floor_to(F.col("server_time"), MS_PER_HOUR))
                              .alias("hour_start"), "sku")
               .agg(F.count(F.lit(1)).alias("clicks")))
     w = Window.partitionBy("hour_start").orderBy(F.desc("clicks"), F.asc("sku"))
@@ -316,10 +317,10 @@ def _has_dir(spark: SparkSession, path: str) -> bool:
 def run_sku_click_to_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Clicks and ordered quantity per sku and UTC day, full outer joined."""
     clicks = (sku_clicks(event_lines_of(spark, base_dir)).where(F.col("server_time").isNotNull())
-              .groupBy(F.date_format(F.timestamp_millis("server_time"), "yyyy-MM-dd").alias("day"),
+              .groupBy(local_text_from_ms(F.col("server_time"), "UTC", "yyyy-MM-dd").alias("day"),
                        "sku").agg(F.count(F.lit(1)).alias("clicks")))
     qty = (read_table(spark, base_dir, "purchase_order_lines").distinct()
-           .groupBy(F.date_format(F.timestamp_millis("serverTime"), "yyyy-MM-dd").alias("day"),
+           .groupBy(local_text_from_ms(F.col("serverTime"), "UTC", "yyyy-MM-dd").alias("day"),
                     "sku").agg(F.sum("quantity").alias("quantity")))
     return clicks.join(qty, ["day", "sku"], "full").select(
         "day", "sku", F.coalesce("clicks", F.lit(0)).alias("clicks"),

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sluice.config import new_work_dir
+from sluice.functions.times import local_text_from_ms
 from sluice.sinks.tables import LandingTable, TableSpec
 
 BATCH_COLUMN = "_batch"
@@ -42,7 +43,8 @@ def upsert_window_counts(counts: DataFrame, table: LandingTable, checkpoint: str
     """Start the stream that keeps ``table`` equal to the current window counts."""
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(
-            "*", F.date_format("window_start", "yyyy-MM-dd").alias("window_day"),
+            "*", local_text_from_ms(F.unix_millis("window_start"), "UTC", "yyyy-MM-dd")
+            .alias("window_day"),
             F.lit(batch_id).cast("bigint").alias(BATCH_COLUMN))
         table.merge(rows)
 
