@@ -115,10 +115,11 @@ def flatten_event(events: DataFrame) -> DataFrame:
     )
 
 
-def sku_values(events: DataFrame, name: str = "sku") -> Column:
+def sku_values(events: DataFrame, name: str = "sku", parameters: str = "body.parameters"
+               ) -> Column:
     """Distinct values of the parameters called ``name``, as an array."""
     return F.array_distinct(F.transform(
-        F.filter(F.col("body.parameters"), lambda p: p["name"] == F.lit(name)),
+        F.filter(F.col(parameters), lambda p: p["name"] == F.lit(name)),
         lambda p: p["value"],
     ))
 

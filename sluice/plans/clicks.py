@@ -32,18 +32,22 @@ def timed_lines(events: DataFrame) -> DataFrame:
             .withColumn("event_ts", F.timestamp_millis("server_time")))
 
 
-def first_arrivals(events: DataFrame, key: str = "uuid") -> DataFrame:
+def first_arrivals(events: DataFrame, key: str = "uuid", columns=None) -> DataFrame:
     """The first arriving line per key (exact text); lines with a blank key are dropped.
 
     A ``min_by`` aggregate: partial results are combined before the shuffle, so a key with many
-    copies costs one row per input partition.
+    copies costs one row per input partition. Only ``columns`` (name -> column; all columns by
+    default) travel through the shuffle, since fields inside the aggregated struct cannot be
+    pruned later.
     """
     order = F.struct(*[F.col(c) for c in LINE_ORDER])
-    others = [c for c in events.columns if c != key]
+    if columns is None:
+        columns = {c: F.col(c) for c in events.columns if c != key}
     return (
         events.where(not_blank(F.col(key)))
-        .groupBy(key).agg(F.min_by(F.struct(*others), order).alias("_r"))
-        .select(key, *[F.col("_r").getField(c).alias(c) for c in others])
+        .groupBy(key).agg(F.min_by(F.struct(*[c.alias(n) for n, c in columns.items()]), order)
+                          .alias("_r"))
+        .select(key, *[F.col("_r").getField(n).alias(n) for n in columns])
     )
 
 
@@ -100,15 +104,20 @@ def run_approx_distinct_visitors(spark: SparkSession, base_dir: str, lg_k: int =
 
 def run_dedupe_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first arriving event line per uuid."""
-    first = first_arrivals(event_lines_of(spark, base_dir))
-    return first.select("message_id", "uuid", "server_time",
-                        F.col("header.visitor_id").alias("visitor_id"))
+    first = first_arrivals(event_lines_of(spark, base_dir), columns={
+        "message_id": F.col("message_id"), "server_time": F.col("server_time"),
+        "visitor_id": F.col("header.visitor_id")})
+    return first.select("message_id", "uuid", "server_time", "visitor_id")
 
 
 def sku_clicks(events: DataFrame) -> DataFrame:
     """item.click lines deduplicated by uuid, one row per click and distinct sku value."""
-    clicks = first_arrivals(events).where(F.col("body.event_name") == "item.click")
-    return clicks.select("uuid", "server_time", F.explode(R.sku_values(clicks)).alias("sku"))
+    firsts = first_arrivals(events, columns={
+        "server_time": F.col("server_time"), "event_name": F.col("body.event_name"),
+        "parameters": F.col("body.parameters")})
+    clicks = firsts.where(F.col("event_name") == "item.click")
+    return clicks.select("uuid", "server_time",
+                         F.explode(R.sku_values(clicks, "sku", "parameters")).alias("sku"))
 
 
 def run_hourly_top_skus(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
