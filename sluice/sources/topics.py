@@ -41,12 +41,12 @@ def stream_topic_dump(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def _from_broker(spark: SparkSession, bootstrap_servers: str, starting: str, **subscribe
-                 ) -> DataFrame:
+def _from_broker(spark: SparkSession, bootstrap_servers: str, starting: str,
+                 options: dict | None = None, **subscribe) -> DataFrame:
     reader = (spark.readStream.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("startingOffsets", starting))
-    for key, value in subscribe.items():
+    for key, value in {**(options or {}), **subscribe}.items():
         reader = reader.option(key, value)
     raw = reader.load()
     return raw.select(
@@ -70,21 +70,27 @@ def parse_topic_list(topics: str) -> list[str]:
 
 def read_topics(spark: SparkSession, topics: str, *, path: str | None = None,
                 bootstrap_servers: str | None = None, starting: str = "earliest",
-                stream: bool = True) -> DataFrame:
-    """Messages of the listed topics, value as raw text, from the earliest offset by default."""
+                stream: bool = True, options: dict | None = None) -> DataFrame:
+    """Messages of the listed topics, value as raw text, from the earliest offset by default.
+
+    ``options`` go to the broker reader as given (for example ``maxOffsetsPerTrigger`` to cap
+    a micro-batch, or ``kafka.group.id``).
+    """
     names = parse_topic_list(topics)
     if bootstrap_servers:
-        return _from_broker(spark, bootstrap_servers, starting, subscribe=",".join(names))
+        return _from_broker(spark, bootstrap_servers, starting, options,
+                            subscribe=",".join(names))
     df = stream_topic_dump(spark, path) if stream else read_topic_dump(spark, path)
     return df.where(F.col("topic").isin(names))
 
 
 def read_topic_pattern(spark: SparkSession, pattern: str, *, path: str | None = None,
                        bootstrap_servers: str | None = None, starting: str = "latest",
-                       stream: bool = True) -> DataFrame:
+                       stream: bool = True, options: dict | None = None) -> DataFrame:
     """Messages of every topic whose whole name matches ``pattern`` (Java regex)."""
     if bootstrap_servers:
-        return _from_broker(spark, bootstrap_servers, starting, subscribePattern=pattern)
+        return _from_broker(spark, bootstrap_servers, starting, options,
+                            subscribePattern=pattern)
     df = stream_topic_dump(spark, path) if stream else read_topic_dump(spark, path)
     anchored = f"^(?:{pattern})$"
     return df.where(F.col("topic").rlike(anchored))

@@ -170,3 +170,10 @@ def test_sends_can_be_dated_by_send_time(spark):
     got = [(r.primary_key, r.dt, r._status) for r in
            decode_sends(df, F.lit(t0), dt_from="send").orderBy("message_id").collect()]
     assert got == [("k", "2022-04-15", "ok"), ("j", None, "null_send_time")]
+
+
+def test_topic_list_is_trimmed_and_deduplicated():
+    from sluice.sources.topics import parse_topic_list
+
+    assert parse_topic_list(" note_send, note_receipt ,note_send,,") == ["note_send",
+                                                                          "note_receipt"]
