@@ -26,12 +26,14 @@ def _fs_path(spark, path: str):
 
 
 @contextmanager
-def staged(df: DataFrame, root: str):
+def staged(df: DataFrame, root: str, session=None):
+    """Stage ``df``; the copy is read back in ``session`` (default: the frame's own)."""
     spark = df.sparkSession
+    reader = session or spark
     path = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     df.write.parquet(path)
     try:
-        yield spark.read.schema(df.schema).parquet(path)
+        yield reader.read.schema(df.schema).parquet(path)
     except BaseException:
         log.error("kept staged copy %s after a failed write", path)
         raise

@@ -89,23 +89,34 @@ def partition_filter(columns, values) -> F.Column:
     return cond
 
 
+def writer_session(spark: SparkSession) -> SparkSession:
+    """A session sharing ``spark``'s catalog whose table overwrites replace only the
+    partitions present in the written rows. ``insertInto`` takes that mode from the session,
+    not from writer options; a separate session means the caller's session, which concurrent
+    streams share, is never changed."""
+    ws = spark.newSession()
+    ws.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    return ws
+
+
 def overwrite_partitions(df: DataFrame, table: str, partition_by=()) -> None:
-    """Replace only the partitions present in ``df``. ``insertInto`` takes the overwrite mode
-    from the session, not from writer options, so it is set for this write and restored.
+    """Replace the partitions present in ``df`` (a frame of a :func:`writer_session`).
 
     Rows are rebalanced on the partition columns first: each partition is written by few
     tasks (few files), while adaptive execution still splits an oversized partition.
     """
+    if df.sparkSession.conf.get("spark.sql.sources.partitionOverwriteMode").lower() != "dynamic":
+        raise ValueError("overwrite_partitions needs a frame of a writer_session")
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    df.write.mode("overwrite").insertInto(table)
+
+
+def append_partitions(df: DataFrame, table: str, partition_by=()) -> None:
+    """Add rows whose partitions do not exist yet (nothing is replaced)."""
     if partition_by:
         df = df.hint("rebalance", *partition_by)
-    conf = df.sparkSession.conf
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = conf.get(key, "static")
-    conf.set(key, "dynamic")
-    try:
-        df.write.mode("overwrite").insertInto(table)
-    finally:
-        conf.set(key, before)
+    df.write.mode("append").insertInto(table)
 
 
 class LandingTable:
@@ -167,18 +178,20 @@ class LandingTable:
             stored_parts = [v for v in touched
                             if tuple(None if x is None else str(x) for x in v) in existing]
             if not stored_parts:
-                # Nothing stored in these partitions yet: nothing is read, nothing overwritten.
-                overwrite_partitions(self._storage_order(reduced), self.name,
-                                     self.spec.partition_by)
+                # Nothing stored in these partitions yet: nothing is read, nothing replaced.
+                append_partitions(self._storage_order(reduced), self.name,
+                                  self.spec.partition_by)
+                self.refresh()
                 return
             stored = self.spark.table(self.name)
             cond = partition_filter(self.spec.partition_by, stored_parts)
             merged = reduce(stored.where(cond).unionByName(reduced))
             # Staged in shared storage: the stored files it was built from are about to be
             # overwritten, so it must never be recomputed from them.
-            with staged(merged, self.staging_root) as copy:
+            with staged(merged, self.staging_root, writer_session(self.spark)) as copy:
                 overwrite_partitions(self._storage_order(copy), self.name,
                                      self.spec.partition_by)
+            self.refresh()
         finally:
             reduced.unpersist()
 
@@ -206,6 +219,10 @@ class LandingTable:
                             else _unescape(values[c]) for c in self.spec.partition_by))
         return found
 
+    def refresh(self) -> None:
+        """Drop this session's cached file listing after a write from another session."""
+        self.spark.catalog.refreshTable(self.name)
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name).select(*self.spec.columns)
 
@@ -222,9 +239,10 @@ class LandingTable:
             return
         in_hit = partition_filter(parts, hit)
         remaining = stored.where(in_hit & ~F.coalesce(condition, F.lit(False)))
-        with staged(remaining, self.staging_root) as kept:
+        with staged(remaining, self.staging_root, writer_session(self.spark)) as kept:
             survivors = {tuple(r) for r in kept.select(*parts).distinct().collect()}
             overwrite_partitions(self._storage_order(kept), self.name, self.spec.partition_by)
+        self.refresh()
         data_cols = ", ".join(f"`{c}`" for c in self.spec.stored_columns if c not in parts)
         empty_view = f"_empty_{self.spec.name}"
         schema = self.read_stored().select(

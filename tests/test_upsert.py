@@ -190,3 +190,24 @@ def test_staged_copy_is_removed_after_success_and_kept_after_failure(spark):
     except RuntimeError:
         pass
     assert len(glob.glob(f"{root}/_staging-*")) == 1
+
+
+def test_concurrent_merges_leave_the_session_untouched(spark):
+    from concurrent.futures import ThreadPoolExecutor
+
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    rows = _rows(200, 5)
+    df = spark.createDataFrame(rows, "seq bigint, timestamp bigint, tag string, value bigint, "
+                                     "day string")
+    tables = [_table(spark, f"conc{i}") for i in range(2)]
+
+    def land(table):
+        for b in range(3):
+            table.merge(df.where(F.col("seq") % 3 == b))
+        return sorted((tuple(r) for r in table.read().collect()), key=lambda r: r[0])
+
+    with ThreadPoolExecutor(2) as pool:
+        results = list(pool.map(land, tables))
+    assert results[0] == results[1] == _expected(rows)
+    assert spark.conf.get(key) == before
