@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from sluice import schemas as S
 from sluice.config import SHANGHAI, new_work_dir
 from sluice.functions.crypto import decrypt_text, encrypt_text
-from sluice.functions.json import is_json_object
+from sluice.functions.json import is_parsed_object, parse_object, with_parsed
 from sluice.functions.times import epoch_ms_from_local, local_text_from_ts, parse_local_text
 from sluice.operators import records as R
 from sluice.plans.landing import (RECEIPT_SPEC, SEND_SPEC, clock_column, decode_receipts,
@@ -66,9 +66,10 @@ def run_coerce_map_records(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_clean_numeric_columns(spark: SparkSession, base_dir: str, default: int = 0
                               ) -> DataFrame:
     """Receipt counters and times: digits-only text to long, anything else the default."""
-    receipts = _receipt_values(spark, base_dir).where(is_json_object(F.col("value")))
-    parsed = F.from_json("value", "sp_charge_submit_num string, sp_send_time string")
-    raw = receipts.select("message_id", parsed.alias("_p")).select(
+    fields = [("sp_charge_submit_num", "string"), ("sp_send_time", "string")]
+    parsed = with_parsed(_receipt_values(spark, base_dir), ["message_id"],
+                         parse_object(F.col("value"), fields), "_p")
+    raw = parsed.where(is_parsed_object(F.col("_p"))).select(
         "message_id", "_p.sp_charge_submit_num", "_p.sp_send_time",
         F.col("_p.sp_send_time").alias("sp_send_time_or_null"))
     cleaned = R.clean_numeric_columns(raw, ["sp_charge_submit_num", "sp_send_time"], default)
