@@ -11,9 +11,12 @@ from sluice.functions.times import calendar_key
 from sluice.plans import clicks, metrics, orders, tables, text
 
 
-@pytest.fixture(scope="module")
-def base(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def base(data_root, request):
+    path = os.path.join(data_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 def test_delta_alerts_match_sequential_scan(spark, base):
