@@ -19,7 +19,7 @@ def ensure_landing_tables(spark: SparkSession, namespace: str, location: str) ->
         table = LandingTable(spark, namespace, spec, f"{location}/{spec.name}")
         table.create_if_missing()
         table.set_properties()
-        catalog_cols = {c.name: c for c in spark.catalog.listColumns(spec.name, namespace)}
+        catalog_cols = {c.name: c for c in spark.catalog.listColumns(f"{namespace}.{spec.name}")}
         for name in spec.columns:
             col = catalog_cols[name]
             rows.append((spec.name, name, col.dataType, bool(col.isPartition),
