@@ -120,6 +120,7 @@ def run_read_topic_pattern(spark: SparkSession, base_dir: str, pattern: str = "n
     return _drain_to_parquet(stream, spark, "read_topic_pattern")
 
 
+# Default target topic of each SMS record kind, and the kind carried by each source topic.
 DEFAULT_ROUTES = {"send": "sms_send_ods", "receipt": "sms_receipt_ods"}
 KIND_OF_TOPIC = {"note_send": "send", "note_receipt": "receipt"}
 

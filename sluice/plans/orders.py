@@ -18,6 +18,7 @@ LINE_DDL = ("id string, serverTime bigint, orderId string, sku string, quantity
             "purchasePrice double, retailPrice double, isGift boolean")
 ORDER_DDL = ("orderId string, serverTime bigint, userId string, orderStatus string, "
              "payStatus string, shipStatus string, payType string")
+# Order columns stored as cells (qualifier = column name), and the table layouts read back.
 CELL_COLUMNS = ["serverTime", "userId", "orderStatus", "payStatus", "shipStatus", "payType"]
 
 
