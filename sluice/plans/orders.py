@@ -14,11 +14,12 @@ from sluice.sinks.documents import bulk_index, documents
 from sluice.sinks.topics import TopicSink, json_messages
 from sluice.sources.topics import read_table
 
+# Layouts of the order-line and order tables, used when reading written copies back.
 LINE_DDL = ("id string, serverTime bigint, orderId string, sku string, quantity int, "
             "purchasePrice double, retailPrice double, isGift boolean")
 ORDER_DDL = ("orderId string, serverTime bigint, userId string, orderStatus string, "
              "payStatus string, shipStatus string, payType string")
-# Order columns stored as cells (qualifier = column name), and the table layouts read back.
+# Order columns stored as cells (qualifier = column name).
 CELL_COLUMNS = ["serverTime", "userId", "orderStatus", "payStatus", "shipStatus", "payType"]
 
 
