@@ -82,3 +82,37 @@ def quiet_keys_stream(stream: DataFrame, key: str, ts: str, timeout_ms: int,
              .withColumn("_ms", F.unix_millis(F.col(ts))).select(key, ts, "_ms"))
     return timed.groupBy(key).applyInPandasWithState(
         step, QUIET_DDL, "last bigint", "update", GroupStateTimeout.EventTimeTimeout)
+
+
+def count_window_stream(stream: DataFrame, n: int, mode: str = "purge", key: str = "sku",
+                        order: Sequence[str] = ("serverTime", "id"),
+                        measure: str = "quantity") -> DataFrame:
+    """Streaming count windows: a result every ``n`` rows per key.
+
+    State per key is (rows so far, sum of the open group, sum of all rows). Each micro-batch's
+    rows of a key are taken in ``order``; in purge mode every completed group is emitted with
+    its own sum, in fire mode the running total after every ``n``-th row. Equals the batch job
+    when rows arrive in order.
+    """
+    order = list(order)
+
+    def step(k: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        seen, open_sum, total = state.get if state.exists else (0, 0, 0)
+        rows = pd.concat(list(batches), ignore_index=True).sort_values(order, kind="stable")
+        out = []
+        for q in rows[measure]:
+            q = 0 if pd.isna(q) else int(q)
+            seen, open_sum, total = seen + 1, open_sum + q, total + q
+            if seen % n == 0:
+                group = seen // n - 1
+                out.append((k[0], group, n if mode == "purge" else seen,
+                            open_sum if mode == "purge" else total))
+                open_sum = 0
+        state.update((seen, open_sum, total))
+        yield pd.DataFrame(out, columns=[key, "group_no", "n", "sum_quantity"]).astype(
+            {"group_no": "int64", "n": "int64", "sum_quantity": "int64"})
+
+    output = f"`{key}` string, group_no bigint, n bigint, sum_quantity bigint"
+    return stream.groupBy(key).applyInPandasWithState(
+        step, output, "seen bigint, open_sum bigint, total bigint", "append",
+        GroupStateTimeout.NoTimeout)

@@ -116,3 +116,32 @@ def test_quiet_keys_stream_matches_batch_gaps(spark):
     # An alert still open at the end can only be a visitor's last event.
     last_events = {(v, max(ms for vv, ms in rows if vv == v)) for v in ("v1", "v2", "v3")}
     assert {k for k, v in final.items() if v is None} <= last_events
+
+
+def test_count_window_stream_equals_batch(spark):
+    from sluice.plans.orders import count_window
+    from sluice.streaming.state import count_window_stream
+
+    rnd = random.Random(30)
+    rows, t = [], 0
+    for i in range(240):
+        t += rnd.randint(1, 1000)
+        rows.append((rnd.choice(["s1", "s2", "s3"]), t, f"id{i:04d}", rnd.choice([None, 1, 4])))
+    ddl = "sku string, serverTime bigint, id string, quantity int"
+    path = new_work_dir(spark, "lines")
+    for i in range(4):  # files in time order, one per micro-batch
+        spark.createDataFrame(rows[i * 60:(i + 1) * 60], ddl).coalesce(1).write.parquet(
+            f"{path}/f{i}")
+    batch = spark.createDataFrame(rows, ddl)
+    for mode in ("purge", "fire"):
+        stream = spark.readStream.schema(ddl).option("maxFilesPerTrigger", 1).parquet(path + "/*")
+        out = new_work_dir(spark, "cw")
+        q = (count_window_stream(stream, 5, mode).writeStream.format("parquet")
+             .option("checkpointLocation", out + "/ck").trigger(availableNow=True)
+             .start(out + "/data"))
+        q.awaitTermination()
+        got = sorted(tuple(r) for r in spark.read.parquet(out + "/data").select(
+            "sku", "group_no", "n", "sum_quantity").collect())
+        want = sorted(tuple(r) for r in count_window(
+            batch, "sku", ["serverTime", "id", "quantity"], 5, mode).collect())
+        assert got == want, mode
