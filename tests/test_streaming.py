@@ -145,3 +145,33 @@ def test_count_window_stream_equals_batch(spark):
         want = sorted(tuple(r) for r in count_window(
             batch, "sku", ["serverTime", "id", "quantity"], 5, mode).collect())
         assert got == want, mode
+
+
+def test_split_late_stream_equals_batch(spark, data_root):
+    import os
+
+    from pyspark.sql import Window
+
+    from sluice.operators.records import event_lines
+    from sluice.plans.clicks import LINE_ORDER, lateness
+    from sluice.schemas import TOPIC_DDL
+    from sluice.streaming.lateness import run_split_late_stream
+
+    base = os.path.join(data_root, "sf0.01")
+    topic = spark.read.parquet(f"{base}/event_topic.parquet")
+    order = ["arrival_time", "topic_partition", "topic_offset", "message_id"]
+    chunks = topic.withColumn("_c", F.ntile(3).over(Window.orderBy(*order)))
+    path = new_work_dir(spark, "events")
+    for i in range(1, 4):  # arrival-ordered files, one per micro-batch
+        chunks.where(F.col("_c") == i).drop("_c").coalesce(1).write.parquet(f"{path}/f{i}")
+    stream = spark.readStream.schema(TOPIC_DDL).option("maxFilesPerTrigger", 1).parquet(
+        path + "/*")
+    out = new_work_dir(spark, "late")
+    keep = ["message_id", "line_no", "uuid"]
+    run_split_late_stream(event_lines(stream), out, out + "_ck", 600_000, "server_time",
+                          LINE_ORDER, keep).awaitTermination()
+    got = spark.read.parquet(out + "/main").unionByName(spark.read.parquet(out + "/late")) \
+        .select(*keep, "is_late")
+    want = lateness(event_lines(topic), 600_000).select(*keep, "is_late")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.read.parquet(out + "/late").count() > 0
