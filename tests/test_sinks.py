@@ -88,3 +88,15 @@ def test_topic_sink_round_trip(spark):
     got = sorted((r.topic, r.key, r.value) for r in sink.read().collect())
     assert got == [("t1", '{"orderId":"o1","userId":"u1"}', '{"orderId":"o1","userId":"u1"}')] * 2 \
         + [("t1", '{"orderId":"o2"}', '{"orderId":"o2"}')]
+
+
+def test_text_reader_and_console_sink(spark, capsys):
+    from sluice.sinks.console import write_console
+    from sluice.sources.topics import read_text
+
+    path = new_work_dir(spark, "text")
+    spark.createDataFrame([("a = b",), ("c = null",)], "value string").write.text(path)
+    lines = read_text(spark, path)
+    assert sorted(r.value for r in lines.collect()) == ["a = b", "c = null"]
+    assert write_console(lines, rows=5) is None
+    assert "a = b" in capsys.readouterr().out
