@@ -186,3 +186,36 @@ def test_normalize_epoch_times_job(spark):
     got = sorted(tuple(r) for r in run_normalize_epoch_times(spark, folder, clock).collect())
     now = "2024-04-01 08:00:00"
     assert got == [(0, "2022-04-15 13:46:08", "2022-04-15 13:46:08", None), (1, now, now, now)]
+
+
+def test_key_parts_are_a_parameter(spark):
+    from sluice import schemas as S
+    from sluice.plans.landing import decode_order_messages
+
+    # Made-up trade header for the test.
+    value = trade("P|1", "S|1", "2024-02-10 10:00:00", "W", 1.0, partner="ptn_a")
+    df = spark.createDataFrame([(1, "std_trade", 0, 1, T0, value)], TOPIC_DDL)
+    default = decode_order_messages(df, S.TRADE_FIELDS, ("uni_order_id", "uni_shop_id", "part"))
+    chosen = decode_order_messages(df, S.TRADE_FIELDS, ("uni_order_id", "uni_shop_id", "partner"))
+    assert default.first().de_duplication_key == "P|1|S|1|null"
+    assert chosen.first().de_duplication_key == "P|1|S|1|ptn_a"
+
+
+def test_interval_match_bounds(spark):
+    from sluice.plans.messages import interval_match
+
+    sends = spark.createDataFrame(
+        [("k", "2024-03-01", "2024-03-01 12:00:00", "gw")],
+        "primary_key string, dt string, channel_send_time string, gateway_id string")
+    receipts = spark.createDataFrame(
+        [("k", "2024-02-29 12:00:00", "true", None),   # exactly 24 h before: inside
+         ("k", "2024-02-29 11:59:59", "false", None),  # just outside the lower bound
+         ("k", "2024-03-01 13:00:00", "true", None),   # exactly 1 h after: inside
+         ("k", "2024-03-01 13:00:01", "true", None),   # just outside the upper bound
+         ("j", "2024-03-01 12:00:00", "true", None)],
+        "primary_key string, sp_send_time string, sp_result string, "
+        "channel_receive_time string")
+    got = sorted(r.sp_send_time for r in interval_match(sends, receipts).collect())
+    assert got == ["2024-02-29 12:00:00", "2024-03-01 13:00:00"]
+    none = interval_match(sends.withColumn("primary_key", F.lit("z")), receipts).collect()
+    assert [(r.primary_key, r.sp_send_time) for r in none] == [("z", None)]
