@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 
 def _order_struct(order: Sequence[str | Column]) -> Column:
@@ -49,13 +49,21 @@ def monotonic_winner(df: DataFrame, keys: Sequence[str], value: str = "value",
 def monotonic_rejects(df: DataFrame, keys: Sequence[str], value: str = "value",
                       seq: str = "seq") -> DataFrame:
     """Rows a never-decreasing store refuses: a null or negative value arriving after the key
-    already holds a non-negative one."""
+    already holds a non-negative one.
+
+    The first valid arrival per key is a partial aggregate joined back on the key (null-safe),
+    so a key holding a third of the rows is not sorted in one task.
+    """
     valid = F.col(value).isNotNull() & (F.col(value) >= 0)
-    first_valid = F.min(F.when(valid, F.col(seq))).over(Window.partitionBy(*keys))
-    return (df.withColumn("_first_valid", first_valid)
-            .where(~valid & F.col("_first_valid").isNotNull()
-                   & (F.col(seq) > F.col("_first_valid")))
-            .drop("_first_valid"))
+    firsts = (df.where(valid).groupBy(*keys).agg(F.min(seq).alias("_first_valid"))
+              .select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_first_valid"))
+    cond = None
+    for k in keys:
+        term = df[k].eqNullSafe(firsts[f"_k_{k}"])
+        cond = term if cond is None else cond & term
+    return (df.where(~valid).join(firsts, cond, "inner")
+            .where(F.col(seq) > F.col("_first_valid"))
+            .select(*df.columns))
 
 
 def replace_rows(df: DataFrame, keys: Sequence[str], seq: str, defaults: dict) -> DataFrame:
