@@ -153,9 +153,10 @@ def count_window(df: DataFrame, key: str, order: list, n: int, mode: str = "purg
               .where(F.col("n") == n))
     if mode == "purge":
         return groups.select(key, "group_no", "n", "sum_quantity")
-    w = Window.partitionBy(key).orderBy("group_no").rowsBetween(Window.unboundedPreceding, 0)
-    return groups.select(key, "group_no", ((F.col("group_no") + 1) * n).alias("n"),
-                         F.sum("sum_quantity").over(w).cast("bigint").alias("sum_quantity"))
+    # A hot key has many groups: its running total is summed over balanced ranges.
+    totals = running_total(groups, [key], ["group_no"], F.col("sum_quantity"), "_total")
+    return totals.select(key, "group_no", ((F.col("group_no") + 1) * n).alias("n"),
+                         F.col("_total").cast("bigint").alias("sum_quantity"))
 
 
 def run_count_window(spark: SparkSession, base_dir: str, n: int = 5, mode: str = "purge"
