@@ -40,12 +40,13 @@ class _Tables:
     """Byte codes and multiplier powers, grown to the longest slice seen so far."""
 
     def __init__(self):
-        codes = mix(np.arange(1, 257, dtype=np.uint64))
-        codes[65:91] = codes[97:123]
+        self.codes = mix(np.arange(1, 257, dtype=np.uint64))
+        self.codes[65:91] = self.codes[97:123]
         self.space = np.zeros(256, bool)
         self.space[[9, 10, 11, 12, 13, 32]] = True
-        codes[self.space] = 0
-        self.codes = codes
+        self.codes[self.space] = 0
+        self.mark = self.space.copy()
+        self.mark[[c for c in range(128) if not chr(c).isalnum()]] = True
         self.up = self.down = np.empty(0, np.uint64)
 
     def powers(self, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -58,11 +59,18 @@ _tables = _Tables()
 
 
 class Words(NamedTuple):
-    """Word hashes of consecutive texts; text k owns ``hashes[bounds[k]:bounds[k + 1]]``."""
+    """Word hashes of consecutive texts; text k owns ``hashes[bounds[k]:bounds[k + 1]]``.
+
+    ``starts`` holds the byte each word begins at in ``text``, the bytes of all these texts;
+    text k owns ``text[cuts[k]:cuts[k + 1]]``.
+    """
 
     first_row: int
     hashes: np.ndarray
     bounds: np.ndarray
+    starts: np.ndarray
+    text: np.ndarray
+    cuts: np.ndarray
 
     def rows(self) -> np.ndarray:
         """The text (counted from ``first_row``) that each word belongs to."""
@@ -85,8 +93,13 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         start = end
 
 
-def hash_words(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Words]:
-    """Word hashes of every text of an Arrow string column, slice by slice."""
+def hash_words(column: pa.Array, max_bytes: int = SLICE_BYTES,
+               punctuation: bool = False) -> Iterator[Words]:
+    """Word hashes of every text of an Arrow string column, slice by slice.
+
+    With ``punctuation``, ASCII characters other than letters and digits separate words too.
+    """
+    space = _tables.mark if punctuation else _tables.space
     texts = as_text(column)
     if not len(texts):
         return
@@ -96,9 +109,10 @@ def hash_words(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Words
         text = data[offsets[first]:offsets[last]]
         cuts = offsets[first:last + 1] - offsets[first]
         if not len(text):
-            yield Words(first, np.empty(0, np.uint64), np.zeros(last - first + 1, np.int64))
+            none = np.zeros(last - first + 1, np.int64)
+            yield Words(first, np.empty(0, np.uint64), none, none[:0], text, none)
             continue
-        word = ~_tables.space[text]
+        word = ~space[text]
         begins = word.copy()
         begins[1:] &= ~word[:-1]
         inner = cuts[(cuts > 0) & (cuts < len(text))]
@@ -106,11 +120,14 @@ def hash_words(column: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[Words
         starts = np.flatnonzero(begins)
         up, down = _tables.powers(len(text))
         if len(starts):
-            hashes = np.add.reduceat(_tables.codes[text] * up[:len(text)], starts)
+            codes = _tables.codes[text] * up[:len(text)]
+            if punctuation:
+                codes *= word
+            hashes = np.add.reduceat(codes, starts)
             hashes = mix(hashes * down[starts])
         else:
             hashes = np.empty(0, np.uint64)
-        yield Words(first, hashes, np.searchsorted(starts, cuts))
+        yield Words(first, hashes, np.searchsorted(starts, cuts), starts, text, cuts)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
