@@ -5,8 +5,8 @@ that end at a position; the right one is the one that stays separate from the la
 prefix before it when the two are merged on their own. With the last token of every prefix known,
 the ids follow by walking back from the end. The time is linear in the text for any input.
 
-Merges never cross the start of a run of spaces, so each such chunk is encoded by itself and
-frequent chunks are remembered.
+Merges never cross the start of a run of spaces, nor the start of marks that no token has inside a
+word, so the chunks between them are encoded by themselves and recent ones are remembered.
 """
 
 from __future__ import annotations
@@ -14,10 +14,9 @@ from __future__ import annotations
 import functools
 import os
 import re
-from array import array
-from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +24,23 @@ from pyspark.sql import functions as F
 
 SPACE = "▁"
 REMEMBERED = 400_000
-_CHUNK = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+NEVER = float("-inf")
+
+
+class _Recent(dict):
+    """Results by chunk, computed when first asked for; long chunks are not kept."""
+
+    def __init__(self, compute):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, chunk: str) -> bytes:
+        found = self.compute(chunk)
+        if len(chunk) <= 32:
+            if len(self) >= REMEMBERED:
+                self.clear()
+            self[chunk] = found
+        return found
 
 
 class PieceTable:
@@ -47,46 +62,83 @@ class PieceTable:
             else:
                 self.raw.append(piece.replace(SPACE, " ").encode())
                 self.score[piece], self.id_of[piece] = model.get_score(i), i
-        self.known = {}
+        self.known = _Recent(self._encode_chunk)
         self.separate = {}
+        self.history = {}
         self.automaton = ahocorasick.Automaton()
-        for piece, i in self.id_of.items():
-            if self._merge(piece) == [piece]:
+        for piece in self.id_of:
+            scores, firsts, lasts = self._merges(piece)
+            if lasts[-1] == piece:
+                self.history[piece] = scores, firsts, lasts
                 self.automaton.add_word(piece, (len(piece), piece))
         self.automaton.make_automaton()
-
-    def _merge(self, text: str) -> list[str]:
-        """Merge a short text pair by pair: best score first, leftmost among equals."""
-        parts = list(text)
-        while len(parts) > 1:
-            best, at = None, -1
-            for k in range(len(parts) - 1):
-                score = self.score.get(parts[k] + parts[k + 1])
-                if score is not None and (best is None or score > best):
-                    best, at = score, k
-            if at < 0:
-                break
+        opening = f"[{re.escape(''.join(sorted(self._openers())))}]"
+        inner = f"[^{SPACE}{opening[1:]}"
+        self.chunks = re.compile(f"{SPACE}+{opening}*{inner}*|{opening}+{inner}*|{inner}+")
+
+    def _openers(self) -> set[str]:
+        """ASCII marks that no token has after another character, except after such a mark."""
+        marks = {c for c in map(chr, range(128)) if not c.isalnum()}
+        pairs = {(a, b) for piece in self.id_of for a, b in zip(piece, piece[1:])}
+        while inside := {b for a, b in pairs if b in marks and a not in marks and a != SPACE}:
+            marks -= inside
+        return marks
+
+    def _merges(self, text: str) -> tuple[list[float], list[str], list[str]]:
+        """Merge a text by itself, best score first and leftmost among equals.
+
+        For every state on the way: the score of the next merge, and the first and last part.
+        """
+        parts, scores, firsts, lasts = list(text), [], [], []
+        while True:
+            options = [self.score.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+            best = max(options, default=NEVER)
+            scores.append(best)
+            firsts.append(parts[0])
+            lasts.append(parts[-1])
+            if best == NEVER:
+                return scores, firsts, lasts
+            at = options.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
-
-    def _compatible(self, left: str, right: str) -> bool:
-        """Whether two neighbouring tokens stay as they are."""
-        found = self.separate.get((left, right))
-        if found is None:
-            found = self._merge(left + right) == [left, right]
-            if len(self.separate) >= REMEMBERED:
-                self.separate.clear()
-            self.separate[left, right] = found
-        return found
 
-    def _encode_chunk(self, chunk: str) -> tuple[int, ...]:
+    def _stay_apart(self, left: str, right: str) -> bool:
+        """Whether two neighbouring tokens stay as they are.
+
+        Both are merged side by side, each along its own history, until a merge across the
+        border comes first or nothing is left to merge.
+        """
+        left_scores, _, lasts = self.history[left]
+        right_scores, firsts, _ = self.history[right]
+        i = j = 0
+        while True:
+            across = self.score.get(lasts[i] + firsts[j], NEVER)
+            if across > left_scores[i] and across >= right_scores[j]:
+                return False
+            if left_scores[i] == right_scores[j] == NEVER:
+                return True
+            if left_scores[i] >= right_scores[j]:
+                i += 1
+            else:
+                j += 1
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        """Ids of a chunk, as packed 32-bit integers."""
         last = [""] * (len(chunk) + 1)
+        separate = self.separate
         for end, (size, piece) in self.automaton.iter(chunk):
-            end += 1
+            if last[end + 1]:
+                continue
             # no last token before it: the start, or a character outside the vocabulary
-            before = last[end - size]
-            if not last[end] and (not before or self._compatible(before, piece)):
-                last[end] = piece
+            before = last[end + 1 - size]
+            if before:
+                apart = separate.get((before, piece))
+                if apart is None:
+                    apart = separate[before, piece] = self._stay_apart(before, piece)
+                if not apart:
+                    continue
+            last[end + 1] = piece
+        if len(separate) >= REMEMBERED:
+            separate.clear()
         ids, end = [], len(chunk)
         while end:
             piece = last[end]
@@ -96,23 +148,14 @@ class PieceTable:
             else:
                 end -= 1
                 ids.extend(self.bytes_at + b for b in reversed(chunk[end].encode()))
-        return tuple(reversed(ids))
-
-    def _remember(self, chunk: str) -> tuple[int, ...]:
-        ids = self._encode_chunk(chunk)
-        if len(chunk) <= 32:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[chunk] = ids
-        return ids
+        return np.array(ids[::-1], np.int32).tobytes()
 
-    def encode(self, text: str) -> array:
+    def encode(self, text: str) -> np.ndarray:
         """Ids of a text, as the library gives them without begin and end marks."""
         if not text:
-            return array("i")
-        known, remember = self.known.get, self._remember
-        chunks = _CHUNK.findall(SPACE + text.replace(" ", SPACE))
-        return array("i", chain.from_iterable(known(c) or remember(c) for c in chunks))
+            return np.empty(0, np.int32)
+        chunks = self.chunks.findall(SPACE + text.replace(" ", SPACE))
+        return np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.int32)
 
     def decode(self, ids) -> str:
         """Text of a list of ids; bytes that form no character become U+FFFD."""
@@ -131,11 +174,10 @@ def encode_pieces(text, model_file: str):
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
         table = load_table(model_file)
-        ids, ends = array("i"), array("i", [0])
-        for text in texts:
-            ids.extend(table.encode(text.as_py() or ""))
-            ends.append(len(ids))
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        found = [table.encode(text or "") for text in texts.to_pylist()]
+        ends = np.cumsum([0, *map(len, found)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
+                                        pa.array(np.concatenate([np.empty(0, np.int32), *found])))
 
     return encode(text.cast("string"))
 
