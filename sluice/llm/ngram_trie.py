@@ -15,13 +15,12 @@ and map into memory; their size grows with the corpus on disk, not in memory.
 
 from __future__ import annotations
 
+import mmap
 import os
-import tempfile
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,12 +104,31 @@ class EliasFano:
         return found
 
 
-def _pack(entries: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> bytes:
-    """A part as bytes: sizes, codes, counts, and shares as steps of 1/2048 of a power of ten."""
+MAGIC, TAIL = b"sluice-trie-part", b"sluice-part-ends"
+
+
+def _planes(values: np.ndarray) -> bytes:
+    """Bytes of sorted integers, equal places together, which compresses well."""
+    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def _from_planes(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(
+        np.uint64).ravel()
+
+
+def _pack(part: int, entries: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> bytes:
+    """A part as bytes: sizes, codes, and what is given of counts and shares.
+
+    Shares are whole steps of 1/2048 of a power of ten, rounded down.
+    """
     code = EliasFano.encode(entries)
     steps = np.ceil(-2048 * np.log10(np.maximum(shares, 1e-30))).clip(0, 65535).astype(np.uint16)
-    sizes = np.array([code.n, code.low_bits, len(code.low), len(code.high)], np.int64)
-    return b"".join(x.tobytes() for x in (sizes, code.low, code.high, counts, steps))
+    width = 4 if counts.max(initial=0) < 1 << 32 else 8
+    sizes = np.array([part, code.n, code.low_bits, len(code.low), len(code.high), width,
+                      len(counts), len(steps)], np.int64)
+    return b"".join([MAGIC, *(x.tobytes() for x in (
+        sizes, code.low, code.high, counts.astype(f"u{width}"), steps)), TAIL])
 
 
 class Level:
@@ -130,25 +148,27 @@ class Level:
         return self.__dict__ | {"open": None}
 
     def _load(self) -> None:
-        """Unpack the fetched files into a nameless local file and map it."""
-        where = {}
-        with tempfile.TemporaryFile() as file:
-            for name in self.files:
-                for batch in pq.ParquetFile(SparkFiles.get(name)).iter_batches(1):
-                    for part, payload in zip(batch["part"].to_pylist(), batch["payload"]):
-                        where[part] = file.tell()
-                        file.write(payload.as_buffer())
-                        file.write(bytes(-file.tell() % 8))
-            file.flush()
-            whole = np.memmap(file, np.uint8, "r")
-        self.open = []
-        for part in range(self.parts):
-            at = where[part]
-            n, low_bits, low, high = map(int, whole[at:at + 32].view(np.int64))
-            cuts = at + 32 + np.cumsum([0, 8 * low, 8 * high, 8 * n, 2 * n])
-            low, high, counts, steps = (whole[a:b] for a, b in zip(cuts[:-1], cuts[1:]))
-            self.open.append((EliasFano(n, low_bits, low.view(np.uint64), high.view(np.uint64)),
-                              counts.view(np.int64), steps.view(np.uint16)))
+        """Map the fetched files; parts lie in them uncompressed and in one piece."""
+        self.open = [None] * self.parts
+        for name in self.files:
+            with open(SparkFiles.get(name), "rb") as file:
+                whole = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
+            at = whole.find(MAGIC)
+            while at >= 0:
+                at += len(MAGIC)
+                head = whole[at:at + 64].ljust(64, b"\0")
+                part, n, low_bits, low, high, width, counts, steps = map(
+                    int, np.frombuffer(head, np.int64))
+                end = at + 64 + 8 * (low + high) + width * counts + 2 * steps
+                # the file's own statistics repeat the beginning of a part, but not its end
+                if at < end < len(whole) and whole[end:end + len(TAIL)] == TAIL:
+                    arrays, start = [], at + 64
+                    for kind, size in (("u8", low), ("u8", high), (f"u{width}", counts),
+                                       ("u2", steps)):
+                        arrays.append(np.frombuffer(whole, kind, size, start))
+                        start += arrays[-1].nbytes
+                    self.open[part] = EliasFano(n, low_bits, *arrays[:2]), *arrays[2:]
+                at = whole.find(MAGIC, at)
 
     def find(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Position (or -1), count and share of each entry."""
@@ -164,7 +184,10 @@ class Level:
             at = codes.find(entries[mine])
             mine, at = mine[at >= 0], at[at >= 0]
             place[mine] = at + self.first[k]
-            counts[mine], shares[mine] = held[at], 10 ** (steps[at] / -2048)
+            if len(held):
+                counts[mine] = held[at]
+            if len(steps):
+                shares[mine] = 10 ** (steps[at] / -2048)
         return place, counts, shares
 
     def counts_at(self, places: np.ndarray) -> np.ndarray:
@@ -229,7 +252,7 @@ def _count(levels: list[Level], parts: int):
                 held = [np.flatnonzero(part == k) for k in range(parts)]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.arange(parts, dtype=np.int32)),
-                     pa.array([entries[k].tobytes() for k in held], pa.binary()),
+                     pa.array([_planes(entries[k]) for k in held], pa.binary()),
                      pa.array([counts[k].astype(np.uint32).tobytes() for k in held],
                               pa.binary())], schema=schema)
     return run
@@ -241,7 +264,7 @@ def _merge(levels: list[Level]):
                         ("single", pa.int64()), ("payload", pa.binary())])
 
     def run(table: pa.Table) -> pa.Table:
-        entries = np.frombuffer(b"".join(table["entries"].to_pylist()), np.uint64)
+        entries = np.concatenate([_from_planes(x.as_buffer()) for x in table["entries"]])
         counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
         order = np.argsort(entries)
         entries, counts = entries[order], counts[order]
@@ -250,13 +273,14 @@ def _merge(levels: list[Level]):
         counts = (np.add.reduceat(counts, first, dtype=np.int64) if len(first)
                   else np.empty(0, np.int64))
         total, single = int(counts.sum()), int((counts == 1).sum())
-        shares = np.ones(len(counts))
+        part, shares = table["part"][0].as_py(), np.empty(0)
         if levels:
             entries, counts = entries[counts > 1], counts[counts > 1]
             above = levels[-1].counts_at((entries // np.uint64(levels[0].n)).astype(np.int64))
             shares = WEIGHTS[len(levels) - 1] * counts / above
-        return pa.table([[table["part"][0].as_py()], [len(entries)], [total], [single],
-                         [_pack(entries, counts, shares)]], schema=schema)
+        kept = counts if len(levels) < len(WEIGHTS) else counts[:0]
+        return pa.table([[part], [len(entries)], [total], [single],
+                         [_pack(part, entries, kept, shares)]], schema=schema)
     return run
 
 
@@ -275,7 +299,8 @@ class NgramModel:
                                             "part int, entries binary, counts binary")
              .groupBy("part").applyInArrow(
                  _merge(self.levels), "part int, n long, total long, single long, payload binary")
-             .write.parquet(f"{folder}/{depth}"))
+             .write.option("compression", "none").option("parquet.enable.dictionary", "false")
+             .parquet(f"{folder}/{depth}"))
             level = spark.read.parquet(f"{folder}/{depth}")
             if not depth:
                 sums = level.agg(F.sum("total"), F.sum("single")).first()

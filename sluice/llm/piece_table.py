@@ -51,17 +51,19 @@ class PieceTable:
         ids = range(model.get_piece_size())
         self.bytes_at = model.piece_to_id("<0x00>")
         self.pieces = [model.id_to_piece(i) for i in ids]
-        self.score, self.id_of, self.raw = {}, {}, []
+        self.score, self.id_of, raw = {}, {}, []
         for i, piece in enumerate(self.pieces):
             if model.is_byte(i):
-                self.raw.append(bytes([int(piece[3:5], 16)]))
+                raw.append(bytes([int(piece[3:5], 16)]))
             elif model.is_control(i):
-                self.raw.append(b"")
+                raw.append(b"")
             elif model.is_unknown(i):
-                self.raw.append(" ⁇ ".encode())
+                raw.append(" ⁇ ".encode())
             else:
-                self.raw.append(piece.replace(SPACE, " ").encode())
+                raw.append(piece.replace(SPACE, " ").encode())
                 self.score[piece], self.id_of[piece] = model.get_score(i), i
+        self.raw_bytes = np.frombuffer(b"".join(raw), np.uint8)
+        self.raw_ends = np.cumsum([0, *map(len, raw)])
         self.known = _Recent(self._encode_chunk)
         self.separate = {}
         self.history = {}
@@ -70,7 +72,7 @@ class PieceTable:
             scores, firsts, lasts = self._merges(piece)
             if lasts[-1] == piece:
                 self.history[piece] = scores, firsts, lasts
-                self.automaton.add_word(piece, (len(piece), piece))
+                self.automaton.add_word(piece, (len(piece), self.id_of[piece]))
         self.automaton.make_automaton()
         opening = f"[{re.escape(''.join(sorted(self._openers())))}]"
         inner = f"[^{SPACE}{opening[1:]}"
@@ -123,7 +125,7 @@ class PieceTable:
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Ids of a chunk, as packed 32-bit integers."""
-        last = [""] * (len(chunk) + 1)
+        last = [0] * (len(chunk) + 1)
         separate = self.separate
         for end, (size, piece) in self.automaton.iter(chunk):
             if last[end + 1]:
@@ -131,9 +133,11 @@ class PieceTable:
             # no last token before it: the start, or a character outside the vocabulary
             before = last[end + 1 - size]
             if before:
-                apart = separate.get((before, piece))
+                pair = before << 32 | piece
+                apart = separate.get(pair)
                 if apart is None:
-                    apart = separate[before, piece] = self._stay_apart(before, piece)
+                    apart = separate[pair] = self._stay_apart(self.pieces[before],
+                                                              self.pieces[piece])
                 if not apart:
                     continue
             last[end + 1] = piece
@@ -143,8 +147,8 @@ class PieceTable:
         while end:
             piece = last[end]
             if piece:
-                ids.append(self.id_of[piece])
-                end -= len(piece)
+                ids.append(piece)
+                end -= len(self.pieces[piece])
             else:
                 end -= 1
                 ids.extend(self.bytes_at + b for b in reversed(chunk[end].encode()))
@@ -157,9 +161,14 @@ class PieceTable:
         chunks = self.chunks.findall(SPACE + text.replace(" ", SPACE))
         return np.frombuffer(b"".join(map(self.known.__getitem__, chunks)), np.int32)
 
-    def decode(self, ids) -> str:
-        """Text of a list of ids; bytes that form no character become U+FFFD."""
-        raw = b"".join(map(self.raw.__getitem__, ids))
+    def decode(self, ids: np.ndarray) -> str:
+        """Text of an array of ids; bytes that form no character become U+FFFD."""
+        if not len(ids):
+            return ""
+        sizes = self.raw_ends[ids + 1] - self.raw_ends[ids]
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1]) + np.repeat(self.raw_ends[ids] - ends + sizes, sizes)
+        raw = self.raw_bytes[at].tobytes()
         return (raw[1:] if raw[:1] == b" " else raw).decode("utf-8", "replace")
 
 
@@ -187,7 +196,7 @@ def decode_pieces(ids, model_file: str):
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         table = load_table(model_file)
-        return pa.array([table.decode(x.values.to_numpy().tolist() if x.is_valid else ())
+        return pa.array([table.decode(x.values.to_numpy() if x.is_valid else ())
                          for x in lists], pa.string())
 
     return decode(ids)
