@@ -3,9 +3,9 @@
 Every leaf is parsed as text and cast afterwards with ``try_cast``: numbers sent as text are
 read as numbers and an invalid number becomes null instead of failing the record. A value is a
 record only when it is exactly one JSON object (not null, an array, the literal ``null`` or
-truncated text). Where possible the same parse tells: :func:`parse_object` sets its
-corrupt-record field for anything else; ``json_object_keys`` is used where the keys themselves
-matter (an absent field versus an explicit null), or where nested fields could mismatch.
+truncated text, and nothing follows it). Where possible the same parse tells:
+:func:`parse_object` gives null for anything else; ``json_object_keys`` is used where the keys
+themselves matter (an absent field versus an explicit null).
 """
 
 from __future__ import annotations
@@ -15,9 +15,22 @@ from pyspark.sql import Column, DataFrame, functions as F
 from sluice.schemas import as_text, ddl
 
 
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def _only_object(c: Column, kind: str) -> Column:
+    """``c`` parsed as ``kind`` when it holds exactly one JSON object, else null.
+
+    Read as the content of an array, any text after the object breaks the parse or gives a
+    second element.
+    """
+    items = F.from_json(F.concat(F.lit("["), c, F.lit("]")), f"array<{kind}>", STRICT)
+    return F.get(F.get(F.filter(F.array(items), lambda a: F.size(a) == 1), F.lit(0)), F.lit(0))
+
+
 def is_json_object(c: Column) -> Column:
-    """True when ``c`` holds one well-formed JSON object."""
-    return F.json_object_keys(c).isNotNull()
+    """True when ``c`` holds exactly one well-formed JSON object."""
+    return _only_object(c, "map<string,string>").isNotNull()
 
 
 def has_key(c: Column, key: str) -> Column:
@@ -30,24 +43,18 @@ def parse_text_fields(c: Column, fields) -> Column:
     return F.from_json(c, ddl(as_text(fields)))
 
 
-CORRUPT = "_corrupt_record"
-
-
 def parse_object(c: Column, fields) -> Column:
-    """One parse of JSON object text into text fields plus the corrupt-record field.
+    """One parse of JSON object text into a struct of text fields; null for anything else.
 
-    With every leaf read as text no field can mismatch its type, so the corrupt-record field
-    is set exactly when the value is not one JSON object (malformed, an array, the literal
-    null); an empty value parses to null. :func:`is_parsed_object` reads validity off the
-    result, so no second parse is needed to validate.
+    With every leaf read as text no field can mismatch its type, so the result is null exactly
+    when the value is not one JSON object and no second parse is needed to validate.
     """
-    return F.from_json(c, ddl(as_text(fields)) + f", `{CORRUPT}` string",
-                       {"columnNameOfCorruptRecord": CORRUPT})
+    return _only_object(c, f"struct<{ddl(as_text(fields))}>")
 
 
 def is_parsed_object(parsed: Column) -> Column:
     """True when a :func:`parse_object` result came from one JSON object."""
-    return F.coalesce(parsed.isNotNull() & parsed.getField(CORRUPT).isNull(), F.lit(False))
+    return parsed.isNotNull()
 
 
 def with_parsed(df: DataFrame, keep, parsed: Column, name: str) -> DataFrame:

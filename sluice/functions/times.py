@@ -24,7 +24,7 @@ _MAX_MS = 253402300799999
 
 def digits_only(c: Column) -> Column:
     """True for text made only of ASCII digits (no sign, point or spaces)."""
-    return c.rlike(r"^[0-9]+$")
+    return c.rlike(r"\A[0-9]+\z")
 
 
 def epoch_ms_in_range(ms: Column) -> Column:
@@ -73,7 +73,7 @@ def lenient_epoch_text(raw: Column, present: Column, clock: Column, absent_is_cl
     whether the key was in the object. Explicit null stays null; blank or junk text becomes the
     clock; an absent field becomes the clock when ``absent_is_clock``, else null.
     """
-    ms = F.when(digits_only(raw), raw.try_cast("bigint"))
+    ms = F.when(raw.rlike(r"\A-?[0-9]+\z"), raw.try_cast("bigint"))
     good = ms.isNotNull() & epoch_ms_in_range(ms)
     clock_text = local_text_from_ts(clock, zone)
     absent = clock_text if absent_is_clock else F.lit(None).cast("string")

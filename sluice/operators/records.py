@@ -12,6 +12,7 @@ from sluice import schemas as S
 from sluice.functions.json import (has_key, is_json_object, is_parsed_object, parse_object,
                                    typed, with_parsed)
 from sluice.functions.text import blank_to_null, is_blank, not_blank
+from sluice.functions.times import digits_only
 
 MESSAGE_COLUMNS = ["message_id", "topic", "topic_partition", "topic_offset", "arrival_time"]
 
@@ -143,8 +144,8 @@ def decode_tracking_logs(topic: DataFrame, value: str = "value") -> DataFrame:
 def normalize_tracking_log(logs: DataFrame) -> DataFrame:
     """Resolve identity aliases and `$` fields of decoded tracking logs in one projection.
 
-    token is the header's distinct_id and user_name its token; platform falls back to the
-    header's channel; app_version to `$app_version`; 19 fields come only from `$name`.
+    token is the header's distinct_id and user_name its token; platform falls back to the log's
+    own channel; app_version to `$app_version`; 19 fields come only from `$name`.
     All read the original header, so no alias feeds another.
     """
     h = F.col("log.properties.header")
@@ -155,7 +156,7 @@ def normalize_tracking_log(logs: DataFrame) -> DataFrame:
         F.col("log.server_time").try_cast("bigint").alias("server_time"),
         h.getField("distinct_id").alias("token"),
         h.getField("token").alias("user_name"),
-        F.coalesce(h.getField("platform"), h.getField("channel")).alias("platform"),
+        F.coalesce(h.getField("platform"), F.col("log.channel")).alias("platform"),
         h.getField("visitor_id").alias("visitor_id"),
         *[h.getField("$" + name).alias(name) for name in DOLLAR_ONLY_FIELDS],
         F.coalesce(h.getField("app_version"), h.getField("$app_version")).alias("app_version"),
@@ -190,7 +191,7 @@ def conform_to_schema(df: DataFrame, target_fields) -> DataFrame:
 
 def digits_or(c: Column, default: Column) -> Column:
     """Long value of digits-only text, otherwise ``default``."""
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint")).otherwise(default)
+    return F.when(digits_only(c), c.try_cast("bigint")).otherwise(default)
 
 
 def clean_numeric_columns(df: DataFrame, columns, default: int | None = 0) -> DataFrame:

@@ -400,8 +400,11 @@ def run_daily_click_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     seen = lines.select(
         local_text_from_ms(F.col("server_time"), SHANGHAI, "yyyy-MM-dd").alias("day"),
         "visitor_id", F.col("body.event_name").alias("step")).distinct()
-    counts = seen.groupBy("day").agg(*[
-        F.count(F.when(F.col("step") == s, 1)).alias(n) for s, n in
-        zip(FUNNEL_STEPS, ("viewed", "clicked", "carted", "ordered"))])
-    return counts.withColumn(
-        "view_to_order", F.when(F.col("viewed") > 0, F.col("ordered") / F.col("viewed")))
+    steps = dict(zip(FUNNEL_STEPS, ("viewed", "clicked", "carted", "ordered")))
+    visitors = seen.groupBy("day", "visitor_id").agg(*[
+        F.max((F.col("step") == s).cast("int")).alias(n) for s, n in steps.items()])
+    counts = visitors.groupBy("day").agg(
+        *[F.sum(n).alias(n) for n in steps.values()],
+        F.sum(F.col("viewed") * F.col("ordered")).alias("both"))
+    return counts.select("day", *steps.values(), F.when(
+        F.col("viewed") > 0, F.col("both") / F.col("viewed")).alias("view_to_order"))

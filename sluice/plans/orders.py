@@ -12,7 +12,7 @@ from sluice.operators.windows import (MS_PER_HOUR, MS_PER_MINUTE, floor_to, posi
 from sluice.sinks.cells import CellStore, put_async, to_cells
 from sluice.sinks.documents import bulk_index, documents
 from sluice.sinks.topics import TopicSink, json_messages
-from sluice.sources.topics import read_table
+from sluice.sources.topics import read_table, stream_parquet, table_path
 
 # Layouts of the order-line and order tables, used when reading written copies back.
 LINE_DDL = ("id string, serverTime bigint, orderId string, sku string, quantity int, "
@@ -69,8 +69,7 @@ def run_insert_select(spark: SparkSession, base_dir: str) -> DataFrame:
     table = f"`orders_{work.rsplit('-', 1)[-1]}`"
     spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (order_id string, user_id string, "
               f"order_status string, server_time bigint) USING parquet LOCATION '{work}/table'")
-    stream = (spark.readStream.schema(ORDER_DDL)
-              .option("pathGlobFilter", "purchase_orders.parquet").parquet(base_dir))
+    stream = stream_parquet(spark, ORDER_DDL, table_path(base_dir, "purchase_orders"))
 
     def insert(batch: DataFrame, batch_id: int) -> None:
         batch.createOrReplaceTempView("orders_batch")

@@ -8,7 +8,7 @@ n AS (
        CASE WHEN regexp_full_match(json_extract_string(v, '$.server_time'), '\s*[+-]?[0-9]+\s*') THEN TRY_CAST(json_extract_string(v, '$.server_time') AS BIGINT) END AS server_time,
        json_extract_string(v, '$.properties.header."distinct_id"') AS token,
        json_extract_string(v, '$.properties.header."token"') AS user_name,
-       coalesce(json_extract_string(v, '$.properties.header."platform"'), json_extract_string(v, '$.properties.header."channel"')) AS platform,
+       coalesce(json_extract_string(v, '$.properties.header."platform"'), json_extract_string(v, '$.channel')) AS platform,
        json_extract_string(v, '$.properties.header."visitor_id"') AS visitor_id,
        json_extract_string(v, '$.properties.header."$browser_version"') AS browser_version,
        json_extract_string(v, '$.properties.header."$referring_domain"') AS referring_domain,

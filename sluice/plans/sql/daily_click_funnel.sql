@@ -29,13 +29,15 @@ seen AS (
     FROM ev
     WHERE server_time IS NOT NULL AND regexp_matches(coalesce(visitor_id, ''), '[^\t\n\x0B\f\r\x1C-\x1F \x{1680}\x{2000}-\x{2006}\x{2008}-\x{200A}\x{2028}\x{2029}\x{205F}\x{3000}]')
       AND event_name IN ('page.view', 'item.click', 'cart.add', 'order.submit')
+),
+visitors AS (
+    SELECT day, visitor_id, bool_or(event_name = 'page.view') AS v,
+           bool_or(event_name = 'item.click') AS k, bool_or(event_name = 'cart.add') AS c,
+           bool_or(event_name = 'order.submit') AS o
+    FROM seen GROUP BY day, visitor_id
 )
-SELECT day,
-       count(*) FILTER (WHERE event_name = 'page.view') AS viewed,
-       count(*) FILTER (WHERE event_name = 'item.click') AS clicked,
-       count(*) FILTER (WHERE event_name = 'cart.add') AS carted,
-       count(*) FILTER (WHERE event_name = 'order.submit') AS ordered,
-       CASE WHEN count(*) FILTER (WHERE event_name = 'page.view') > 0
-            THEN (count(*) FILTER (WHERE event_name = 'order.submit'))
-                 / (count(*) FILTER (WHERE event_name = 'page.view')) END AS view_to_order
-FROM seen GROUP BY day
+SELECT day, count(*) FILTER (WHERE v) AS viewed, count(*) FILTER (WHERE k) AS clicked,
+       count(*) FILTER (WHERE c) AS carted, count(*) FILTER (WHERE o) AS ordered,
+       CASE WHEN count(*) FILTER (WHERE v) > 0
+            THEN count(*) FILTER (WHERE v AND o) / count(*) FILTER (WHERE v) END AS view_to_order
+FROM visitors GROUP BY day

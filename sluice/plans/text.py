@@ -10,7 +10,7 @@ from sluice.functions.text import words
 from sluice.operators.records import drop_blank
 from sluice.operators.terms import fine_terms, load_dictionary, smart_terms
 from sluice.operators.windows import running_total, sliding_count, windows_from_panes
-from sluice.sources.topics import read_table
+from sluice.sources.topics import read_table, stream_parquet, table_path
 from sluice.streaming.windows import event_time, run_window_counts
 
 
@@ -78,8 +78,8 @@ def sliding_word_count(lines: DataFrame, size_ms: int = 60_000, slide_ms: int =
 
 
 def _stream_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return (spark.readStream.schema("line_id string, server_time bigint, text string")
-            .option("pathGlobFilter", "text_lines.parquet").parquet(base_dir))
+    return stream_parquet(spark, "line_id string, server_time bigint, text string",
+                          table_path(base_dir, "text_lines"))
 
 
 def _stream_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,10 +119,8 @@ def run_windowed_running_count(spark: SparkSession, base_dir: str,
 
 def run_read_line_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Text lines read as a stream, each stamped with a random uuid and its arrival time."""
-    stream = (spark.readStream.schema("line_id string, server_time bigint, text string")
-              .option("pathGlobFilter", "text_lines.parquet").parquet(base_dir))
-    stamped = stream.select(F.expr("uuid()").alias("uuid"),
-                            F.unix_millis(F.current_timestamp()).alias("server_time"), "text")
+    stamped = _stream_lines(spark, base_dir).select(
+        F.expr("uuid()").alias("uuid"), F.unix_millis(F.current_timestamp()).alias("server_time"), "text")
     work = new_work_dir(spark, "read_line_stream")
     q = (stamped.writeStream.format("parquet").option("checkpointLocation", f"{work}/checkpoint")
          .trigger(availableNow=True).start(f"{work}/data"))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from sluice.operators.upsert import latest_per_key
 from sluice.schemas import ARRIVAL_ORDER, ddl
-from sluice.sinks.staging import staged
+from sluice.sinks.staging import _fs_path, staged
 
 ARRIVAL_COLUMN = "_arrival"
 ARRIVAL_DDL = ("struct<arrival_time: timestamp, topic_partition: int, topic_offset: bigint, "
@@ -141,6 +141,10 @@ class LandingTable:
             f"PARTITIONED BY ({parts}) LOCATION '{self.location}'"
             + (f" TBLPROPERTIES ({props})" if props else "")
         )
+        files, folder = _fs_path(self.spark, self.location)
+        if spec.format == "parquet" and files.exists(folder):
+            # Files may be there from before: an earlier process, or a write that was cut short.
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
         return self
 
     def set_properties(self, properties: dict | None = None) -> None:

@@ -28,17 +28,26 @@ def read_topic_dump(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(TOPIC_DDL).parquet(path)
 
 
+def stream_parquet(spark: SparkSession, schema: str, path: str,
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """A Parquet table as a stream, stored as a folder of part files or as a single file."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if not path.endswith(".parquet"):
+        return reader.parquet(path)
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(where).isDirectory():
+        return reader.parquet(path)
+    folder, name = path.rsplit("/", 1)
+    return reader.option("pathGlobFilter", name).parquet(folder or "/")
+
+
 def stream_topic_dump(spark: SparkSession, path: str, max_files_per_trigger: int | None = None
                       ) -> DataFrame:
     """A folder of topic dump files (or one file) as a stream; each new file is new messages."""
-    reader = spark.readStream.schema(TOPIC_DDL)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.endswith(".parquet"):
-        # A single dump file: stream its folder, limited to that file name.
-        folder, name = path.rsplit("/", 1)
-        return reader.option("pathGlobFilter", name).parquet(folder or "/")
-    return reader.parquet(path)
+    return stream_parquet(spark, TOPIC_DDL, path, max_files_per_trigger)
 
 
 def _from_broker(spark: SparkSession, bootstrap_servers: str, starting: str,

@@ -141,8 +141,8 @@ def test_json_object_validity(spark):
 
 def test_tracking_header_aliases(spark):
     # A made-up tracking log for the test.
-    log = ('{"uuid": "u", "server_time": "5", "properties": {"header": {"token": "t", '
-           '"distinct_id": "d", "channel": "web", "os": "x", "$app_version": "2"}}}')
+    log = ('{"uuid": "u", "channel": "web", "server_time": "5", "properties": {"header": '
+           '{"token": "t", "distinct_id": "d", "channel": "other", "os": "x", "$app_version": "2"}}}')
     df = spark.createDataFrame([(log,)], "value string")
     r = R.normalize_tracking_log(R.decode_tracking_logs(df)).first()
     assert (r.token, r.user_name, r.platform, r.os, r.app_version, r.server_time) == (
