@@ -30,8 +30,8 @@ from sluice.llm.toxicity import held_out
 from sluice.llm.words import Words, hash_words, mix
 
 END = np.uint64(0x0E0D)
-SLICE = 1 << 21
-PART_BYTES = 1 << 26
+SLICE = 1 << 20
+PART_BYTES = 1 << 25
 # share of the probability that comes from kept n-grams of two and three words
 WEIGHTS = (0.3, 0.5)
 
