@@ -76,10 +76,11 @@ def fit(texts: pa.Array, labels: np.ndarray, terms: int = 4096, factors: int = 4
                random.normal(0, 0.01, (len(best) + 1, factors))]
     moments = [(np.zeros_like(w), np.zeros_like(w)) for w in weights]
     n, step = len(labels), 0
+    batch = min(max(n // 16, 32), 2048)
     bounds = np.searchsorted(rows, np.arange(n + 1))
     for _ in range(epochs):
-        for start in range(0, n, 2048):
-            end, step = min(start + 2048, n), step + 1
+        for start in range(0, n, batch):
+            end, step = min(start + batch, n), step + 1
             at = slice(bounds[start], bounds[end])
             r, s = rows[at] - start, slots[at]
             model = Model(slot, weights[0][0], weights[1], weights[2])
