@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sluice.llm.words import hash_words
 
 BUCKETS = 1 << 18
+CHANCE = 5
 
 
 class Model(NamedTuple):
@@ -57,13 +58,13 @@ def fit(texts: pa.Array, labels: np.ndarray, terms: int = 4096, factors: int = 4
     buckets = np.concatenate([p[1] for p in parts] or [np.empty(0, np.int64)])
     positive = max(labels.sum(), 1)
     negative = max(len(labels) - positive, 1)
-    toxic = np.bincount(buckets, labels[rows], BUCKETS)
-    clean = np.bincount(buckets, minlength=BUCKETS) - toxic
-    # weighted log-odds with a prior of one text: rare terms need clear evidence
-    odds = np.log((toxic + 0.5) / (positive + 1)) - np.log((clean + 0.5) / (negative + 1))
-    weight = np.abs(odds) * np.sqrt(toxic + clean) * (toxic + clean >= 3)
+    held = np.bincount(buckets, minlength=BUCKETS)
+    rate = positive / (positive + negative)
+    # standard deviations between a term's toxic texts and their number by chance
+    excess = np.bincount(buckets, labels[rows], BUCKETS) - held * rate
+    weight = np.abs(excess) / np.sqrt(np.maximum(held, 1) * rate * (1 - rate))
     best = np.argsort(-weight, kind="stable")[:terms]
-    best = best[weight[best] > 4]
+    best = best[weight[best] > CHANCE]
     slot = np.full(BUCKETS, len(best), np.int32)
     slot[best] = np.arange(len(best))
     slots = slot[buckets]
