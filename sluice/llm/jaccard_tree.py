@@ -30,7 +30,6 @@ from sluice.llm.components import connected_components
 from sluice.llm.words import Words, hash_words, key_column, mix, shingles
 
 CLASS_GROWTH = 1.2
-SPARSE = 2
 BLOCK_SHINGLES = 1 << 18
 LEAF = 32
 BITS = 2048
@@ -80,7 +79,8 @@ def bucket_signatures(runs: np.ndarray, percent: int) -> np.ndarray:
         sums = _sums(mixed[order], np.concatenate([[0], ends]))
         salt = np.uint64(level + 1) << np.uint64(40)
         keys = mix(mix(sums) + np.arange(buckets, dtype=np.uint64) + salt)
-        sparse = held <= SPARSE
+        # a bucket holds percent / (100 - percent) shingles or somewhat fewer
+        sparse = held <= (percent // (100 - percent) - 1) // 4
         out.append(keys[~sparse] if sparse.sum() <= spare else keys)
     return np.concatenate(out)
 
