@@ -14,6 +14,7 @@ from __future__ import annotations
 import functools
 import os
 import re
+from array import array
 
 import ahocorasick
 import numpy as np
@@ -28,18 +29,18 @@ NEVER = float("-inf")
 
 
 class _Recent(dict):
-    """Results by chunk, computed when first asked for; long chunks are not kept."""
+    """Results by key, computed when first asked for; those of long chunks are not kept."""
 
     def __init__(self, compute):
         super().__init__()
         self.compute = compute
 
-    def __missing__(self, chunk: str) -> bytes:
-        found = self.compute(chunk)
-        if len(chunk) <= 32:
+    def __missing__(self, key: str | int) -> bytes | bool:
+        found = self.compute(key)
+        if isinstance(key, int) or len(key) <= 32:
             if len(self) >= REMEMBERED:
                 self.clear()
-            self[chunk] = found
+            self[key] = found
         return found
 
 
@@ -65,14 +66,15 @@ class PieceTable:
         self.raw_bytes = np.frombuffer(b"".join(raw), np.uint8)
         self.raw_ends = np.cumsum([0, *map(len, raw)])
         self.known = _Recent(self._encode_chunk)
-        self.separate = {}
+        self.separate = _Recent(self._stay_apart)
+        self.sizes = [len(piece) for piece in self.pieces]
         self.history = {}
         self.automaton = ahocorasick.Automaton()
         for piece in self.id_of:
             scores, firsts, lasts = self._merges(piece)
             if lasts[-1] == piece:
                 self.history[piece] = scores, firsts, lasts
-                self.automaton.add_word(piece, (len(piece), self.id_of[piece]))
+                self.automaton.add_word(piece, self.id_of[piece])
         self.automaton.make_automaton()
         opening = f"[{re.escape(''.join(sorted(self._openers())))}]"
         inner = f"[^{SPACE}{opening[1:]}"
@@ -103,12 +105,14 @@ class PieceTable:
             at = options.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
 
-    def _stay_apart(self, left: str, right: str) -> bool:
-        """Whether two neighbouring tokens stay as they are.
+    def _stay_apart(self, pair: int) -> bool:
+        """Whether two neighbouring tokens, the left id times the table's size plus the right id,
+        stay as they are.
 
         Both are merged side by side, each along its own history, until a merge across the
         border comes first or nothing is left to merge.
         """
+        left, right = (self.pieces[i] for i in divmod(pair, len(self.pieces)))
         left_scores, _, lasts = self.history[left]
         right_scores, firsts, _ = self.history[right]
         i = j = 0
@@ -125,34 +129,26 @@ class PieceTable:
 
     def _encode_chunk(self, chunk: str) -> bytes:
         """Ids of a chunk, as packed 32-bit integers."""
-        last = [0] * (len(chunk) + 1)
-        separate = self.separate
-        for end, (size, piece) in self.automaton.iter(chunk):
-            if last[end + 1]:
-                continue
-            # no last token before it: the start, or a character outside the vocabulary
-            before = last[end + 1 - size]
-            if before:
-                pair = before << 32 | piece
-                apart = separate.get(pair)
-                if apart is None:
-                    apart = separate[pair] = self._stay_apart(self.pieces[before],
-                                                              self.pieces[piece])
-                if not apart:
-                    continue
-            last[end + 1] = piece
-        if len(separate) >= REMEMBERED:
-            separate.clear()
+        last, done = [0] * (len(chunk) + 1), 0
+        separate, sizes, width = self.separate, self.sizes, len(self.pieces)
+        for end, piece in self.automaton.iter(chunk):
+            if end >= done:
+                # no last token before it: the start, or a character outside the vocabulary
+                before = last[end + 1 - sizes[piece]]
+                if not before or separate[before * width + piece]:
+                    done = end + 1
+                    last[done] = piece
         ids, end = [], len(chunk)
         while end:
             piece = last[end]
             if piece:
                 ids.append(piece)
-                end -= len(self.pieces[piece])
+                end -= sizes[piece]
             else:
                 end -= 1
                 ids.extend(self.bytes_at + b for b in reversed(chunk[end].encode()))
-        return np.array(ids[::-1], np.int32).tobytes()
+        ids.reverse()
+        return array("i", ids).tobytes()
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text, as the library gives them without begin and end marks."""
