@@ -8,6 +8,8 @@ together with a window over the bucket summaries.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -102,7 +104,7 @@ def next_time_per_key(df: DataFrame, keys: Sequence[str], t: str,
     across = Window.partitionBy(*keys).orderBy("_b")
     buckets = buckets.withColumn("_next_bmin", F.lead("_bmin").over(across)).drop("_bmin")
     return (
-        with_next.join(buckets, [*keys, "_b"], "left")
+        _with_summary(with_next, buckets, [*keys, "_b"])
         .select(*keys, t, F.coalesce(F.col("_in_next"), F.col("_next_bmin")).alias("next_t"))
     )
 
@@ -165,6 +167,14 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], meas
     return df.join(t, cond, "left").drop(*[f"_t_{c}" for c in cols])
 
 
+def _with_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with the other columns of the one ``summary`` row of the same keys; a null key
+    equals a null key."""
+    named = summary.withColumnsRenamed({k: f"_s_{k}" for k in keys})
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_s_{k}")) for k in keys])
+    return rows.join(named, same, "left").drop(*[f"_s_{k}" for k in keys])
+
+
 def position_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                     time_ms: str | None = None, bucket_ms: int | None = None,
                     out: str = "position", weight: str | None = None) -> DataFrame:
@@ -183,8 +193,8 @@ def position_in_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     counts = tagged.groupBy(*keys, "_b").agg(F.sum("_w").alias("_c"))
     before = Window.partitionBy(*keys).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_off", F.coalesce(F.sum("_c").over(before), F.lit(0))).drop("_c")
-    return (tagged.withColumn("_in", F.sum("_w").over(inside))
-            .join(counts, [*keys, "_b"], "left")
+    return (_with_summary(tagged.withColumn("_in", F.sum("_w").over(inside)), counts,
+                          [*keys, "_b"])
             .withColumn(out, (F.col("_in") + F.col("_off")).cast("bigint"))
             .drop("_b", "_w", "_in", "_off"))
 

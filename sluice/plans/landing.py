@@ -229,7 +229,6 @@ def land_topic(spark: SparkSession, topic_path: str, spec: TableSpec, decode, *,
     work_dir = work_dir or new_work_dir(spark, f"land_{spec.name}")
     namespace = namespace or "landing_" + hashlib.sha1(work_dir.encode()).hexdigest()[:12]
     table = LandingTable(spark, namespace, spec, f"{work_dir}/table").create_if_missing()
-    table.set_properties()
     stream = stream_topic_dump(spark, topic_path, max_files_per_trigger)
     query = run_landing_stream(stream, decode, table, checkpoint=f"{work_dir}/checkpoint",
                                quarantine=f"{work_dir}/quarantine")

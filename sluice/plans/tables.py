@@ -12,13 +12,13 @@ LANDING_SPECS = [TRADE_SPEC, ORDER_ITEM_SPEC, SEND_SPEC, RECEIPT_SPEC]
 
 
 def ensure_landing_tables(spark: SparkSession, namespace: str, location: str) -> DataFrame:
-    """Create the namespace and the four landing tables when missing, set their properties,
-    and report one row per table and declared column from the catalog."""
+    """Create the namespace and the four landing tables, with their properties, when missing, and
+    report one row per table and declared column from the catalog. Existing tables stay as they
+    are."""
     rows = []
     for spec in LANDING_SPECS:
         table = LandingTable(spark, namespace, spec, f"{location}/{spec.name}")
         table.create_if_missing()
-        table.set_properties()
         catalog_cols = {c.name: c for c in spark.catalog.listColumns(f"{namespace}.{spec.name}")}
         for name in spec.columns:
             col = catalog_cols[name]

@@ -33,12 +33,13 @@ def documents(df: DataFrame, index: str, id_col: str, prefer: list) -> DataFrame
 def bulk_index(docs: DataFrame, send: Callable[[str, list], None], max_actions: int = MAX_ACTIONS,
                max_bytes: int = MAX_BYTES, retries: int = 3, backoff_s: float = 0.05
                ) -> DataFrame:
-    """Send documents in bulks; status per document (ok or failed, with attempts)."""
+    """Send documents in bulks of at most ``max_bytes`` (UTF-8); a failed bulk is sent again up to
+    ``retries`` times. Returns the status per document (ok or failed, with attempts)."""
     def bulks(pdf: pd.DataFrame):
         batch, size = [], 0
         for row in pdf.itertuples(index=False):
             action = json.dumps({"index": {"_index": row.index_name, "_id": row.doc_id}})
-            n = len(action) + len(row.source) + 2
+            n = len(action.encode()) + len(row.source.encode()) + 2
             if batch and (len(batch) >= max_actions or size + n > max_bytes):
                 yield batch
                 batch, size = [], 0
@@ -52,7 +53,7 @@ def bulk_index(docs: DataFrame, send: Callable[[str, list], None], max_actions:
             out = []
             for batch in bulks(pdf):
                 status, attempts = "failed", 0
-                for attempt in range(1, retries + 1):
+                for attempt in range(1, retries + 2):
                     attempts = attempt
                     try:
                         send(batch[0].index_name, [(r.doc_id, r.source) for r in batch])

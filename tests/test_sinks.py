@@ -70,6 +70,21 @@ def test_documents_one_per_id_and_bulk_limits(spark):
     assert len(status) == 25 and {r.status for r in status} == {"ok"}
 
 
+def test_failed_bulks_are_sent_again_and_sizes_are_in_bytes(spark):
+    docs = spark.createDataFrame([("i", str(k), "\u5b57" * 100) for k in range(4)],
+                                 "index_name string, doc_id string, source string").coalesce(1)
+
+    def refuse_several(index, actions):
+        if len(actions) > 1:
+            raise ConnectionError
+
+    # each document takes 300 bytes and 100 characters, so only one fits a bulk
+    alone = bulk_index(docs, refuse_several, max_bytes=400, backoff_s=0).collect()
+    assert {(r.status, r.attempts) for r in alone} == {("ok", 1)}
+    refused = bulk_index(docs, refuse_several, backoff_s=0).collect()
+    assert {(r.status, r.attempts) for r in refused} == {("failed", 4)}
+
+
 def test_compact_json_round_trip(spark):
     df = spark.createDataFrame([("l1", 5, None, 1.5, False), ("l2", None, "s", 100.0, True)],
                                "id string, quantity int, sku string, price double, isGift boolean")

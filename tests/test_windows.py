@@ -52,6 +52,14 @@ def test_running_total_edge_vector_and_peers(spark):
     assert got == [("w", 1, 2), ("w", 2, 3), ("w", 3, 7), ("x", 1, 10), ("x", 1, 10)]
 
 
+def test_rows_without_a_key_form_one_key(spark):
+    df = spark.createDataFrame([(None, 1, 2), (None, 5, 1), ("x", 1, 5)], "k string, t long, n int")
+    totals = running_total(df, ["k"], ["t"], F.col("n")).collect()
+    assert {(r.k, r.t, r.running_total) for r in totals} == {(None, 1, 2), (None, 5, 3), ("x", 1, 5)}
+    following = next_time_per_key(df, ["k"], "t").collect()
+    assert {(r.k, r.t, r.next_t) for r in following} == {(None, 1, 5), (None, 5, None), ("x", 1, None)}
+
+
 def test_prefix_max_before_matches_scan(spark):
     rnd = random.Random(2)
     rows = [(i, rnd.randint(0, 10 ** 6), rnd.randint(0, 50)) for i in range(400)]
