@@ -76,9 +76,26 @@ class PieceTable:
                 self.history[piece] = scores, firsts, lasts
                 self.automaton.add_word(piece, self.id_of[piece])
         self.automaton.make_automaton()
-        opening = f"[{re.escape(''.join(sorted(self._openers())))}]"
-        inner = f"[^{SPACE}{opening[1:]}"
-        self.chunks = re.compile(f"{SPACE}+{opening}*{inner}*|{opening}+{inner}*|{inner}+")
+        self.chunks = re.compile(self._chunk_pattern())
+
+    def _chunk_pattern(self) -> str:
+        """Pattern of the pieces of text between which no merge can happen.
+
+        A piece starts at spaces, at marks that open one, or at a mark after a letter or digit
+        that no token has in that place.
+        """
+        def any_of(chars: set[str]) -> str:
+            return re.escape("".join(sorted(chars)))
+
+        opening = any_of(self._openers())
+        joined = {(a, b) for piece in self.id_of for a, b in zip(piece, piece[1:])
+                  if a.isalnum() and not b.isalnum()}
+        letters, marks = r"[^\W_]*", rf"(?:[^\w{SPACE}{opening}]|_)*+"
+        pattern = f"{SPACE}*" + (f"[{opening}]*" if opening else "") + marks + letters
+        if joined:
+            before, after = (any_of(set(side)) for side in zip(*joined))
+            pattern += f"(?:(?<=[{before}])[{after}]{marks}{letters})*"
+        return pattern
 
     def _openers(self) -> set[str]:
         """ASCII marks that no token has after another character, except after such a mark."""

@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 from collections import Counter
 from itertools import combinations
 
@@ -117,6 +118,18 @@ def test_pieces_equal_the_library(docs):
             ids.tolist())
 
 
+def test_pieces_of_marks_beside_letters_equal_the_library():
+    """Random mixes, made up for the test, of letters, digits, marks and spaces."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library = sentencepiece.SentencePieceProcessor(model_file=model)
+    table = piece_table.load_table(model)
+    rnd = random.Random(5)
+    parts = [*"ab z.,'’-)(!?\n\t120²_%$#\"é中。▁\x00", "the", " www.", "'s", "  ", "://", ")."]
+    for _ in range(5_000):
+        text = "".join(rnd.choices(parts, k=rnd.randint(1, 14)))
+        assert table.encode(text).tolist() == library.encode(text), text
+
+
 def test_ngram_counts_and_codes(docs, no_docs):
     model = ngram_trie.NgramModel(docs)
     counts = Counter(w for r in docs.collect() for w in [*_words(r.text), None])
