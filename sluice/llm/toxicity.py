@@ -37,6 +37,16 @@ def _terms(texts: pa.Array):
         yield words.first_row, len(words.bounds) - 1, pairs // BUCKETS, pairs % BUCKETS
 
 
+def distinct_terms(texts: pa.Array) -> pa.ListArray:
+    """The buckets of each text's distinct terms; null and empty texts have none."""
+    sizes, parts = np.zeros(len(texts) + 1, np.int32), [np.empty(0, np.int32)]
+    for first, n, rows, buckets in _terms(texts):
+        sizes[first + 1:first + n + 1] = np.bincount(rows, minlength=n)
+        parts.append(buckets.astype(np.int32))
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes, dtype=np.int32)),
+                                    pa.array(np.concatenate(parts)))
+
+
 def _margins(model: Model, n: int, rows: np.ndarray, slots: np.ndarray) -> np.ndarray:
     """Log-odds of n texts given the weight rows of their terms."""
     total = model.bias + np.bincount(rows, model.linear[slots], n)
@@ -50,12 +60,13 @@ def _predict(margin: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(margin, -30, 30)))
 
 
-def fit(texts: pa.Array, labels: np.ndarray, terms: int = 4096, factors: int = 4,
+def fit(documents: pa.ListArray, labels: np.ndarray, terms: int = 4096, factors: int = 4,
         epochs: int = 60, seed: int = 7) -> Model:
-    """Fit on labelled texts: the most telling terms, then their weights by Adam."""
-    parts = [(first + rows, buckets) for first, _, rows, buckets in _terms(texts)]
-    rows = np.concatenate([p[0] for p in parts] or [np.empty(0, np.int64)])
-    buckets = np.concatenate([p[1] for p in parts] or [np.empty(0, np.int64)])
+    """Fit on the distinct terms of labelled texts: pick the most telling terms, then find their
+    weights by Adam."""
+    buckets = documents.flatten().to_numpy()
+    rows = np.repeat(np.arange(len(documents), dtype=np.int32),
+                     documents.value_lengths().to_numpy())
     positive = max(labels.sum(), 1)
     negative = max(len(labels) - positive, 1)
     held = np.bincount(buckets, minlength=BUCKETS)
@@ -69,8 +80,6 @@ def fit(texts: pa.Array, labels: np.ndarray, terms: int = 4096, factors: int = 4
     slot[best] = np.arange(len(best))
     slots = slot[buckets]
     rows, slots = rows[slots < len(best)], slots[slots < len(best)]
-    order = np.argsort(rows, kind="stable")
-    rows, slots = rows[order], slots[order]
 
     random = np.random.default_rng(seed)
     weights = [np.array([np.log(positive / negative)]), np.zeros(len(best) + 1),
@@ -115,15 +124,23 @@ def predict(model: Model, texts: pa.Array) -> np.ndarray:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000) -> Model:
     """Fit from at most ``fit_rows`` labelled documents, chosen by a hash of their ids.
 
+    Only the buckets of their terms leave the executors, not their texts.
     Rows without an id or a label are left out; of several labels for one id the higher counts.
     """
     chosen = (labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
               .groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows))
+    @F.arrow_udf("array<int>")
+    def terms(text: pa.Array) -> pa.Array:
+        return distinct_terms(text)
+
+    text = F.col("text").cast("string")
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(fit_rows)
-            .select("text", "toxic").toArrow())
-    return fit(rows["text"].combine_chunks(), rows["toxic"].to_numpy().astype(float))
+            .select("doc_id", F.xxhash64(text).alias("text_key"), terms(text).alias("terms"),
+                    "toxic")
+            .orderBy(F.xxhash64("doc_id"), "doc_id", "text_key").limit(fit_rows)
+            .select("terms", "toxic").toArrow())
+    return fit(rows["terms"].combine_chunks(), rows["toxic"].to_numpy().astype(float))
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:

@@ -151,7 +151,7 @@ def test_pairs_of_terms_can_decide_toxicity(docs):
     # a third word turns the meaning of the other two around, which no sum of weights can do
     texts = pa.array((["red", "green", "green blue", "red blue", "red blue", "red blue"]) * 400)
     labels = np.array([0.0, 1.0, 0.0, 1.0, 1.0, 1.0] * 400)
-    model = toxicity.fit(texts, labels)
+    model = toxicity.fit(toxicity.distinct_terms(texts), labels)
     assert ((toxicity.predict(model, texts) > 0.5) == labels).all()
     scored = toxicity.score_toxicity(docs, model)
     assert scored.count() == docs.count() and scored.where("score BETWEEN 0 AND 1").count() == docs.count()
