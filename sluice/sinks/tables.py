@@ -253,10 +253,11 @@ class LandingTable:
             *[c for c in self.spec.stored_columns if c not in parts]).schema
         self.spark.createDataFrame([], schema).createOrReplaceTempView(empty_view)
         for values in hit:
-            if values in survivors or any(v is None for v in values):
+            if values in survivors:
                 continue
-            spec = ", ".join(f"`{c}` = '" + str(v).replace("'", "''") + "'"
-                             for c, v in zip(parts, values))
+            spec = ", ".join(
+                f"`{c}` = " + ("NULL" if v is None else "'" + str(v).replace("'", "''") + "'")
+                for c, v in zip(parts, values))
             # Empty the partition's files, then drop the partition itself.
             self.spark.sql(f"INSERT OVERWRITE TABLE {self.name} PARTITION ({spec}) "
                            f"SELECT {data_cols} FROM {empty_view}")

@@ -132,6 +132,9 @@ def test_delete_drops_emptied_partitions(spark):
     assert sorted(r.seq for r in t.read().collect()) == [2, 3]
     parts = [r[0] for r in spark.sql(f"SHOW PARTITIONS {t.name}").collect()]
     assert "day=1" not in parts and "day=2" in parts
+    t.delete_where(F.col("seq") == 3)  # the only row of the partition without a day
+    assert [r.seq for r in t.read().collect()] == [2]
+    assert [r[0] for r in spark.sql(f"SHOW PARTITIONS {t.name}").collect()] == ["day=2"]
 
 
 def test_count_window_matches_sequential_groups(spark):
