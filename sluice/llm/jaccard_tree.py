@@ -52,22 +52,24 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
+def _size_class(n: int) -> int:
+    return int(np.log(n) / np.log(CLASS_GROWTH) + 1e-9)
+
+
 def bucket_signatures(runs: np.ndarray, percent: int) -> np.ndarray:
     """Signatures of one shingle set, of which any two linked sets share at least one.
 
     If J >= p for sets of sizes a <= b, then b <= a / p and the sets differ in at most
     a * (1 - p) / p shingles. Bucket counts depend on the size class of the smaller set, so a
-    set also signs for the class below when its partner may be there. Almost empty buckets say
+    set also signs for each lower class that a partner may be in. Almost empty buckets say
     little; a set with few of them leaves them out, which the spare buckets make safe: linked
     sets agree on more buckets than that.
     """
     n = len(runs)
-    own = int(np.log(n) / np.log(CLASS_GROWTH) + 1e-9)
+    smallest_partner = -(-n * percent // 100)
     out = []
-    for level in (own, own - 1):
+    for level in range(_size_class(smallest_partner), _size_class(n) + 1):
         top = CLASS_GROWTH ** (level + 1)
-        if level < 0 or level < own and n * percent > 100 * top + percent:
-            continue
         differ = int(top * (100 - percent) / percent + 1e-6)
         spare = 2 + differ // 8
         buckets = differ + spare + 1

@@ -66,6 +66,15 @@ def test_near_copies_equal_all_pairs(docs, no_docs, size, percent):
     assert jaccard_tree.jaccard_components(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("small,large", [(22, 27), (137, 165), (80, 100)])
+def test_near_copies_may_differ_in_size_as_far_as_the_limit_allows(spark, small, large):
+    # numbered words, made up for the test: the shorter text is the beginning of the longer one
+    texts = [" ".join(f"n{k}" for k in range(n + 4)) for n in (small, large)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = jaccard_tree.jaccard_components(rows, 5, 80).orderBy("doc_id").collect()
+    assert [tuple(r) for r in got] == [(0, small, 0), (1, large, 0)]
+
+
 def test_common_lines_go_everywhere_and_runs_are_merged(spark, docs, no_docs, tmp_path):
     got = line_runs.drop_repeated_lines(docs, 2)
     assert sorted(got.columns) == sorted([*docs.columns, "n_dropped"])
