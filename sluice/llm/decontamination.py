@@ -1,9 +1,10 @@
 """Training documents that contain benchmark items, also edited ones.
 
-Rare three-word seeds of the items find candidate passages; a Smith-Waterman alignment of words
-then scores each passage against its item. Of every few neighbouring word triples of an item the
-one that fewest documents contain becomes a seed, so any longer run of common words has one and
-everyday phrases hardly ever do.
+Three-word seeds of the items find candidate passages; a Smith-Waterman alignment of words then
+scores each passage against its item. All word triples of an item are seeds except everyday
+phrases: those in many documents and in far more than the item's other triples, so that an item
+with many copies keeps its seeds. Of every few neighbouring triples the one that fewest documents
+contain is always a seed, so a longer run of everyday phrases has one too.
 
 The documents are only scanned; what moves between machines are passages around seeds. The scans
 carry a bitmap of fixed size that tells which triples may matter, however many items there are.
@@ -23,6 +24,9 @@ from sluice.llm.words import Words, hash_words, key_column, mix
 
 SEED_WORDS = 3
 SEED_WINDOW = 4
+# an everyday phrase is in more documents than each of: a number, a share of all documents, and a
+# multiple of the median over its item's triples
+COMMON_DOCS, COMMON_SHARE, COMMON_TIMES = 100, 0.001, 4
 FILTER_BITS = 1 << 24
 MATCH, MISMATCH, GAP = 2, -1, -1
 CELLS = 1 << 21
@@ -191,10 +195,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.
     known = _filter_of(spark, triples)
     held = (docs.select(F.explode(_known_triples(F.col("text"), known)).alias("triple"))
             .groupBy("triple").agg(F.count("*").alias("n_docs")))
-    ahead = Window.partitionBy("item_key").orderBy("place").rowsBetween(0, SEED_WINDOW - 1)
+    item = Window.partitionBy("item_key")
+    ahead = item.orderBy("place").rowsBetween(0, SEED_WINDOW - 1)
+    many = F.greatest(F.lit(max(COMMON_DOCS, COMMON_SHARE * docs.count())),
+                      COMMON_TIMES * F.median("n_docs").over(item))
     (triples.join(held, "triple")
-     .withColumn("seed", F.min(F.struct("n_docs", "triple")).over(ahead)["triple"])
-     .select("seed", "item_key").distinct().write.parquet(f"{folder}/seeds"))
+     .withColumn("rarest", F.min(F.struct("n_docs", "triple")).over(ahead)["triple"])
+     .withColumn("own", F.when(F.col("n_docs") <= many, F.col("triple")))
+     .select(F.explode(F.array_compact(F.array("rarest", "own"))).alias("seed"), "item_key")
+     .distinct().write.parquet(f"{folder}/seeds"))
     seeds = spark.read.parquet(f"{folder}/seeds")
 
     reach = items.agg(F.max(F.size("words"))).first()[0] or 0
