@@ -6,8 +6,8 @@ Entries of a level therefore form one increasing sequence, stored as Elias-Fano
 bits packed, the high bits as a bitmap. An n-gram is found by a successor search among the few
 entries that share the high bits of ``context position * vocabulary + word``.
 
-Levels are built one after the other from counts over the whole training text. N-grams longer
-than one word are kept when seen at least twice, and only below a kept context. Each carries its
+Levels are built one after the other from counts over the whole training text. Every n-gram is
+kept, also one seen once, so the shares of a context's next words add up to one. Each carries its
 share of its context, quantised on a logarithmic scale. Levels are cut into parts by a hash of
 the entry, so common words spread over all parts. The parts are files that executors fetch once
 and map into memory; their size grows with the corpus on disk, not in memory.
@@ -32,7 +32,7 @@ from sluice.llm.words import Words, hash_words, mix
 END = np.uint64(0x0E0D)
 SLICE = 1 << 20
 PART_BYTES = 1 << 25
-# share of the probability that comes from kept n-grams of two and three words
+# share of the probability that comes from n-grams of two and three words
 WEIGHTS = (0.3, 0.5)
 
 
@@ -259,7 +259,7 @@ def _count(levels: list[Level], parts: int):
 
 
 def _merge(levels: list[Level]):
-    """Add up one part's counts and pack what is kept of it."""
+    """Add up one part's counts and pack them."""
     schema = pa.schema([("part", pa.int32()), ("n", pa.int64()), ("total", pa.int64()),
                         ("single", pa.int64()), ("payload", pa.binary())])
 
@@ -275,7 +275,6 @@ def _merge(levels: list[Level]):
         total, single = int(counts.sum()), int((counts == 1).sum())
         part, shares = table["part"][0].as_py(), np.empty(0)
         if levels:
-            entries, counts = entries[counts > 1], counts[counts > 1]
             above = levels[-1].counts_at((entries // np.uint64(levels[0].n)).astype(np.int64))
             shares = WEIGHTS[len(levels) - 1] * counts / above
         kept = counts if len(levels) < len(WEIGHTS) else counts[:0]
