@@ -71,9 +71,10 @@ def _join_blocks(threshold: float):
         dims = len(table["embedding"][0])
         flat = table["embedding"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
         vectors = flat.reshape(-1, dims)
-        low = np.flatnonzero(block == block.min())
-        high = np.flatnonzero(block == block.max())
-        within = block.min() == block.max()
+        low, high = (np.flatnonzero(block == table[side][0].as_py()) for side in ("low", "high"))
+        if not len(low) or not len(high):
+            return schema.empty_table()
+        within = table["low"][0] == table["high"][0]
         left = Rounded(vectors[low])
         right = left if within else Rounded(vectors[high])
         links, root = np.zeros(len(keys)), np.arange(len(keys))
