@@ -7,9 +7,9 @@ join runs in three steps, none of which can lose a link:
    into more buckets than that, some bucket is the same in both sets. Sets that share a whole
    bucket end up in one cluster; unrelated documents practically never do.
 2. *Tree join.* Each cluster, cut into blocks of bounded size, is joined in tasks. A signature
-   tree holds OR-combined shingle bitmaps and size ranges; pairs of nodes are walked down
-   together and dropped as soon as their largest possible overlap is too small. What is left
-   is compared exactly.
+   tree of one layer of leaves holds OR-combined shingle bitmaps and size ranges; each leaf is
+   tested against all later ones, and pairs whose largest possible overlap is too small are
+   dropped. What is left is compared exactly.
 3. *Components.* Tasks return only the links that connect sets not yet connected there, so a
    group of copies never turns into all of its pairs.
 
