@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.config import new_work_dir
+from sluice.llm.joins import join_per_key
 
 STEPS = 4096
 # larger components would let squared distances overflow 64 bits
@@ -173,22 +174,6 @@ def learn_codebooks(steps: DataFrame, parts: int = 8, entries: int = 16, rounds:
     return codebooks
 
 
-def _with_label_error(coded: DataFrame) -> DataFrame:
-    """Add ``label_error``, the sum of ``error`` over the rows of the same label.
-
-    Labels that hold a thousandth of the rows, at most a thousand, are sent to every task, so
-    their rows stay where they are; only the rows of other labels are shuffled.
-    """
-    totals = coded.groupBy(F.col("label").alias("total_label")).agg(
-        F.sum("error").alias("label_error"), F.count("*").alias("n"))
-    frequent = F.col("n") * 1000 >= coded.count()
-    hot, cold = (totals.where(which).drop("n") for which in (frequent, ~frequent))
-    same = F.expr("label <=> total_label")
-    return (coded.join(F.broadcast(hot), same)
-            .union(coded.join(F.broadcast(hot), same, "left_anti").join(cold, same))
-            .drop("total_label"))
-
-
 def compress_vectors(vectors: DataFrame, parts: int = 8, entries: int = 16, rounds: int = 6
                      ) -> DataFrame:
     """Short codes for embeddings (``vec_id``, ``embedding``, ``label``).
@@ -209,7 +194,10 @@ def compress_vectors(vectors: DataFrame, parts: int = 8, entries: int = 16, roun
                              f"vec_id long, label {label}, code string, error long")
     coded.write.parquet(f"{folder}/coded")
     digest = hashlib.sha256(",".join(map(str, codebooks.ravel())).encode()).hexdigest()
-    return _with_label_error(spark.read.parquet(f"{folder}/coded")).select(
+    coded = spark.read.parquet(f"{folder}/coded")
+    errors = coded.groupBy("label").agg(F.sum("error").alias("label_error"),
+                                        F.count("*").alias("n"))
+    return join_per_key(coded, errors, "label", "n").select(
         "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
 
 
