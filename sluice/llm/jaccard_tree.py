@@ -6,10 +6,10 @@ join runs in three steps, none of which can lose a link:
 1. *Partition.* Two linked sets differ in a limited number of shingles. When shingles are dealt
    into more buckets than that, some bucket is the same in both sets. Sets that share a whole
    bucket end up in one cluster; unrelated documents practically never do.
-2. *Tree join.* Each cluster, cut into blocks of bounded size, is joined in tasks. A signature
-   tree of one layer of leaves holds OR-combined shingle bitmaps and size ranges; each leaf is
-   tested against all later ones, and pairs whose largest possible overlap is too small are
-   dropped. What is left is compared exactly.
+2. *Tree join.* Each cluster, cut into blocks of bounded size, is joined in tasks. The nodes of a
+   signature tree hold OR-combined shingle bitmaps and size ranges. Pairs of nodes are walked down
+   together from the root, and a pair whose largest possible overlap is too small is dropped with
+   all below it. Sets in the leaves that are left are compared exactly.
 3. *Components.* Tasks return only the links that connect sets not yet connected there, so a
    group of copies never turns into all of its pairs.
 
@@ -19,19 +19,23 @@ Documents with equal shingle sets are joined once, whatever their number.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.config import new_work_dir
 from sluice.llm.components import connected_components
 from sluice.llm.words import Words, hash_words, key_column, mix, shingles
 
-CLASS_GROWTH = 1.2
+CLASS_GROWTH = 1.5
+# signatures a task gathers before it hands on those of different sets
+GATHERED = 1 << 21
 BLOCK_SHINGLES = 1 << 18
 LEAF = 32
+FAN = 8
 BITS = 2048
 
 
@@ -56,56 +60,115 @@ def _size_class(n: int) -> int:
     return int(np.log(n) / np.log(CLASS_GROWTH) + 1e-9)
 
 
+def _bucket_keys(runs: np.ndarray, differ: int, dense: int) -> np.ndarray:
+    """Keys of the buckets of a set; sets that differ in ``differ`` shingles share one at least.
+
+    There are more buckets than differences, so some are the same in both sets. Almost empty
+    buckets (fewer than ``dense`` shingles) say little. As long as they are no more than the spare
+    buckets, they can be left out: linked sets agree on more buckets than that. The same holds for
+    empty ones. A set with too many empty buckets is dealt out again in another way, as a linked
+    set with the same trouble is too.
+    """
+    spare = 2 + differ // 8
+    buckets = differ + spare + 1
+    out = []
+    for deal in range(4):
+        mixed = mix(runs ^ np.uint64(0xA5A5A5A5 + deal))
+        place = (mixed % np.uint64(buckets)).astype(np.int64)
+        held = np.bincount(place, minlength=buckets)
+        sums = _sums(mixed[np.argsort(place, kind="stable")], np.cumsum(np.append(0, held)))
+        keys = mix(mix(sums) + np.arange(buckets, dtype=np.uint64) + np.uint64(deal << 32))
+        if (held == 0).sum() <= spare:
+            return np.concatenate([*out, keys[held >= (
+                dense if (held < dense).sum() <= spare else 1)]])
+        out.append(keys[held > 0])
+    return np.concatenate([*out, keys])
+
+
 def bucket_signatures(runs: np.ndarray, percent: int) -> np.ndarray:
-    """Signatures of one shingle set, of which any two linked sets share at least one.
+    """Signatures of one shingle set, of which any two linked but different sets share one.
 
     If J >= p for sets of sizes a <= b, then b <= a / p and the sets differ in at most
-    a * (1 - p) / p shingles. Bucket counts depend on the size class of the smaller set, so a
-    set also signs for each lower class that a partner may be in. Almost empty buckets say
-    little; a set with few of them leaves them out, which the spare buckets make safe: linked
-    sets agree on more buckets than that.
+    a * (1 - p) / p shingles. That number is taken from the size class of the smaller set, so a
+    set also signs for each lower class that a partner may be in. Where it is one, one set is the
+    other without a shingle, and the keys are of whole sets; where it is none, there is no partner.
     """
     n = len(runs)
     smallest_partner = -(-n * percent // 100)
-    out = []
+    # a bucket holds about this many shingles
+    dense = (percent // (100 - percent) - 1) // 4 + 1
+    out = [runs[:0]]
     for level in range(_size_class(smallest_partner), _size_class(n) + 1):
-        top = CLASS_GROWTH ** (level + 1)
-        differ = int(top * (100 - percent) / percent + 1e-6)
-        spare = 2 + differ // 8
-        buckets = differ + spare + 1
-        mixed = mix(runs ^ np.uint64(0xA5A5A5A5))
-        place = (mixed % np.uint64(buckets)).astype(np.int64)
-        held = np.bincount(place, minlength=buckets)
-        order = np.argsort(place, kind="stable")
-        ends = np.cumsum(held)
-        sums = _sums(mixed[order], np.concatenate([[0], ends]))
-        salt = np.uint64(level + 1) << np.uint64(40)
-        keys = mix(mix(sums) + np.arange(buckets, dtype=np.uint64) + salt)
-        # a bucket holds percent / (100 - percent) shingles or somewhat fewer
-        sparse = held <= (percent // (100 - percent) - 1) // 4
-        out.append(keys[~sparse] if sparse.sum() <= spare else keys)
+        differ = int(CLASS_GROWTH ** (level + 1) * (100 - percent) / percent + 1e-6)
+        if differ > 1:
+            keys = _bucket_keys(runs, differ, dense)
+        elif differ:
+            mixed = mix(runs)
+            total = mixed.sum(keepdims=True)
+            keys = mix(np.concatenate([total, total - mixed]))
+        else:
+            continue
+        out.append(mix(keys + (np.uint64(level + 1) << np.uint64(40))))
     return np.concatenate(out)
 
 
-def _features(size: int, percent: int):
-    """Per document: set size, a key of the whole set, and its bucket signatures."""
+def _set_keys(runs: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """One key for each whole set."""
+    return mix(_sums(mix(runs), bounds) + np.diff(bounds).astype(np.uint64))
+
+
+def _features(size: int):
+    """Per document: set size and a key of the whole set."""
     schema = pa.schema([("doc_id", pa.int64()), ("n_shingles", pa.int64()),
-                        ("set_key", pa.int64()), ("signatures", pa.list_(pa.int64()))])
+                        ("set_key", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for words in hash_words(batch.column("text")):
                 runs, bounds = _sets(words, size)
-                counts = np.diff(bounds)
-                keys = mix(_sums(mix(runs), bounds) + counts.astype(np.uint64))
-                signed = [bucket_signatures(runs[a:b], percent) if b > a else runs[:0]
-                          for a, b in zip(bounds[:-1], bounds[1:])]
-                ends = np.cumsum([0] + [len(x) for x in signed])
                 yield pa.RecordBatch.from_arrays([
-                    batch.column("doc_id").slice(words.first_row, len(counts)),
-                    pa.array(counts.astype(np.int64)), key_column(keys),
-                    pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
-                                             key_column(np.concatenate(signed)))], schema=schema)
+                    batch.column("doc_id").slice(words.first_row, len(bounds) - 1),
+                    pa.array(np.diff(bounds)), key_column(_set_keys(runs, bounds))],
+                    schema=schema)
+    return run
+
+
+def _share_signatures(signed: list[np.ndarray], keys: list[int]) -> pa.RecordBatch:
+    """Rows (signature, set) that connect the given sets with each other and with others.
+
+    Each signature stays with one set. Other sets that have it are tied to that one by a signature
+    that only these two have, so a signature of very many sets costs a task one row.
+    """
+    owner = np.repeat(np.array(keys, np.uint64), [*map(len, signed)])
+    signature = np.concatenate([np.empty(0, np.uint64), *signed])
+    order = np.lexsort((owner, signature))
+    signature, owner = signature[order], owner[order]
+    first = np.ones(len(signature), bool)
+    first[1:] = signature[1:] != signature[:-1]
+    least = owner[first][np.cumsum(first) - 1]
+    tied = np.unique(np.stack([least, owner])[:, owner != least], axis=1)
+    knot = mix(mix(tied[0]) + tied[1])
+    return pa.RecordBatch.from_arrays(
+        [key_column(np.concatenate([signature[first], knot, knot])),
+         key_column(np.concatenate([owner[first], tied[0], tied[1]]))], ["signature", "set_key"])
+
+
+def _signatures(size: int, percent: int):
+    """Bucket signatures of the documents' sets, each with a set that has it."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signed, keys, held = [], [], 0
+        for batch in batches:
+            for words in hash_words(batch.column("text")):
+                runs, bounds = _sets(words, size)
+                for key, a, b in zip(_set_keys(runs, bounds), bounds[:-1], bounds[1:]):
+                    if b > a:
+                        signed.append(bucket_signatures(runs[a:b], percent))
+                        keys.append(key)
+                        held += len(signed[-1])
+                if held >= GATHERED:
+                    yield _share_signatures(signed, keys)
+                    signed, keys, held = [], [], 0
+        yield _share_signatures(signed, keys)
     return run
 
 
@@ -118,7 +181,7 @@ def _wanted_sets(size: int):
             expected = batch.column("set_key").to_numpy()
             for words in hash_words(batch.column("text")):
                 runs, bounds = _sets(words, size)
-                keys = mix(_sums(mix(runs), bounds) + np.diff(bounds).astype(np.uint64))
+                keys = _set_keys(runs, bounds)
                 rows = np.flatnonzero(
                     keys.view(np.int64) == expected[words.first_row:][:len(keys)])
                 took = words.first_row + rows
@@ -146,8 +209,29 @@ class _Forest:
         return self.parent
 
 
+class Nodes(NamedTuple):
+    """One layer of a signature tree: what each node's sets have in common."""
+
+    bits: np.ndarray  # OR of their shingle bitmaps
+    hidden: np.ndarray  # shingles of a set beyond its bits, at most
+    low: np.ndarray  # size of the smallest and of the largest set
+    high: np.ndarray
+
+    def joined(self, fan: int) -> Nodes:
+        """The layer above, ``fan`` nodes in each of its own."""
+        at = np.arange(0, len(self.low), fan)
+        return Nodes(np.bitwise_or.reduceat(self.bits, at), np.maximum.reduceat(self.hidden, at),
+                     np.minimum.reduceat(self.low, at), np.maximum.reduceat(self.high, at))
+
+    def at(self, rows) -> Nodes:
+        return Nodes(*(x[rows] for x in self))
+
+
 class SignatureTree:
-    """Shingle sets in leaves of similar sets, with OR-combined bitmaps and size ranges."""
+    """Shingle sets under nodes with OR-combined bitmaps and size ranges.
+
+    Sets that lie side by side should be similar, as they come under the same nodes.
+    """
 
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sets, self.percent = sets, percent
@@ -155,34 +239,46 @@ class SignatureTree:
         bits = np.zeros((len(sets), BITS), bool)
         at = np.repeat(np.arange(len(sets)), self.size)
         bits[at, (np.concatenate(sets) % np.uint64(BITS)).astype(np.int64)] = True
-        self.bits = np.packbits(bits, axis=1).view(np.uint64)
-        self.hidden = self.size - np.bitwise_count(self.bits).sum(axis=1, dtype=np.int64)
-        cuts = np.arange(0, len(sets), LEAF)
-        self.cuts = np.append(cuts, len(sets))
-        self.leaf_bits = np.bitwise_or.reduceat(self.bits, cuts, axis=0)
-        self.leaf_hidden = np.maximum.reduceat(self.hidden, cuts)
-        self.leaf_low = np.minimum.reduceat(self.size, cuts)
-        self.leaf_high = np.maximum.reduceat(self.size, cuts)
-
-    def _possible(self, one, many) -> np.ndarray:
-        """Whether (bitmap, hidden, low, high) of one node may link with each of many nodes.
+        bits = np.packbits(bits, axis=1).view(np.uint64)
+        hidden = self.size - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+        self.single = Nodes(bits, hidden, self.size, self.size)
+        self.cuts = np.append(np.arange(0, len(sets), LEAF), len(sets))
+        self.layers = [self.single.joined(LEAF)]
+        while len(self.layers[-1].low) > 1:
+            self.layers.append(self.layers[-1].joined(FAN))
+
+    def _possible(self, one: Nodes, other: Nodes) -> np.ndarray:
+        """Whether a set under one node may link with a set under the other.
 
         An overlap is at most the number of common bits plus the shingles that share a bit.
         """
-        (bits, hidden, low, high), (all_bits, all_hidden, lows, highs) = one, many
-        common = np.bitwise_count(bits & all_bits).sum(axis=1, dtype=np.int64)
-        overlap = np.minimum(common + np.minimum(hidden, all_hidden), np.minimum(high, highs))
-        return ((overlap * (100 + self.percent) >= self.percent * (low + lows))
-                & (high * 100 >= self.percent * lows) & (highs * 100 >= self.percent * low))
+        common = np.bitwise_count(one.bits & other.bits).sum(axis=-1, dtype=np.int64)
+        overlap = np.minimum(common + np.minimum(one.hidden, other.hidden),
+                             np.minimum(one.high, other.high))
+        return ((overlap * (100 + self.percent) >= self.percent * (one.low + other.low))
+                & (one.high * 100 >= self.percent * other.low)
+                & (other.high * 100 >= self.percent * one.low))
+
+    def near_leaves(self, depth: int, i: np.ndarray, j: np.ndarray) -> Iterator[tuple[int, int]]:
+        """Pairs of leaves that may hold linked sets, below the node pairs (i, j) of a layer."""
+        layer = self.layers[depth]
+        near = self._possible(layer.at(i), layer.at(j))
+        i, j = i[near], j[near]
+        if not depth:
+            yield from zip(i, j)
+            return
+        below = np.arange(FAN)
+        for start in range(0, len(i), 256):
+            left = (i[start:start + 256, None, None] * FAN + below[:, None]).repeat(FAN, axis=2)
+            right = (j[start:start + 256, None, None] * FAN + below).repeat(FAN, axis=1)
+            real = (left <= right) & (right < len(self.layers[depth - 1].low))
+            yield from self.near_leaves(depth - 1, left[real], right[real])
 
     def links(self) -> _Forest:
         """Connect all linked sets; sets already connected are not compared again."""
-        forest = _Forest(len(self.sets))
-        leaves = (self.leaf_bits, self.leaf_hidden, self.leaf_low, self.leaf_high)
-        for i in range(len(self.cuts) - 1):
-            near = self._possible([x[i] for x in leaves], [x[i:] for x in leaves])
-            for j in i + np.flatnonzero(near):
-                self._join_leaves(forest, i, j)
+        forest, root = _Forest(len(self.sets)), np.zeros(1, np.int64)
+        for i, j in self.near_leaves(len(self.layers) - 1, root, root):
+            self._join_leaves(forest, i, j)
         return forest
 
     def _join_leaves(self, forest: _Forest, i: int, j: int) -> None:
@@ -192,9 +288,7 @@ class SignatureTree:
             left = other[(other > x) & (roots[other] != roots[x])]
             if not len(left):
                 continue
-            mine = (self.bits[x], self.hidden[x], self.size[x], self.size[x])
-            theirs = (self.bits[left], self.hidden[left], self.size[left], self.size[left])
-            left = left[self._possible(mine, theirs)]
+            left = left[self._possible(self.single.at(x), self.single.at(left))]
             if not len(left):
                 continue
             joined = np.concatenate([self.sets[y] for y in left])
@@ -226,13 +320,10 @@ def _join_block(percent: int):
     return run
 
 
-def _candidate_clusters(groups: DataFrame) -> DataFrame:
+def _candidate_clusters(signed: DataFrame) -> DataFrame:
     """Distinct sets that share a bucket signature, directly or through others."""
-    from pyspark.sql import Window
-
-    signed = groups.select(F.explode("signatures").alias("signature"), "set_key")
-    links = (signed.withColumn("least", F.min("set_key").over(Window.partitionBy("signature")))
-             .where("set_key <> least").select("set_key", "least"))
+    least = F.min("set_key").over(Window.partitionBy("signature"))
+    links = signed.withColumn("least", least).where("set_key <> least").select("set_key", "least")
     return connected_components(links).toDF("set_key", "cluster")
 
 
@@ -267,14 +358,17 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
     spark = docs.sparkSession
     folder = new_work_dir(spark, "jaccard")
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    docs.mapInArrow(_features(size, percent), "doc_id long, n_shingles long, set_key long, "
-                    "signatures array<long>").write.parquet(f"{folder}/features")
+    docs.mapInArrow(_features(size), "doc_id long, n_shingles long, set_key long").write.parquet(
+        f"{folder}/features")
     features = spark.read.parquet(f"{folder}/features")
     groups = features.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("least_id"), F.any_value("signatures").alias("signatures"))
-    clusters = _candidate_clusters(groups)
-    chosen = groups.select("set_key", "least_id").join(clusters, "set_key")
-    sets = (docs.join(chosen.withColumnRenamed("least_id", "doc"), F.expr("doc_id <=> doc"))
+        F.min("doc_id").alias("least_id"))
+    clusters = _candidate_clusters(docs.select("text").mapInArrow(
+        _signatures(size, percent), "signature long, set_key long"))
+    # written, so that its size is known and texts are only shuffled when it is large
+    groups.join(clusters, "set_key").withColumnRenamed("least_id", "doc").write.parquet(
+        f"{folder}/chosen")
+    sets = (docs.join(spark.read.parquet(f"{folder}/chosen"), F.expr("doc_id <=> doc"))
             .select("set_key", "cluster", "text")
             .mapInArrow(_wanted_sets(size), "set_key long, cluster long, shingles binary"))
     sets.write.parquet(f"{folder}/sets")

@@ -138,7 +138,7 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     counts = np.diff(words.bounds)
     n = len(words.hashes)
     runs = np.zeros(n, np.uint64)
-    for k in range(size):
+    for k in range(min(size, n)):
         part = words.hashes[k:] * np.uint64(2 * k + 3)
         runs[:n - k] = mix(runs[:n - k] + part)
     rows = words.rows()

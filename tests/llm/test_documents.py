@@ -75,6 +75,56 @@ def test_near_copies_may_differ_in_size_as_far_as_the_limit_allows(spark, small,
     assert [tuple(r) for r in got] == [(0, small, 0), (1, large, 0)]
 
 
+def test_sets_of_any_size_share_a_signature_with_their_partners():
+    random_ = np.random.default_rng(2)
+    for percent in (80, 90):
+        for n in [*range(1, 60), 150, 400]:
+            for _ in range(20):
+                base = random_.integers(0, 1 << 63, 2 * n).astype(np.uint64)
+                changed = random_.integers(0, n // 4 + 1)
+                one, other = base[:n], base[changed:n + random_.integers(0, changed + 1)]
+                common = len(np.intersect1d(one, other))
+                if common in (0, len(one) + len(other) - common):
+                    continue
+                if 100 * common >= percent * (len(one) + len(other) - common):
+                    signed = [jaccard_tree.bucket_signatures(x, percent) for x in (one, other)]
+                    assert len(np.intersect1d(*signed)), (percent, n, changed)
+
+
+def test_unrelated_short_texts_share_no_signature():
+    random_ = np.random.default_rng(6)
+    for percent, n in ((80, 1), (80, 3), (80, 5), (80, 8), (90, 1), (90, 8), (90, 12), (80, 30)):
+        signed = [np.unique(jaccard_tree.bucket_signatures(
+            random_.integers(0, 1 << 63, n).astype(np.uint64), percent)) for _ in range(2000)]
+        assert len(np.unique(np.concatenate(signed))) == sum(map(len, signed)), (percent, n)
+
+
+def test_a_part_of_very_short_texts_alone(spark):
+    texts = ["a b", "A  b", "c", None, "a b c"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = jaccard_tree.jaccard_components(rows.repartition(5), 5, 80).collect()
+    assert {r.doc_id: r.component_id for r in got} == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4}
+
+
+def test_signature_tree_equals_all_pairs():
+    random_ = np.random.default_rng(9)
+    sets = []
+    for _ in range(150):  # families of like sets, more than one layer of nodes
+        base = random_.integers(0, 1 << 63, random_.integers(5, 60)).astype(np.uint64)
+        sets += [np.unique(base[random_.random(len(base)) < 0.93]) for _ in range(6)]
+    sets = sorted((s for s in sets if len(s)), key=len)
+    tree = jaccard_tree.SignatureTree(sets, 80)
+    root = np.arange(len(sets))
+    for i, j in combinations(range(len(sets)), 2):
+        common = len(np.intersect1d(sets[i], sets[j], assume_unique=True)) if (
+            len(sets[i]) * 5 >= len(sets[j]) * 4) else 0
+        if 100 * common >= 80 * (len(sets[i]) + len(sets[j]) - common):
+            root[root == root[j]] = root[i]
+    got = tree.links().roots()
+    assert len(tree.layers) > 2
+    assert len(set(zip(root, got))) == len(set(root)) == len(set(got))
+
+
 def test_common_lines_go_everywhere_and_runs_are_merged(spark, docs, no_docs, tmp_path):
     got = line_runs.drop_repeated_lines(docs, 2)
     assert sorted(got.columns) == sorted([*docs.columns, "n_dropped"])
