@@ -158,7 +158,8 @@ def _score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lists = {c: batch.column(c) for c in ("item_words", "words")}
         items, texts = ([x.values.to_numpy() for x in lists[c]] for c in lists)
-        order = np.argsort([len(t) for t in texts], kind="stable")
+        # longest first, so that the first passage of a part sets its width
+        order = np.argsort([-len(t) for t in texts], kind="stable")
         scores, ends = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
         start = 0
         while start < len(order):

@@ -138,11 +138,14 @@ def drop_repeated_lines(docs: DataFrame, min_docs: int = 10, batches: int = 4) -
         runs.add(keys.where(F.col("batch") == batch).select("key"))
     dropped = (keys.join(runs.frequent(), "key").groupBy(F.col("doc_id").alias("dropped_from"))
                .agg(F.collect_set("key").alias("dropped_keys")))
-    kept = without_lines(F.col("text"), F.col("dropped_keys"))
+    kept = without_lines(F.col("doc.text"), F.col("dropped_keys"))
     names = [c for c in docs.columns if c not in ("text", "n_lines", "n_dropped")]
-    return (docs.join(dropped, F.expr("doc_id <=> dropped_from"), "left")
+    # in a struct, columns of any name stay apart from those added here
+    return (docs.select(F.struct("*").alias("doc"))
+            .join(dropped, F.expr("doc.doc_id <=> dropped_from"), "left")
             .withColumn("kept_lines", kept)
-            .select(*names, "kept_lines.text", "kept_lines.n_lines", "kept_lines.n_dropped"))
+            .select(*[F.col("doc")[c].alias(c) for c in names],
+                    "kept_lines.text", "kept_lines.n_lines", "kept_lines.n_dropped"))
 
 
 def run_repeated_line_removal(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -146,11 +146,13 @@ def drop_repeated_passages(docs: DataFrame, min_words: int = 20) -> DataFrame:
     repeated = (units.join(firsts, "digest").where("doc_id > keeper")
                 .groupBy(F.col("doc_id").alias("repeats_in"))
                 .agg(F.collect_list(F.struct("digest", "keeper")).alias("repeats")))
-    cut = _cut_out(F.col("text"), F.col("doc_id"), F.col("repeats.digest"),
+    cut = _cut_out(F.col("doc.text"), F.col("doc.doc_id"), F.col("repeats.digest"),
                    F.col("repeats.keeper"), min_words)
     names = [c for c in docs.columns if c not in ("text", "removed")]
-    return (docs.join(repeated, F.expr("doc_id = repeats_in"), "left").withColumn("cut", cut)
-            .select(*names, "cut.text", "cut.removed"))
+    # in a struct, columns of any name stay apart from those added here
+    return (docs.select(F.struct("*").alias("doc"))
+            .join(repeated, F.expr("doc.doc_id = repeats_in"), "left").withColumn("cut", cut)
+            .select(*[F.col("doc")[c].alias(c) for c in names], "cut.text", "cut.removed"))
 
 
 def run_repeated_passage_removal(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.words import hash_words
@@ -143,16 +143,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, fit_rows: int = 20_000) ->
     return fit(rows["terms"].combine_chunks(), rows["toxic"].to_numpy().astype(float))
 
 
-def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``score``, the probability (0 to 1) that the text is toxic.
-
-    Null and empty texts get the base rate. An existing ``score`` column is replaced.
-    """
+def toxicity(text: Column, model: Model) -> Column:
+    """Probability (0 to 1) that a text is toxic; null and empty texts get the base rate."""
     @F.arrow_udf("double")
-    def score(text: pa.Array) -> pa.Array:
-        return pa.array(predict(model, text))
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(predict(model, texts))
 
-    return docs.withColumn("score", score(F.col("text").cast("string")))
+    return score(text.cast("string"))
+
+
+def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
+    """``docs`` with :func:`toxicity` of ``text`` as ``score``, replacing a column of that name."""
+    return docs.withColumn("score", toxicity(F.col("text"), model))
 
 
 def held_out(column: str = "doc_id", folds: int = 4, fold: int = 2):

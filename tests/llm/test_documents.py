@@ -140,6 +140,30 @@ def test_common_lines_go_everywhere_and_runs_are_merged(spark, docs, no_docs, tm
     assert len(runs._runs()) < 4
 
 
+def test_columns_of_any_name_pass_through(spark):
+    names = ["dropped_from", "dropped_keys", "kept_lines", "repeats_in", "repeats", "cut", "doc"]
+    docs = spark.createDataFrame([(k, "same\nx", *names) for k in range(3)],
+                                 ["doc_id", "text", *names])
+    for got in (line_runs.drop_repeated_lines(docs, 3), passages.drop_repeated_passages(docs)):
+        assert {tuple(r[n] for n in names) for r in got.collect()} == {tuple(names)}
+
+
+def test_long_passages_are_aligned_apart_from_short_ones():
+    items = [np.arange(1, 30)] * 40
+    texts = [np.arange(k % 7, 40) for k in range(39)] + [np.arange(20_000)]
+    batch = pa.RecordBatch.from_pydict({
+        "doc_id": list(range(40)), "item_id": [1] * 40, "first_word": [0] * 40,
+        "item_words": [x.tolist() for x in items], "words": [x.tolist() for x in texts]})
+    sizes, align = [], decontamination.align
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(decontamination, "align", lambda i, t: (
+            sizes.append(len(t) * max(map(len, t))), align(i, t))[1])
+        (got,) = decontamination._score(iter([batch]))
+    assert max(sizes) <= max(20_000, decontamination.CELLS // 8)
+    want = [align([i], [t])[0][0] / (decontamination.MATCH * 29) for i, t in zip(items, texts)]
+    assert got.column("similarity").to_pylist() == want
+
+
 def test_repeated_passages_keep_the_first_and_original_offsets(spark, no_docs):
     passage = "Éa " + " ".join(BASE[:25]) + ". " + " ".join(BASE[25:]) + "."
     texts = {1: f"Start here. {passage} Tail one.", 2: f"Other é start. {passage} Tail two.",
