@@ -17,33 +17,46 @@ from sluice.llm.decontamination import find_leaks
 from sluice.llm.jaccard_tree import jaccard_components
 from sluice.llm.line_runs import drop_repeated_lines
 from sluice.llm.piece_table import encode_documents
-from sluice.llm.toxicity import fit_toxicity, held_out, score_toxicity
+from sluice.llm.toxicity import fit_toxicity, held_out, toxicity
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a toxicity score below 0.3."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out())
     model = fit_toxicity(docs, labels)
-    scored = score_toxicity(docs, model)
-    return scored.where("score < 0.3").select(*docs.columns)
+    return docs.where(toxicity(F.col("text"), model) < 0.3)
 
 
 def drop_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the lines that ten or more of them hold."""
-    return drop_repeated_lines(docs, 10).withColumn(
-        "n_chars", F.length("text").cast("long")).select(*docs.columns)
+    others = [c for c in docs.columns if c != "text"]
+    kept = drop_repeated_lines(docs.select("doc_id", "text", F.struct(*others).alias("others")), 10)
+    found = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return kept.select(*[(found[c] if c in found else F.col("others")[c]).alias(c)
+                         for c in docs.columns])
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-copy group (five words, 80 %).
 
-    Of rows with the same id and text one stays.
+    Of rows with the same id and text one stays. Rows that share an id, or have none, are kept if one
+    of them is. Ids to drop are few and written first: while they
+    fit into a broadcast, no text is shuffled.
     """
-    groups = jaccard_components(docs, 5, 80)
-    kept = groups.where("doc_id <=> component_id").select(F.col("doc_id").alias("kept_id"))
-    return (docs.join(kept.distinct(), F.expr("doc_id <=> kept_id"), "left_semi")
-            .withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"])
-            .select(*docs.columns))
+    folder = new_work_dir(spark, "near-copies")
+    jaccard_components(docs, 5, 80).groupBy("doc_id").agg(
+        F.count("*").alias("near_copy_rows"),
+        F.bool_or(F.expr("doc_id <=> component_id")).alias("near_copy_kept")
+    ).where("near_copy_rows > 1 OR NOT near_copy_kept").withColumnRenamed(
+        "doc_id", "near_copy_id").write.parquet(folder)
+    odd = spark.read.parquet(folder)
+    kept = odd.where("near_copy_kept")
+    repeated = docs.join(kept, docs["doc_id"].eqNullSafe(kept["near_copy_id"]), "left_semi")
+    once = (repeated.select(F.struct("*").alias("doc"))
+            .withColumn("text_key", F.xxhash64("doc.text"))
+            .withColumn("id", F.col("doc.doc_id")).dropDuplicates(["id", "text_key"])
+            .select(*[F.col("doc")[c].alias(c) for c in docs.columns]))
+    return docs.join(odd, docs["doc_id"].eqNullSafe(odd["near_copy_id"]), "left_anti").union(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
