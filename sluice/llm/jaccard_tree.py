@@ -18,6 +18,7 @@ Documents with equal shingle sets are joined once, whatever their number.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,7 +34,7 @@ from sluice.llm.words import Words, hash_words, key_column, mix, shingles
 CLASS_GROWTH = 1.5
 # signatures a task gathers before it hands on those of different sets
 GATHERED = 1 << 21
-BLOCK_SHINGLES = 1 << 18
+BLOCK_SHINGLES = 1 << 19
 LEAF = 32
 FAN = 8
 BITS = 2048
@@ -148,9 +149,12 @@ def _share_signatures(signed: list[np.ndarray], keys: list[int]) -> pa.RecordBat
     least = owner[first][np.cumsum(first) - 1]
     tied = np.unique(np.stack([least, owner])[:, owner != least], axis=1)
     knot = mix(mix(tied[0]) + tied[1])
+    signature = np.concatenate([signature[first], knot, knot])
+    owner = np.concatenate([owner[first], tied[0], tied[1]])
+    # rows of one set side by side take less space in a shuffle
+    order = np.argsort(owner, kind="stable")
     return pa.RecordBatch.from_arrays(
-        [key_column(np.concatenate([signature[first], knot, knot])),
-         key_column(np.concatenate([owner[first], tied[0], tied[1]]))], ["signature", "set_key"])
+        [key_column(signature[order]), key_column(owner[order])], ["signature", "set_key"])
 
 
 def _signatures(size: int, percent: int):
@@ -174,8 +178,6 @@ def _signatures(size: int, percent: int):
 
 def _wanted_sets(size: int):
     """Shingle sets, as packed bytes, of the rows whose set is the expected one."""
-    schema = pa.schema([("set_key", pa.int64()), ("cluster", pa.int64()), ("shingles", pa.binary())])
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             expected = batch.column("set_key").to_numpy()
@@ -186,9 +188,9 @@ def _wanted_sets(size: int):
                     keys.view(np.int64) == expected[words.first_row:][:len(keys)])
                 took = words.first_row + rows
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(expected[took]), batch.column("cluster").take(pa.array(took)),
+                    pa.array(expected[took]), batch.column("places").take(pa.array(took)),
                     pa.array([runs[bounds[r]:bounds[r + 1]].tobytes() for r in rows],
-                             pa.binary())], schema=schema)
+                             pa.binary())], ["set_key", "places", "shingles"])
     return run
 
 
@@ -327,22 +329,36 @@ def _candidate_clusters(signed: DataFrame) -> DataFrame:
     return connected_components(links).toDF("set_key", "cluster")
 
 
-def _blocks(sets: DataFrame) -> DataFrame:
-    """Give each set the blocks it is joined in, each of about BLOCK_SHINGLES shingles.
+def _places(sets: DataFrame, percent: int) -> DataFrame:
+    """Give each set (``set_key``, ``cluster``, ``size``) its ``places``: the blocks it is joined
+    in, each of about BLOCK_SHINGLES shingles, and its cluster there.
 
-    A large cluster is cut into g blocks and joined block against block; small clusters share
-    a block, where the tree keeps them apart.
+    A large cluster is first cut into bands of set sizes. Linked sets are in the same or in
+    neighbouring bands, so each set also joins the band above its own. A band that is still too
+    large is cut into blocks that are joined block against block. Small clusters share a block,
+    where the tree keeps them apart.
     """
-    total = F.sum(F.length("shingles") / 8)
-    sizes = sets.groupBy("cluster").agg(F.ceil(total / BLOCK_SHINGLES).cast("int").alias("cuts"))
-    small = sets.agg(F.ceil(total / BLOCK_SHINGLES).cast("int").alias("bins"))
-    bins = small.first()["bins"] or 1
+    def cuts(table: DataFrame, key: str) -> DataFrame:
+        sizes = table.groupBy(key).agg(
+            F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("cuts"))
+        return table.join(sizes, key)
+
+    # a little wider than the largest ratio of linked sets, so that rounding can't part them
+    width = math.log(100 / percent) * 1.000001
+    band = F.floor(F.log("size") / width)
+    banded = cuts(sets, "cluster").select("set_key", "size", F.explode(
+        F.when(F.col("cuts") > 1, F.array(F.xxhash64("cluster", band),
+                                          F.xxhash64("cluster", band + 1)))
+        .otherwise(F.array("cluster"))).alias("cluster"))
+    bins = sets.agg(F.ceil(F.sum("size") / BLOCK_SHINGLES)).first()[0] or 1
     cut = F.expr("int(pmod(xxhash64(set_key, 1), cuts))")
     pairs = F.transform(F.sequence(F.lit(0), F.col("cuts") - 1),
                         lambda k: F.xxhash64("cluster", F.least("cut", k), F.greatest("cut", k)))
-    return (sets.join(sizes, "cluster").withColumn("cut", cut)
-            .withColumn("block", F.explode(F.when(F.col("cuts") > 1, pairs).otherwise(
-                F.array(F.pmod(F.xxhash64("cluster"), F.lit(bins)))))))
+    blocks = F.when(F.col("cuts") > 1, pairs).otherwise(
+        F.array(F.pmod(F.xxhash64("cluster"), F.lit(bins))))
+    return (cuts(banded, "cluster").withColumn("cut", cut)
+            .select("set_key", "cluster", F.explode(blocks).alias("block"))
+            .groupBy("set_key").agg(F.collect_list(F.struct("block", "cluster")).alias("places")))
 
 
 def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -362,18 +378,19 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
         f"{folder}/features")
     features = spark.read.parquet(f"{folder}/features")
     groups = features.where("n_shingles > 0").groupBy("set_key").agg(
-        F.min("doc_id").alias("least_id"))
+        F.min("doc_id").alias("least_id"), F.max("n_shingles").alias("size"))
     clusters = _candidate_clusters(docs.select("text").mapInArrow(
         _signatures(size, percent), "signature long, set_key long"))
+    groups.join(clusters, "set_key").write.parquet(f"{folder}/chosen")
+    chosen = spark.read.parquet(f"{folder}/chosen")
     # written, so that its size is known and texts are only shuffled when it is large
-    groups.join(clusters, "set_key").withColumnRenamed("least_id", "doc").write.parquet(
-        f"{folder}/chosen")
-    sets = (docs.join(spark.read.parquet(f"{folder}/chosen"), F.expr("doc_id <=> doc"))
-            .select("set_key", "cluster", "text")
-            .mapInArrow(_wanted_sets(size), "set_key long, cluster long, shingles binary"))
-    sets.write.parquet(f"{folder}/sets")
-    blocks = _blocks(spark.read.parquet(f"{folder}/sets"))
-    links = (blocks.select("block", "set_key", "cluster", "shingles").groupBy("block")
+    (chosen.select("set_key", F.col("least_id").alias("doc"))
+     .join(_places(chosen, percent), "set_key").write.parquet(f"{folder}/places"))
+    places = spark.read.parquet(f"{folder}/places")
+    sets = (docs.join(places, F.expr("doc_id <=> doc")).select("set_key", "places", "text")
+            .mapInArrow(_wanted_sets(size), """set_key long,
+                places array<struct<block: long, cluster: long>>, shingles binary"""))
+    links = (sets.select("set_key", "shingles", F.inline("places")).groupBy("block")
              .applyInArrow(_join_block(percent), "a long, b long"))
     linked = connected_components(links).toDF("set_key", "component")
     named = (groups.select("set_key", "least_id").join(linked, "set_key", "left")
