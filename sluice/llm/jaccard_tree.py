@@ -18,6 +18,7 @@ Documents with equal shingle sets are joined once, whatever their number.
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -31,7 +32,9 @@ from sluice.config import new_work_dir
 from sluice.llm.components import connected_components
 from sluice.llm.words import Words, hash_words, key_column, mix, shingles
 
-CLASS_GROWTH = 1.5
+CLASS_GROWTH = 1.15
+# buckets beyond the largest number of differences, as a share of it
+SPARE = 0.4
 # signatures a task gathers before it hands on those of different sets
 GATHERED = 1 << 21
 BLOCK_SHINGLES = 1 << 19
@@ -64,26 +67,26 @@ def _size_class(n: int) -> int:
 def _bucket_keys(runs: np.ndarray, differ: int, dense: int) -> np.ndarray:
     """Keys of the buckets of a set; sets that differ in ``differ`` shingles share one at least.
 
-    There are more buckets than differences, so some are the same in both sets. Almost empty
-    buckets (fewer than ``dense`` shingles) say little. As long as they are no more than the spare
-    buckets, they can be left out: linked sets agree on more buckets than that. The same holds for
-    empty ones. A set with too many empty buckets is dealt out again in another way, as a linked
-    set with the same trouble is too.
+    There are more buckets than differences, so some are the same in both sets. A bucket with
+    fewer than ``dense`` shingles says little: one common phrase may fill it. As long as such
+    buckets are no more than the spare ones they can be left out, for linked sets agree on more
+    buckets than that. Otherwise the set is dealt out again in another way, and at last smaller
+    buckets count too. A linked set has the same trouble and follows, or has none, and then its
+    full buckets are enough.
     """
-    spare = 2 + differ // 8
+    spare = 2 + int(SPARE * differ)
     buckets = differ + spare + 1
     out = []
-    for deal in range(4):
+    for least, deal in itertools.product((dense, 1, 0), range(3)):
         mixed = mix(runs ^ np.uint64(0xA5A5A5A5 + deal))
         place = (mixed % np.uint64(buckets)).astype(np.int64)
         held = np.bincount(place, minlength=buckets)
         sums = _sums(mixed[np.argsort(place, kind="stable")], np.cumsum(np.append(0, held)))
         keys = mix(mix(sums) + np.arange(buckets, dtype=np.uint64) + np.uint64(deal << 32))
-        if (held == 0).sum() <= spare:
-            return np.concatenate([*out, keys[held >= (
-                dense if (held < dense).sum() <= spare else 1)]])
-        out.append(keys[held > 0])
-    return np.concatenate([*out, keys])
+        out.append(keys[held >= least])
+        if buckets - len(out[-1]) <= spare:
+            break
+    return np.concatenate(out)
 
 
 def bucket_signatures(runs: np.ndarray, percent: int) -> np.ndarray:
@@ -96,8 +99,7 @@ def bucket_signatures(runs: np.ndarray, percent: int) -> np.ndarray:
     """
     n = len(runs)
     smallest_partner = -(-n * percent // 100)
-    # a bucket holds about this many shingles
-    dense = (percent // (100 - percent) - 1) // 4 + 1
+    dense = max(2, percent // (100 - percent) // 3)
     out = [runs[:0]]
     for level in range(_size_class(smallest_partner), _size_class(n) + 1):
         differ = int(CLASS_GROWTH ** (level + 1) * (100 - percent) / percent + 1e-6)
