@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, functions as F
 
 from sluice import schemas as S
-from sluice.functions.json import (has_key, is_json_object, is_parsed_object, parse_object,
-                                   typed, with_parsed)
+from sluice.functions.json import (has_key, is_parsed_object, parse_map, parse_object,
+                                   parse_record, typed, with_parsed)
 from sluice.functions.text import blank_to_null, is_blank, not_blank
 from sluice.functions.times import digits_only
 
@@ -48,9 +48,9 @@ def decode_events(lines: DataFrame, line: str = "line") -> DataFrame:
     (typed struct, null when absent) and ``body`` (event_name, event_type, parameters, utm).
     """
     keep = [c for c in lines.columns if c != line]
-    ev = F.from_json(F.col(line), S.event_wire_schema())
     return (
-        with_parsed(lines.where(is_json_object(F.col(line))), keep, ev, "_ev")
+        with_parsed(lines, keep, parse_record(F.col(line), S.event_wire_schema()), "_ev")
+        .where(is_parsed_object(F.col("_ev")))
         .select(
             *keep,
             F.col("_ev.uuid").alias("uuid"),
@@ -137,15 +137,15 @@ DOLLAR_ONLY_FIELDS = [
 def decode_tracking_logs(topic: DataFrame, value: str = "value") -> DataFrame:
     """Tracking-log messages decoded with leaves as text; non-objects dropped."""
     keep = [c for c in topic.columns if c != value]
-    return with_parsed(topic.where(is_json_object(F.col(value))), keep,
-                       F.from_json(F.col(value), S.tracking_wire_schema()), "log")
+    log = parse_record(F.col(value), S.tracking_wire_schema())
+    return with_parsed(topic, keep, log, "log").where(is_parsed_object(F.col("log")))
 
 
 def normalize_tracking_log(logs: DataFrame) -> DataFrame:
     """Resolve identity aliases and `$` fields of decoded tracking logs in one projection.
 
-    token is the header's distinct_id and user_name its token; platform falls back to the log's
-    own channel; app_version to `$app_version`; 19 fields come only from `$name`.
+    token is the header's distinct_id and user_name its token; platform falls back to the
+    header's channel; app_version to `$app_version`; 19 fields come only from `$name`.
     All read the original header, so no alias feeds another.
     """
     h = F.col("log.properties.header")
@@ -156,7 +156,7 @@ def normalize_tracking_log(logs: DataFrame) -> DataFrame:
         F.col("log.server_time").try_cast("bigint").alias("server_time"),
         h.getField("distinct_id").alias("token"),
         h.getField("token").alias("user_name"),
-        F.coalesce(h.getField("platform"), F.col("log.channel")).alias("platform"),
+        F.coalesce(h.getField("platform"), h.getField("channel")).alias("platform"),
         h.getField("visitor_id").alias("visitor_id"),
         *[h.getField("$" + name).alias(name) for name in DOLLAR_ONLY_FIELDS],
         F.coalesce(h.getField("app_version"), h.getField("$app_version")).alias("app_version"),
@@ -204,7 +204,6 @@ def clean_numeric_columns(df: DataFrame, columns, default: int | None = 0) -> Da
 
 def coerce_map_records(df: DataFrame, value: str = "value") -> DataFrame:
     """Coerce loosely typed receipt records: blank text null, bad longs -1, blank doubles 0.0."""
-    m = F.from_json(F.col(value), "map<string,string>")
     keep = [c for c in df.columns if c != value]
 
     def text(name):
@@ -219,10 +218,8 @@ def coerce_map_records(df: DataFrame, value: str = "value") -> DataFrame:
         raw = F.element_at(F.col("_m"), F.lit(name))
         return F.when(is_blank(raw), F.lit(0.0)).otherwise(raw.try_cast("double"))
 
-    # The map parse is null exactly when the value is not one JSON object: one parse serves
-    # as both the validity test and the fields.
     return (
-        with_parsed(df, keep, m, "_m").where(F.col("_m").isNotNull())
+        with_parsed(df, keep, parse_map(F.col(value)), "_m").where(F.col("_m").isNotNull())
         .select(
             *keep,
             text("primary_key").alias("primary_key"),

@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sluice import schemas as S
 from sluice.config import SHANGHAI, new_work_dir
-from sluice.functions.json import (is_parsed_object, parse_object, parse_text_fields, typed,
-                                   with_parsed)
+from sluice.functions.json import is_parsed_object, parse_object, typed, with_parsed
 from sluice.functions.text import not_blank
 from sluice.functions.times import (digits_only, epoch_ms_in_range, lenient_epoch_text,
                                     local_ntz_from_ms, local_ntz_from_ts, local_text_from_ts,
@@ -99,12 +98,11 @@ def decode_order_items(batch: DataFrame, topic: str | None = "std_order_item") -
 
 def message_fields(batch: DataFrame, topic: str, fields) -> DataFrame:
     """Messages of ``topic`` with non-blank values, parsed once into text fields ``_p``, plus
-    their top-level keys ``_keys`` (null unless the value is one JSON object) and ``_obj``."""
+    their top-level keys ``_keys`` and whether the value is one JSON object, ``_obj``."""
     df = batch.where((F.col("topic") == topic) & not_blank(F.col("value")))
-    keyed = with_parsed(df, MESSAGE_COLUMNS, F.json_object_keys(F.col("value")), "_keys")
-    parsed = F.when(F.col("_keys").isNotNull(), parse_text_fields(F.col("value"), fields))
-    return (with_parsed(keyed, [*MESSAGE_COLUMNS, "_keys"], parsed, "_p")
-            .withColumn("_obj", F.col("_keys").isNotNull()))
+    parsed = with_parsed(df, MESSAGE_COLUMNS, parse_object(F.col("value"), fields), "_p")
+    return (with_parsed(parsed, [*MESSAGE_COLUMNS, "_p"], F.json_object_keys(F.col("value")),
+                        "_keys").withColumn("_obj", is_parsed_object(F.col("_p"))))
 
 
 def epoch_text_field(name: str, clock: Column, absent_is_clock: bool) -> Column:

@@ -146,7 +146,7 @@ def test_tracking_header_aliases(spark):
     df = spark.createDataFrame([(log,)], "value string")
     r = R.normalize_tracking_log(R.decode_tracking_logs(df)).first()
     assert (r.token, r.user_name, r.platform, r.os, r.app_version, r.server_time) == (
-        "d", "t", "web", None, "2", 5)
+        "d", "t", "other", None, "2", 5)
 
 
 def test_gcm_mode_round_trips_and_hides_equal_values(spark):

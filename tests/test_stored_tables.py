@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from oracle import data_dir
 from sluice.functions.json import is_json_object, is_parsed_object, parse_object
 from sluice.functions.times import digits_only
+from sluice.operators.records import coerce_map_records, decode_events, decode_tracking_logs
 from sluice.plans import landing, orders, text
+from sluice.schemas import TOPIC_DDL
 from sluice.sinks.tables import LandingTable
 
 STREAMED = {
@@ -45,7 +47,7 @@ def test_table_opened_without_catalog_entries_keeps_its_rows(spark, tmp_path):
 def test_exactly_one_json_object_is_a_record(spark):
     # made-up payloads, most of them broken on purpose
     good = ['{"a":"1"}', ' {"a":1} ', '{"a":{"b":[1]}}', "{}"]
-    bad = ['{"a":"1"} xyz', '{"a":"1"}{"a":"2"}', '{"a":"1"},{"a":"2"}', "{'a':'1'}",
+    bad = ['{"a":"1"}]', '{"a":"1"}] xyz', '{"a":"1"} xyz', '{"a":"1"}{"a":"2"}', '{"a":"1"},{"a":"2"}', "{'a':'1'}",
            '{"a":NaN}', "[{}]", "null", "", " ", "{bad", '{"a":1', "1", None]
     rows = spark.createDataFrame([(v, v in good) for v in good + bad], "v string, want boolean")
     both = rows.select("v", "want", F.coalesce(is_json_object(F.col("v")), F.lit(False)).alias("x"),
@@ -53,6 +55,20 @@ def test_exactly_one_json_object_is_a_record(spark):
     assert [r for r in both.collect() if not r.want == r.x == r.y] == []
 
 
+def test_all_decoders_take_exactly_one_object(spark):
+    # made-up payloads: only the first is one object
+    values = ['{"primary_key":"k"}', '{"primary_key":"k"}{"primary_key":"l"}',
+              '{"primary_key":"k"} xyz', '{"primary_key":"k"}]', "[]"]
+    rows = spark.createDataFrame(
+        [(k, "note_send", 0, k, None, v) for k, v in enumerate(values)], TOPIC_DDL)
+    sends = landing.decode_sends(rows, F.current_timestamp()).where("_status = 'ok'")
+    receipts = coerce_map_records(rows)
+    assert [r.message_id for r in sends.collect()] == [0]
+    assert [r.message_id for r in receipts.collect()] == [0]
+    assert [r.message_id for r in decode_events(rows, "value").collect()] == [0]
+    assert [r.message_id for r in decode_tracking_logs(rows).collect()] == [0]
+
+
 def test_digits_end_with_the_text(spark):
     rows = spark.createDataFrame([("12",), ("12\n",), ("-5",), ("",)], "v string")
     assert [r[0] for r in rows.select(digits_only(F.col("v"))).collect()] == [
