@@ -5,7 +5,7 @@ next to the table), and yields a frame reading it back. When the block succeeds
 by this call, is removed; unlike ``DataFrame.checkpoint()`` nothing is left behind per
 micro-batch, so a long-running stream does not grow its checkpoint folder. When the block fails
 (for example while overwriting partitions) the copy is kept and its path logged: it then holds
-the only complete version of the partitions being replaced.
+the only complete version of the partitions being replaced, and :func:`complete_copies` finds it.
 """
 
 from __future__ import annotations
@@ -25,6 +25,12 @@ def _fs_path(spark, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def complete_copies(spark, root: str) -> list[str]:
+    """Folders of staged copies under ``root`` that were written to the end and not removed."""
+    fs, pattern = _fs_path(spark, f"{root.rstrip('/')}/_staging-*/_SUCCESS")
+    return [str(found.getPath().getParent()) for found in fs.globStatus(pattern) or []]
+
+
 @contextmanager
 def staged(df: DataFrame, root: str, session=None):
     """Stage ``df``; the copy is read back in ``session`` (default: the frame's own)."""

@@ -1,13 +1,16 @@
 """Partitioned landing tables with key-based upserts.
 
 A landing table is a catalog table (``CREATE TABLE IF NOT EXISTS ... USING parquet PARTITIONED
-BY ...``). Each merge reduces the incoming batch to one row per key, reads back only the
-partitions the batch touches, keeps the last row per key and overwrites just those partitions
-(dynamic partition overwrite). The arrival order of every stored row is kept in the
-``_arrival`` column, so merging is order-independent: replaying a batch, or cutting the input
-into batches differently, leaves the same table.
+BY ...``). Each merge reduces the incoming batch to one row per key and appends it, so a batch
+writes about as much as it brings. Reading keeps the last row per key. The arrival order of every
+stored row is kept in the ``_arrival`` column, so the result is order-independent: replaying a
+batch, half-written or whole, or cutting the input into batches differently, leaves the same table.
 
-Without a table format this is not atomic and allows one writer per table. With
+Appended files add up, so a partition with many of them is compacted: its current rows are written
+beside the table first, then replace the partition. A copy left there by a run that was stopped is
+read along with the table and goes back into it when the table is opened next.
+
+There may be one writer per table. With
 ``TableSpec(format="delta")`` (or another format with ``MERGE INTO``) the same reduction feeds
 one ``MERGE INTO`` statement instead, which is atomic and rewrites only the touched files.
 """
@@ -15,17 +18,23 @@ one ``MERGE INTO`` statement instead, which is atomic and rewrites only the touc
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession, functions as F
 
 from sluice.operators.upsert import latest_per_key
 from sluice.schemas import ARRIVAL_ORDER, ddl
-from sluice.sinks.staging import _fs_path, staged
+from sluice.sinks.staging import _fs_path, complete_copies, staged
 
 ARRIVAL_COLUMN = "_arrival"
 ARRIVAL_DDL = ("struct<arrival_time: timestamp, topic_partition: int, topic_offset: bigint, "
                "message_id: bigint>")
 
+# Data files of a partition beyond which a merge compacts it.
+MAX_FILES = 32
+TARGET_FILE_BYTES = 512 << 20
+
 # Table properties of the landing tables: 512 MiB target files, upserts, format version 2.
 LANDING_PROPERTIES = {
     "write.target-file-size-bytes": "536870912",
@@ -89,13 +98,14 @@ def partition_filter(columns, values) -> F.Column:
     return cond
 
 
-def writer_session(spark: SparkSession) -> SparkSession:
+def writer_session(spark: SparkSession, file_bytes: int = TARGET_FILE_BYTES) -> SparkSession:
     """A session sharing ``spark``'s catalog whose table overwrites replace only the
-    partitions present in the written rows. ``insertInto`` takes that mode from the session,
+    partitions present in the written rows, in files of about ``file_bytes``. ``insertInto`` takes that mode from the session,
     not from writer options; a separate session means the caller's session, which concurrent
     streams share, is never changed."""
     ws = spark.newSession()
     ws.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    ws.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(file_bytes))
     return ws
 
 
@@ -113,16 +123,26 @@ def overwrite_partitions(df: DataFrame, table: str, partition_by=()) -> None:
 
 
 def append_partitions(df: DataFrame, table: str, partition_by=()) -> None:
-    """Add rows whose partitions do not exist yet (nothing is replaced)."""
+    """Add rows; nothing is replaced."""
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     df.write.mode("append").insertInto(table)
 
 
 class LandingTable:
-    """A keyed, partitioned table that takes upserts."""
+    """A keyed, partitioned table that takes upserts.
 
-    def __init__(self, spark: SparkSession, namespace: str, spec: TableSpec, location: str):
+    ``resolve`` maps rows to one row per key (default: the greatest in ``order_by``). It must be
+    associative, as it is applied to each batch and again to all stored rows on reading.
+    """
+
+    def __init__(self, spark: SparkSession, namespace: str, spec: TableSpec, location: str,
+                 resolve=None, max_files: int = MAX_FILES):
+        # The partition is part of the key: a filter on it reaches the files, and a row that
+        # moves to another partition leaves the old one where it is.
+        keys = [*dict.fromkeys([*spec.partition_by, *spec.keys])]
+        self.resolve = resolve or (lambda df: latest_per_key(df, keys, list(spec.order_by)))
+        self.max_files = max_files
         self.spark = spark
         self.namespace = namespace
         self.spec = spec
@@ -145,8 +165,21 @@ class LandingTable:
         if spec.format == "parquet" and files.exists(folder):
             # Files may be there from before: an earlier process, or a write that was cut short.
             self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+            self._take_back_copies()
         return self
 
+    def _take_back_copies(self) -> None:
+        """Append the rows of copies that a stopped compaction left, then empty the copies."""
+        for path in complete_copies(self.spark, self.staging_root):
+            copy = self.spark.read.schema(self._stored_schema()).parquet(path)
+            if not copy.isEmpty():
+                append_partitions(self._storage_order(copy), self.name, self.spec.partition_by)
+                self.refresh()
+                self.spark.createDataFrame([], copy.schema).write.mode("overwrite").parquet(path)
+
+    def _stored_schema(self):
+        return self.spark.table(self.name).select(*self.spec.stored_columns).schema
+
     def set_properties(self, properties: dict | None = None) -> None:
         props = ", ".join(f"'{k}' = '{v}'" for k, v in (properties or self.spec.properties).items())
         if not props:
@@ -157,47 +190,61 @@ class LandingTable:
         cols = [c for c in self.spec.stored_columns if c not in self.spec.partition_by]
         return df.select(*cols, *self.spec.partition_by)
 
-    def merge(self, batch: DataFrame, reduce=None) -> None:
-        """Upsert rows carrying the stored columns.
-
-        ``reduce`` maps rows to one row per key (default: the greatest in ``order_by``); it
-        must be associative, as it is applied to the batch and then to stored plus batch rows.
-        """
-        keys = list(self.spec.keys)
-        if reduce is None:
-            def reduce(df):
-                return latest_per_key(df, keys, list(self.spec.order_by))
+    def merge(self, batch: DataFrame) -> None:
+        """Upsert rows carrying the stored columns."""
+        reduced = self.resolve(batch.select(*self.spec.stored_columns))
         if self.spec.format != "parquet":
-            self._merge_into(reduce(batch.select(*self.spec.stored_columns)))
+            self._merge_into(reduced)
             return
-        # Persisted, not checkpointed: a lost block is recomputed from the batch's own input.
-        reduced = reduce(batch.select(*self.spec.stored_columns)).persist()
-        try:
-            # Only the touched partition values go to the driver: metadata, not rows.
-            touched = [tuple(r) for r in
-                       reduced.select(*self.spec.partition_by).distinct().collect()]
-            if not touched:
-                return
-            existing = self._existing_partitions()
-            stored_parts = [v for v in touched
-                            if tuple(None if x is None else str(x) for x in v) in existing]
-            if not stored_parts:
-                # Nothing stored in these partitions yet: nothing is read, nothing replaced.
-                append_partitions(self._storage_order(reduced), self.name,
-                                  self.spec.partition_by)
-                self.refresh()
-                return
-            stored = self.spark.table(self.name)
-            cond = partition_filter(self.spec.partition_by, stored_parts)
-            merged = reduce(stored.where(cond).unionByName(reduced))
-            # Staged in shared storage: the stored files it was built from are about to be
-            # overwritten, so it must never be recomputed from them.
-            with staged(merged, self.staging_root, writer_session(self.spark)) as copy:
-                overwrite_partitions(self._storage_order(copy), self.name,
-                                     self.spec.partition_by)
-            self.refresh()
-        finally:
-            reduced.unpersist()
+        append_partitions(self._storage_order(reduced), self.name, self.spec.partition_by)
+        self.refresh()
+        full = [part for part, n in self.files().items() if n > self.max_files]
+        if full:
+            self.compact(full)
+
+    def changes(self, batch: DataFrame) -> Row:
+        """What merging ``batch`` will do, from one look at the stored keys: its rows ``landed``,
+        distinct keys that are new (``new_keys``) or stored already (``replaced_keys``), and
+        ``table_rows`` afterwards."""
+        keys = [*dict.fromkeys([*self.spec.partition_by, *self.spec.keys])]
+        landing = batch.groupBy(*keys).agg(F.count("*").alias("rows"))
+        held = self.read_stored().select(*[F.col(k).alias(f"held_{k}") for k in keys],
+                                         F.lit(True).alias("held"))
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"held_{k}")) for k in keys])
+        return landing.join(held, same, "full").agg(
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("landed"),
+            F.count_if(F.expr("rows IS NOT NULL AND held IS NULL")).alias("new_keys"),
+            F.count_if(F.expr("rows IS NOT NULL AND held")).alias("replaced_keys"),
+            F.count("*").alias("table_rows")).first()
+
+    def files(self) -> dict[tuple, int]:
+        """Number of data files by partition values (metadata only)."""
+        found: dict[tuple, int] = {}
+        for file in self.spark.table(self.name).inputFiles():
+            steps = dict(step.split("=", 1) for step in file.split("/") if "=" in step)
+            part = tuple(None if steps[c] == "__HIVE_DEFAULT_PARTITION__"
+                         else _unescape(_unescape(steps[c])) for c in self.spec.partition_by)
+            found[part] = found.get(part, 0) + 1
+        return found
+
+    def compact(self, parts: list[tuple] | None = None, file_bytes: int = TARGET_FILE_BYTES
+                ) -> None:
+        """Rewrite partitions (all by default) as one row per key in as few files as
+        ``file_bytes`` allows. The table can be read at any moment, also if this is stopped."""
+        parts = list(self.files()) if parts is None else parts
+        if parts:
+            self._rewrite(self.read_stored().where(
+                partition_filter(self.spec.partition_by, parts)), file_bytes)
+
+    def _rewrite(self, rows: DataFrame, file_bytes: int = TARGET_FILE_BYTES) -> set:
+        """Replace the partitions that ``rows`` has rows of, and return them."""
+        # Staged in shared storage: the stored files it was built from are about to be
+        # overwritten, so it must never be recomputed from them.
+        with staged(rows, self.staging_root, writer_session(self.spark, file_bytes)) as copy:
+            held = {tuple(r) for r in copy.select(*self.spec.partition_by).distinct().collect()}
+            overwrite_partitions(self._storage_order(copy), self.name, self.spec.partition_by)
+        self.refresh()
+        return held
 
     def _merge_into(self, reduced: DataFrame) -> None:
         """``MERGE INTO`` for table formats that support it: a stored row is replaced only by a
@@ -214,24 +261,22 @@ class LandingTable:
                 f"WHEN MATCHED AND ({newer}) THEN UPDATE SET * "
                 f"WHEN NOT MATCHED THEN INSERT *")
 
-    def _existing_partitions(self) -> set:
-        """Partition values the catalog lists for the table, as text (metadata only)."""
-        found = set()
-        for (spec,) in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect():
-            values = dict(part.split("=", 1) for part in spec.split("/"))
-            found.add(tuple(None if values[c] == "__HIVE_DEFAULT_PARTITION__"
-                            else _unescape(values[c]) for c in self.spec.partition_by))
-        return found
-
     def refresh(self) -> None:
         """Drop this session's cached file listing after a write from another session."""
         self.spark.catalog.refreshTable(self.name)
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name).select(*self.spec.columns)
+        """The table's rows, one per key."""
+        return self.read_stored().select(*self.spec.columns)
 
     def read_stored(self) -> DataFrame:
-        return self.spark.table(self.name).select(*self.spec.stored_columns)
+        """One row per key, with the bookkeeping columns."""
+        stored = self.spark.table(self.name).select(*self.spec.stored_columns)
+        if self.spec.format != "parquet":
+            return stored
+        for path in complete_copies(self.spark, self.staging_root):
+            stored = stored.unionByName(self.spark.read.schema(stored.schema).parquet(path))
+        return self.resolve(stored)
 
     def delete_where(self, condition) -> None:
         """Delete rows matching ``condition``: rewrite the partitions holding such rows and drop
@@ -241,12 +286,8 @@ class LandingTable:
         hit = [tuple(r) for r in stored.where(condition).select(*parts).distinct().collect()]
         if not hit:
             return
-        in_hit = partition_filter(parts, hit)
-        remaining = stored.where(in_hit & ~F.coalesce(condition, F.lit(False)))
-        with staged(remaining, self.staging_root, writer_session(self.spark)) as kept:
-            survivors = {tuple(r) for r in kept.select(*parts).distinct().collect()}
-            overwrite_partitions(self._storage_order(kept), self.name, self.spec.partition_by)
-        self.refresh()
+        survivors = self._rewrite(stored.where(
+            partition_filter(parts, hit) & ~F.coalesce(condition, F.lit(False))))
         data_cols = ", ".join(f"`{c}`" for c in self.spec.stored_columns if c not in parts)
         empty_view = f"_empty_{self.spec.name}"
         schema = self.read_stored().select(
