@@ -10,14 +10,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from sluice.config import SHANGHAI
+from sluice.config import SHANGHAI, new_work_dir
 from sluice.functions.text import not_blank
 from sluice.functions.times import local_text_from_ms
 from sluice.operators import records as R
 from sluice.operators.windows import (MS_PER_HOUR, MS_PER_MINUTE, floor_to, next_time_per_key,
                                       prefix_max_before, sessions, sliding_count, tumbling_count)
 from sluice.plans.landing import clock_column
-from sluice.sources.topics import read_table
+from sluice.sources.topics import read_table, stream_topic_dump, table_path
+from sluice.streaming.repeats import keep_apart, run_clean_feed
 
 LINE_ORDER = ["arrival_time", "topic_partition", "topic_offset", "message_id", "line_no"]
 
@@ -102,14 +103,53 @@ def run_approx_distinct_visitors(spark: SparkSession, base_dir: str, lg_k: int =
     )
 
 
-def run_dedupe_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The first arriving event line per uuid."""
+def run_dedupe_stream(spark: SparkSession, base_dir: str, bound_ms: int | None = None
+                      ) -> DataFrame:
+    """The first arriving event line per uuid. With ``bound_ms``, a copy whose server time is
+    further than that above the last line kept stays too, as on a stream that forgets ids."""
+    if bound_ms is not None:
+        lines = feed_lines(event_lines_of(spark, base_dir))
+        time = F.coalesce(F.col("server_time"), F.lit(0))
+        return keep_apart(lines, "uuid", time, F.struct(*LINE_ORDER), bound_ms).select(
+            "message_id", "uuid", "server_time", "visitor_id")
     first = first_arrivals(event_lines_of(spark, base_dir), columns={
         "message_id": F.col("message_id"), "server_time": F.col("server_time"),
         "visitor_id": F.col("header.visitor_id")})
     return first.select("message_id", "uuid", "server_time", "visitor_id")
 
 
+def feed_lines(events: DataFrame) -> DataFrame:
+    """Event lines that have an id, with the fields the clean feed carries."""
+    text = [c for c in events.columns if c == "value"]
+    return events.where(not_blank(F.col("uuid"))).select(
+        *LINE_ORDER, "uuid", "server_time", F.col("header.visitor_id").alias("visitor_id"),
+        F.col("body.event_name").alias("event_name"), *text)
+
+
+def clean_click_feed(spark: SparkSession, topic_path: str, horizon: dt.timedelta,
+                     work_dir: str | None = None, max_files_per_trigger: int | None = None
+                     ) -> DataFrame:
+    """Publish click events without repeats: a copy is dropped while its id is remembered, which
+    is until ``horizon`` has passed since the last event kept. ``value`` is the event's own text."""
+    work_dir = work_dir or new_work_dir(spark, "click_feed")
+
+    def decode(batch: DataFrame) -> DataFrame:
+        lines = R.split_payload_lines(batch).withColumn("value", F.col("line"))
+        return feed_lines(R.decode_events(lines))
+
+    run_clean_feed(stream_topic_dump(spark, topic_path, max_files_per_trigger), decode, "uuid",
+                   F.unix_micros("arrival_time"), F.struct(*LINE_ORDER),
+                   horizon // dt.timedelta(microseconds=1), work_dir).awaitTermination()
+    return spark.read.parquet(f"{work_dir}/feed")
+
+
+def run_clean_click_feed(spark: SparkSession, base_dir: str,
+                         horizon: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    """The click stream without events repeated within a day of the last one kept."""
+    return clean_click_feed(spark, table_path(base_dir, "event_topic"), horizon).select(
+        "message_id", "line_no", "uuid", "server_time", "visitor_id", "event_name")
+
+
 def sku_clicks(events: DataFrame) -> DataFrame:
     """item.click lines deduplicated by uuid, one row per click and distinct sku value."""
     firsts = first_arrivals(events, columns={
@@ -196,8 +236,8 @@ def run_allow_lateness(spark: SparkSession, base_dir: str, grace_ms: int = 0) ->
             .agg(F.count(F.lit(1)).alias("n")))
 
 
-def run_daily_active_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct visitors per Shanghai day over click events and tracking logs together."""
+def visitor_days(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each visitor's Shanghai days in click events and in tracking logs (``src``), once each."""
     clicks = event_lines_of(spark, base_dir).select(
         F.col("header.visitor_id").alias("visitor_id"), "server_time",
         F.lit("clicks").alias("src"))
@@ -205,11 +245,31 @@ def run_daily_active_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("log.properties.header.visitor_id").alias("visitor_id"),
         F.col("log.server_time").try_cast("bigint").alias("server_time"),
         F.lit("logs").alias("src"))
-    seen = (clicks.unionByName(logs)
+    return (clicks.unionByName(logs)
             .where(not_blank(F.col("visitor_id")) & F.col("server_time").isNotNull())
             .select(local_text_from_ms(F.col("server_time"), SHANGHAI, "yyyy-MM-dd").alias("day"),
                     "visitor_id", "src")
             .distinct())
+
+
+def run_visitor_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For the visitors first seen on a day, how many came back on each later one.
+
+    A visitor's days are gathered in one set, no larger than the calendar, so first and later
+    sightings need no join."""
+    days = (visitor_days(spark, base_dir).groupBy("visitor_id")
+            .agg(F.collect_set(F.to_date("day")).alias("days")))
+    seen = (days.select(F.array_min("days").alias("first"), F.explode("days").alias("day"))
+            .groupBy("first", F.date_diff("day", "first").alias("days_after"))
+            .agg(F.count("*").alias("visitors")))
+    at_first = F.first("visitors").over(Window.partitionBy("first").orderBy("days_after"))
+    return seen.select(F.date_format("first", "yyyy-MM-dd").alias("first_day"), "days_after",
+                       "visitors", (F.col("visitors") / at_first).alias("share"))
+
+
+def run_daily_active_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct visitors per Shanghai day over click events and tracking logs together."""
+    seen = visitor_days(spark, base_dir)
     return seen.groupBy("day").agg(
         F.count_distinct("visitor_id").alias("visitors"),
         F.count(F.when(F.col("src") == "clicks", 1)).alias("from_clicks"),
