@@ -11,11 +11,11 @@ import hashlib
 from collections.abc import Iterator
 from zoneinfo import ZoneInfo
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from sluice.config import SHANGHAI, new_work_dir
 from sluice.functions.times import local_text_from_ts
-from sluice.plans.landing import TRADE_SPEC, decode_trades
+from sluice.plans.landing import MESSAGE_COLUMNS, TRADE_SPEC, decode_trades
 from sluice.sinks.tables import TARGET_FILE_BYTES, LandingTable
 from sluice.sources.topics import read_table
 from sluice.streaming.landing import STATUS, write_quarantine
@@ -30,27 +30,26 @@ def open_trades(spark: SparkSession, work_dir: str) -> LandingTable:
     return LandingTable(spark, namespace, TRADE_SPEC, f"{work_dir}/table").create_if_missing()
 
 
-def messages_by_day(topic: DataFrame, zone: str = SHANGHAI
-                    ) -> Iterator[tuple[str, int, DataFrame]]:
-    """Each local day of arrival that has messages, in order, with their number and themselves."""
+def arrival_days(topic: DataFrame, zone: str = SHANGHAI) -> Iterator[tuple[str, int, Column]]:
+    """Each local day of arrival that has messages, in order, with their number and a filter."""
     day = local_text_from_ts(F.col("arrival_time"), zone, "yyyy-MM-dd")
     for text, n in topic.groupBy(day.alias("day")).count().orderBy("day").collect():
         start = dt.datetime.fromisoformat(text).replace(tzinfo=ZoneInfo(zone))
         end = start + dt.timedelta(days=1)
         # a plain range of arrival times reaches the file scan, the text of a day would not
-        yield text, n, topic.where((F.col("arrival_time") >= F.lit(start))
-                                   & (F.col("arrival_time") < F.lit(end)))
+        yield text, n, ((F.col("arrival_time") >= F.lit(start))
+                        & (F.col("arrival_time") < F.lit(end)))
 
 
-def land_day(table: LandingTable, day: str, n: int, messages: DataFrame, quarantine: str) -> tuple:
-    """Land one day's ``n`` messages and return its row of the report."""
-    decoded = decode_trades(messages, topic=None).persist()
+def land_day(table: LandingTable, day: str, n: int, decoded: DataFrame, quarantine: str) -> tuple:
+    """Land one day's ``n`` messages, decoded, and return its row of the report."""
+    decoded = decoded.persist()
     try:
         ok = decoded.where(F.col(STATUS) == "ok")
         changes = table.changes(ok)
         table.merge(ok)
-        write_quarantine(decoded.where(F.col(STATUS) != "ok").select(
-            *messages.columns, STATUS), quarantine, day)
+        write_quarantine(decoded.where(F.col(STATUS) != "ok").select(*MESSAGE_COLUMNS, STATUS),
+                         quarantine, day)
         return day, n, *changes
     finally:
         decoded.unpersist()
@@ -62,8 +61,9 @@ def run_daily_landing_runs(spark: SparkSession, base_dir: str, work_dir: str | N
     were new, keys that were there before, and the table's rows afterwards."""
     work_dir = work_dir or new_work_dir(spark, "daily_runs")
     topic = read_table(spark, base_dir, "trade_topic").where("topic = 'std_trade'")
-    report = [land_day(open_trades(spark, work_dir), *day, f"{work_dir}/quarantine")
-              for day in messages_by_day(topic)]
+    decoded = decode_trades(topic, topic=None)
+    report = [land_day(open_trades(spark, work_dir), day, n, decoded.where(arrived),
+                       f"{work_dir}/quarantine") for day, n, arrived in arrival_days(topic)]
     return spark.createDataFrame(report, REPORT)
 
 
@@ -73,9 +73,9 @@ def run_compact_trade_table(spark: SparkSession, base_dir: str, work_dir: str |
     its data files before and after."""
     work_dir = work_dir or new_work_dir(spark, "compact_trades")
     topic = read_table(spark, base_dir, "trade_topic").where("topic = 'std_trade'")
-    for _, _, messages in messages_by_day(topic):
-        decoded = decode_trades(messages, topic=None)
-        open_trades(spark, work_dir).merge(decoded.where(F.col(STATUS) == "ok"))
+    landed = decode_trades(topic, topic=None).where(F.col(STATUS) == "ok")
+    for _, _, arrived in arrival_days(topic):
+        open_trades(spark, work_dir).merge(landed.where(arrived))
     table = open_trades(spark, work_dir)
     before = table.files()
     table.compact(file_bytes=file_bytes)

@@ -31,8 +31,9 @@ def test_daily_runs_build_the_table_of_one_landing(spark, folder):
         assert r.table_rows == rows and r.new_keys + r.replaced_keys <= r.landed <= r.messages
     assert rows == whole.count() and sum(r.messages for r in report) == topic.count()
 
-    last = list(daily_runs.messages_by_day(topic))[-1]
-    again = daily_runs.land_day(table, *last, f"{work}/quarantine")
+    day, n, arrived = list(daily_runs.arrival_days(topic))[-1]
+    last = landing.decode_trades(topic).where(arrived)
+    again = daily_runs.land_day(table, day, n, last, f"{work}/quarantine")
     assert again[3] == 0 and again[5] == rows and _same(table.read(), whole)
 
 
