@@ -36,8 +36,8 @@ CLASS_GROWTH = 1.15
 # buckets beyond the largest number of differences, as a share of it
 SPARE = 0.4
 # signatures a task gathers before it hands on those of different sets
-GATHERED = 1 << 21
-BLOCK_SHINGLES = 1 << 19
+GATHERED = 1 << 19
+BLOCK_SHINGLES = 1 << 18
 LEAF = 32
 FAN = 8
 BITS = 2048
@@ -240,10 +240,11 @@ class SignatureTree:
     def __init__(self, sets: list[np.ndarray], percent: int):
         self.sets, self.percent = sets, percent
         self.size = np.array([len(s) for s in sets])
-        bits = np.zeros((len(sets), BITS), bool)
+        bits = np.zeros((len(sets), BITS // 64), np.uint64)
         at = np.repeat(np.arange(len(sets)), self.size)
-        bits[at, (np.concatenate(sets) % np.uint64(BITS)).astype(np.int64)] = True
-        bits = np.packbits(bits, axis=1).view(np.uint64)
+        bit = np.concatenate(sets) % np.uint64(BITS)
+        np.bitwise_or.at(bits, (at, (bit >> np.uint64(6)).astype(np.int64)),
+                         np.uint64(1) << (bit & np.uint64(63)))
         hidden = self.size - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
         self.single = Nodes(bits, hidden, self.size, self.size)
         self.cuts = np.append(np.arange(0, len(sets), LEAF), len(sets))

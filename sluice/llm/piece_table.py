@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SPACE = "▁"
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 NEVER = float("-inf")
 
 

@@ -49,7 +49,7 @@ def _shingles(text, n):
     return {tuple(w[k:k + n]) for k in range(len(w) - n + 1)} or ({tuple(w)} if w else set())
 
 
-@pytest.mark.parametrize("size,percent,block", [(3, 90, 1 << 19), (5, 80, 1 << 19), (5, 80, 100)])
+@pytest.mark.parametrize("size,percent,block", [(3, 90, 1 << 18), (5, 80, 1 << 18), (5, 80, 100)])
 def test_near_copies_equal_all_pairs(docs, no_docs, monkeypatch, size, percent, block):
     monkeypatch.setattr(jaccard_tree, "BLOCK_SHINGLES", block)
     rows = [(r.doc_id, _shingles(r.text, size)) for r in docs.collect()]
