@@ -4,8 +4,9 @@ Smart mode scans left to right: at each position the longest dictionary word sta
 else a maximal run of ASCII letters and digits, else one Han character; anything else is
 skipped. This is exactly a leftmost-first regex whose first alternative is the dictionary
 arranged as a trie (longer continuations tried first), so the whole scan runs inside the JVM
-with ``regexp_extract_all``. The dictionary is small reference data: its size is checked
-before it is turned into a pattern.
+with ``regexp_extract_all``. A dictionary too large for a pattern stays a table: the pieces of
+every text that are as long as some entry are joined with it, and each text is cut by the entries
+found in it. :func:`segment` chooses between the two by the size of the dictionary.
 """
 
 from __future__ import annotations
@@ -13,9 +14,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 import pandas as pd
+import regex
 from pyspark.sql import Column, DataFrame, functions as F, types as T
 
-MAX_DICTIONARY_WORDS = 50_000
+MAX_PATTERN_WORDS = 5_000
 RUN = "[a-z0-9]+"
 HAN = r"\p{IsHan}"
 
@@ -51,20 +53,12 @@ def segment_pattern(words: Iterable[str]) -> str:
     return "|".join(f"(?:{p})" for p in parts)
 
 
-def load_dictionary(terms: DataFrame, term: str = "term", kind: str = "kind"
-                    ) -> tuple[list[str], list[str]]:
-    """Trimmed, lower-cased words and stop words, each once. Raises when the dictionary is
-    larger than :data:`MAX_DICTIONARY_WORDS`."""
-    cleaned = (terms.select(F.lower(F.trim(F.col(term))).alias("t"), F.col(kind).alias("k"))
-               .where(F.col("t") != "").distinct())
-    n = cleaned.count()
-    if n > MAX_DICTIONARY_WORDS:
-        raise ValueError(f"dictionary has {n} entries; at most {MAX_DICTIONARY_WORDS} fit a "
-                         "pattern")
-    rows = cleaned.collect()
-    words = sorted({r.t for r in rows if r.k == "word"})
-    stops = sorted({r.t for r in rows if r.k == "stop"})
-    return words, stops
+def clean_dictionary(terms: DataFrame, term: str = "term", kind: str = "kind") -> DataFrame:
+    """Each trimmed, lower-cased entry once: ``entry``, ``is_word``, ``is_stop``."""
+    return (terms.select(F.lower(F.trim(F.col(term))).alias("entry"), F.col(kind).alias("kind"))
+            .where("entry != '' AND kind IN ('word', 'stop')").groupBy("entry")
+            .agg(F.max(F.col("kind") == "word").alias("is_word"),
+                 F.max(F.col("kind") == "stop").alias("is_stop")))
 
 
 def smart_terms(text: Column, words: list[str], stops: list[str]) -> Column:
@@ -76,39 +70,46 @@ def smart_terms(text: Column, words: list[str], stops: list[str]) -> Column:
     return F.filter(found, lambda t: ~F.array_contains(stop_arr, t))
 
 
-def _fine_segmenter(words: list[str], stops: list[str]):
-    """Per-text helper for fine mode: every dictionary word at every position, plus the runs
-    and Han characters smart mode yields, ordered by start offset then longer first."""
-    import regex
+_RUN_OR_HAN = regex.compile(r"[a-z0-9]+|\p{Han}")
+
+
+def _cut(s: str, words: dict[int, list[int]], fine: bool) -> list[tuple[int, int]]:
+    """(start, length) of the terms of ``s``, given the lengths of the words at each position.
+
+    Fine mode has every word at every position, plus the runs and Han characters smart mode
+    yields, ordered by start offset, then longer first.
+    """
+    out, i = [], 0
+    while i < len(s):
+        if i in words:
+            length = max(words[i])
+            if not fine:
+                out.append((i, length))
+        elif found := _RUN_OR_HAN.match(s, i):
+            length = found.end() - i
+            out.append((i, length))
+        else:
+            length = 1
+        i += length
+    if fine:
+        out += [(at, length) for at, lengths in words.items() for length in lengths]
+        out.sort(key=lambda x: (x[0], -x[1]))
+    return out
+
 
-    vocab = set(words)
-    stop = set(stops)
-    lengths = sorted({len(w) for w in vocab}, reverse=True)
-    run_or_han = regex.compile(r"[a-z0-9]+|\p{Han}")
+def _fine_segmenter(words: list[str], stops: list[str]):
+    """Per-text helper for fine mode over a bounded dictionary."""
+    vocab, stop = set(words), set(stops)
+    lengths = sorted({len(w) for w in vocab})
 
     def one(text):
         if text is None:
             return None
         s = text.lower()
-        out = []
-        i, n = 0, len(s)
-        while i < n:  # the smart scan, keeping only its runs and Han characters
-            hit = next((k for k in lengths if s[i:i + k] in vocab), 0)
-            if hit:
-                i += hit
-                continue
-            m = run_or_han.match(s, i)
-            if m:
-                out.append((i, m.end() - i, m.group(0)))
-                i = m.end()
-            else:
-                i += 1
-        for i in range(n):
-            for k in lengths:
-                if s[i:i + k] in vocab:
-                    out.append((i, k, s[i:i + k]))
-        out.sort(key=lambda x: (x[0], -x[1]))
-        return [t for _, _, t in out if t not in stop]
+        found = {i: hits for i in range(len(s))
+                 if (hits := [k for k in lengths
+                              if i + k <= len(s) and s[i:i + k] in vocab])}
+        return [t for i, k in _cut(s, found, True) if (t := s[i:i + k]) not in stop]
 
     return one
 
@@ -122,3 +123,61 @@ def fine_terms(text: Column, words: list[str], stops: list[str]) -> Column:
         return s.map(segment)
 
     return fine(text)
+
+
+def _joined_terms(texts: DataFrame, entries: DataFrame, fine: bool) -> DataFrame:
+    """``text_key`` and ``terms`` of each distinct text, its entries found by a join.
+
+    Rows of the join are places in a text times distinct entry lengths, whatever the size of the
+    dictionary. No task holds more than the entries that occur in one text.
+    """
+    lengths = [r[0] for r in entries.select(F.length("entry")).distinct().collect()]
+    texts = texts.select("text_key", F.lower("text").alias("text")).distinct()
+    chars = texts.select("text_key", F.regexp_extract_all("text", F.lit("(?s)."), 0).alias("chars"))
+    sized = chars.select("text_key", "chars", F.explode(F.array(*map(F.lit, sorted(lengths))))
+                         .alias("size")).where(F.size("chars") >= F.col("size"))
+    pieces = sized.select("text_key", "size", F.posexplode(F.transform(
+        F.sequence(F.lit(1), F.size("chars") - F.col("size") + 1),
+        lambda at: F.array_join(F.slice("chars", at, F.col("size")), ""))).alias("at", "entry"))
+    found = (pieces.join(entries, "entry").groupBy("text_key")
+             .agg(F.collect_list(F.struct("at", "size", "is_word", "is_stop")).alias("found"))
+             .select("text_key", *[F.col(f"found.{c}").alias(c)
+                                   for c in ("at", "size", "is_word", "is_stop")]))
+
+    @F.pandas_udf(T.ArrayType(T.StringType()))
+    def cut(text: pd.Series, at: pd.Series, size: pd.Series, is_word: pd.Series,
+            is_stop: pd.Series) -> pd.Series:
+        out = []
+        for s, *hits in zip(text, at, size, is_word, is_stop):
+            words, stops = {}, set()
+            for i, k, word, stop in zip(*hits) if hits[0] is not None else ():
+                if word:
+                    words.setdefault(int(i), []).append(int(k))
+                if stop:
+                    stops.add((int(i), int(k)))
+            out.append([s[i:i + k] for i, k in _cut(s, words, fine) if (i, k) not in stops])
+        return pd.Series(out, dtype=object)
+
+    return texts.join(found, "text_key", "left").select(
+        "text_key", cut("text", "at", "size", "is_word", "is_stop").alias("terms"))
+
+
+def segment(rows: DataFrame, text: str, dictionary: DataFrame, mode: str = "smart",
+            pattern_words: int = MAX_PATTERN_WORDS) -> DataFrame:
+    """``rows`` with an array column ``terms``: the terms of the column ``text`` (null: null).
+
+    ``dictionary`` has the columns ``term`` and ``kind`` (``word`` or ``stop``) and may have any
+    size. Up to ``pattern_words`` entries become a pattern; more are joined with the texts.
+    """
+    entries = clean_dictionary(dictionary)
+    few = entries.limit(pattern_words + 1).collect()
+    if len(few) <= pattern_words:
+        words = sorted(r.entry for r in few if r.is_word)
+        stops = sorted(r.entry for r in few if r.is_stop)
+        return rows.withColumn(
+            "terms", (smart_terms if mode == "smart" else fine_terms)(F.col(text), words, stops))
+    key = F.sha2(F.lower(text), 256)
+    keyed = rows.where(F.col(text).isNotNull())
+    cut = _joined_terms(keyed.select(key.alias("text_key"), F.col(text).alias("text")), entries,
+                        mode == "fine")
+    return rows.join(cut, key == F.col("text_key"), "left").drop("text_key")

@@ -69,13 +69,28 @@ def windows_from_panes(panes: DataFrame, keys: Sequence[str], size_ms: int, slid
 
 
 def sessions(df: DataFrame, keys: Sequence[str], ts: str, gap: str) -> DataFrame:
-    """Session windows per key (rows at most ``gap`` apart merge); start, end = last + gap, n."""
-    return (
-        df.groupBy(*keys, F.session_window(F.col(ts), gap).alias("_w"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(*keys, F.col("_w.start").alias("session_start"),
-                F.col("_w.end").alias("session_end"), "n")
-    )
+    """Sessions per key: ``session_start``, ``session_end`` (the last row's time plus ``gap``), ``n``.
+
+    Rows at most ``gap`` apart share a session; rows without a time are left out. Rows within one
+    aligned stretch of ``gap`` always belong together, so each stretch is summed up first, before
+    the shuffle where possible. A key then has at most one row per stretch, however many rows it
+    has, and its sessions are formed from those.
+    """
+    width = F.expr(f"unix_micros(timestamp_micros(0) + INTERVAL '{gap}')")
+    at = F.unix_micros(F.col(ts))
+    stretches = (df.where(F.col(ts).isNotNull())
+                 .groupBy(*keys, (at - F.pmod(at, width)).alias("_stretch"))
+                 .agg(F.min(at).alias("_first"), F.max(at).alias("_last"),
+                      F.count(F.lit(1)).alias("_n")))
+    in_time = Window.partitionBy(*keys).orderBy("_stretch")
+    joined = F.coalesce(F.col("_first") - F.lag("_last").over(in_time) <= width, F.lit(False))
+    return (stretches.withColumn("_opens", F.when(joined, 0).otherwise(1))
+            .withColumn("_session", F.sum("_opens").over(in_time))
+            .groupBy(*keys, "_session")
+            .agg(F.timestamp_micros(F.min("_first")).alias("session_start"),
+                 F.timestamp_micros(F.max("_last") + width).alias("session_end"),
+                 F.sum("_n").alias("n"))
+            .drop("_session"))
 
 
 def _bucketed(df: DataFrame, keys: Sequence[str], order: Sequence[str], time_ms: str | None,

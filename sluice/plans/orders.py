@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from sluice.config import new_work_dir
 from sluice.functions.json import to_compact_json
 from sluice.operators.windows import (MS_PER_HOUR, MS_PER_MINUTE, floor_to, position_in_key,
-                                      running_total)
+                                      running_total, sessions)
 from sluice.sinks.cells import CellStore, put_async, to_cells
 from sluice.sinks.documents import bulk_index, documents
 from sluice.sinks.topics import TopicSink, json_messages
@@ -245,22 +245,21 @@ def run_session_window_join(spark: SparkSession, base_dir: str, gap: str = "5 mi
                             ) -> DataFrame:
     """Order-line pairs of the same orderId in one session over both inputs' times.
 
-    Sessions come from ``session_window`` over the union of both inputs' times (rows at most
-    the gap apart merge; Spark merges sessions partially before the shuffle). Each order and
-    line then finds its session by an equi-join on orderId with a time-range condition.
+    Sessions are formed over the union of both inputs' times. Each order and line then finds
+    its session by an equi-join on orderId with a time-range condition.
     """
     o = distinct_orders(spark, base_dir).where(F.col("orderId").isNotNull())
     li = distinct_lines(spark, base_dir).where(F.col("orderId").isNotNull())
     times = (o.select("orderId", "serverTime").unionByName(li.select("orderId", "serverTime"))
              .withColumn("_ts", F.timestamp_millis("serverTime")))
-    sess = (times.groupBy("orderId", F.session_window("_ts", gap).alias("_s"))
-            .agg(F.min("serverTime").alias("_start"), F.max("serverTime").alias("_last")))
+    formed = sessions(times, ["orderId"], "_ts", gap).select(
+        F.col("orderId").alias("_o"), F.unix_millis("session_start").alias("_start"),
+        F.unix_millis("session_end").alias("_end"))
 
     def in_session(df, cols):
-        s = sess.select(F.col("orderId").alias("_o"), "_start", "_last")
-        cond = ((df["orderId"] == s["_o"]) & (df["serverTime"] >= s["_start"])
-                & (df["serverTime"] <= s["_last"]))
-        return df.join(s, cond).select(*cols, "_start")
+        within = (df["orderId"] == F.col("_o")) & df["serverTime"].between(F.col("_start"),
+                                                                          F.col("_end"))
+        return df.join(formed, within).select(*cols, "_start")
 
     os_ = in_session(o, ["orderId"])
     ls_ = in_session(li, [F.col("orderId"), F.col("id").alias("line_id"), F.col("quantity")])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from sluice.config import new_work_dir
 from sluice.functions.text import words
 from sluice.operators.records import drop_blank
-from sluice.operators.terms import fine_terms, load_dictionary, smart_terms
+from sluice.operators.terms import segment
 from sluice.operators.windows import running_total, sliding_count, windows_from_panes
 from sluice.sources.topics import read_table, stream_parquet, table_path
 from sluice.streaming.windows import event_time, run_window_counts
@@ -28,10 +28,9 @@ def run_tokenize_words(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def line_terms(spark: SparkSession, base_dir: str, mode: str = "smart") -> DataFrame:
     """One row per term occurrence of each non-blank line: line_id, pos, term."""
-    words_, stops = load_dictionary(read_table(spark, base_dir, "dictionary_terms"))
-    lines = drop_blank(read_table(spark, base_dir, "text_lines"))
-    terms = (smart_terms if mode == "smart" else fine_terms)(F.col("text"), words_, stops)
-    return (lines.select("line_id", F.posexplode(terms).alias("p", "term"))
+    lines = drop_blank(read_table(spark, base_dir, "text_lines")).select("line_id", "text")
+    cut = segment(lines, "text", read_table(spark, base_dir, "dictionary_terms"), mode)
+    return (cut.select("line_id", F.posexplode("terms").alias("p", "term"))
             .select("line_id", (F.col("p") + 1).cast("int").alias("pos"), "term"))
 
 

@@ -1,11 +1,13 @@
 """Dictionary segmentation against a plain left-to-right scanner."""
 
 import random
+from collections import Counter
 
 import regex
 from pyspark.sql import functions as F
 
-from sluice.operators.terms import fine_terms, segment_pattern, smart_terms, trie_pattern
+from sluice.operators.terms import fine_terms, segment, segment_pattern, smart_terms, trie_pattern
+from sluice.plans.phrases import count_phrases
 
 WORDS = ["运行", "运行在", "spark应用", "spark", "数据", "数据流", "a.b", "流处理"]
 STOPS = ["的", "the"]
@@ -70,3 +72,38 @@ def test_fine_mode_adds_every_dictionary_word(spark):
     rows = df.select(fine_terms(F.col("t"), words, []).alias("x")).collect()
     assert rows[0].x == ["运行在", "运行", "行在", "spark应用", "x1"]
     assert rows[1].x is None
+
+
+def test_a_dictionary_joined_as_a_table_cuts_like_a_pattern(spark):
+    rnd = random.Random(3)
+    alphabet = list("运行在数据流处理的 spark应用 THE the a.b ab1 _-,。\t　Hi𠀀")
+    texts = ["".join(rnd.choice(alphabet) for _ in range(rnd.randint(0, 40))) for _ in range(200)]
+    texts += [None, "", "数据流处理流", "数据流处理流", "SPARK应用运行在运行", "𠀀的运行在"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "id int, t string")
+    entries = [("word", w) for w in [*WORDS, "的", " Spark "]] + [("stop", s) for s in STOPS]
+    dictionary = spark.createDataFrame(entries, "kind string, term string")
+    for mode in ("smart", "fine"):
+        by_pattern, by_join = ({r.id: r.terms for r in segment(rows, "t", dictionary, mode, limit)
+                                .collect()} for limit in (100, 0))
+        assert by_join == by_pattern
+        assert len(by_join) == len(texts) and by_join[200] is None
+    nothing = segment(rows, "t", dictionary.limit(0)).where("id = 202").first()
+    assert nothing.terms == list("数据流处理流")
+
+
+def test_phrases_repeated_in_texts_become_terms(spark, tmp_path):
+    # made-up messages: one phrase across two texts, one twice within a text, one overlapping itself
+    texts = ["您的订单已发货", "订单已取消 ok", "哈哈哈", "订单已取消 ok", None, "x"]
+    rows = spark.createDataFrame([(t,) for t in texts], "content string")
+    dictionary = spark.createDataFrame([("word", "发货"), ("stop", "的")], "kind string, term string")
+    got = count_phrases(rows, "content", dictionary, str(tmp_path / "dictionary"))
+    distinct = {t for t in texts if t}
+    seen = Counter(t[i:i + k] for t in distinct for k in (2, 3, 4) for i in range(len(t) - k + 1)
+                   if regex.fullmatch(r"\p{Han}+", t[i:i + k]))
+    words = [p for p, n in seen.items() if n > 1] + ["发货"]
+    cut = [scan(t, words, ["的"]) for t in distinct]
+    assert {r.term: (r.n, r.n_texts) for r in got.collect()} == {
+        term: (sum(c.count(term) for c in cut), sum(term in c for c in cut))
+        for c in cut for term in c}
+    learned = spark.read.parquet(str(tmp_path / "dictionary"))
+    assert {r.term for r in learned.where("kind = 'word'").collect()} == set(words)

@@ -138,3 +138,26 @@ def test_bucketed_running_total_matches_brute_force(spark):
         want = sum((q or 0) for kk, tt, ii, q in rows if kk == k and (tt, ii) <= (t, i))
         assert rt == want
     assert len(got) == len(rows)
+
+
+def test_sessions_of_a_busy_key_equal_a_plain_scan(spark):
+    rnd = random.Random(8)
+    gap = 10_000
+    rows = [(k, rnd.randrange(0, 400_000)) for k in ("a", None) for _ in range(40)]
+    rows += [("busy", 1_000 * rnd.randrange(0, 30)) for _ in range(500)]
+    # exactly the gap apart, also across stretches and before 1970, and just beyond it
+    rows += [("b", 5_000), ("b", 15_000), ("b", 25_001), ("b", -5_000), ("b", None)]
+    df = spark.createDataFrame(rows, "k string, ms long").withColumn(
+        "ts", F.timestamp_millis("ms"))
+    want = set()
+    for key in {k for k, _ in rows}:
+        group = []
+        for t in [*sorted(ms for k, ms in rows if k == key and ms is not None), None]:
+            if group and (t is None or t - group[-1] > gap):
+                want.add((key, group[0], group[-1] + gap, len(group)))
+                group = []
+            group.append(t)
+    got = sessions(df, ["k"], "ts", "10 seconds").select(
+        "k", F.unix_millis("session_start"), F.unix_millis("session_end"), "n")
+    assert {tuple(r) for r in got.collect()} == want
+    assert sessions(df.limit(0), ["k"], "ts", "10 seconds").count() == 0
