@@ -1,8 +1,9 @@
 """A versioned cell store: cells keyed by (row_key, family, qualifier) with versions.
 
 Writing a cell at an existing version replaces its value; each cell keeps its
-``max_versions`` greatest versions. The store is a Parquet table partitioned by a hash bucket of
-the row key, and each put rewrites only the buckets it touches (dynamic partition overwrite).
+``max_versions`` greatest versions. Every put appends a folder of its own, so it writes about as
+much as it brings, with as many writers as it has tasks. Reads resolve the folders; now and then a
+put merges them into one.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from sluice.sinks.staging import staged
+from sluice.sinks.staging import _fs_path
 
 CELL_DDL = "row_key string, family string, qualifier string, version bigint, value string"
 CELL_KEY = ["row_key", "family", "qualifier"]
@@ -39,53 +40,78 @@ def keep_versions(cells: DataFrame, max_versions: int) -> DataFrame:
 
 
 class CellStore:
+    """Cells under ``path``, written by one job at a time.
+
+    Puts are numbered folders ``put-N``. After ``merge_after`` of them, all cells are merged into
+    ``all-N``, which replaces every folder up to that number. A folder counts once its success mark
+    is there, so a job that dies while writing leaves the store as it was before. Merged folders
+    are removed one merge later, when frames read before the last merge no longer need them, and
+    only by the store object that wrote them.
+    """
+
     def __init__(self, spark: SparkSession, path: str, max_versions: int = 3,
-                 buckets: int = 16):
+                 merge_after: int = 16):
         self.spark = spark
-        self.path = path
+        self.path = path.rstrip("/")
         self.max_versions = max_versions
-        self.buckets = buckets
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("row_key"), F.lit(self.buckets)).cast("int")
-
-    def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(path)
+        self.merge_after = merge_after
+        self._written: list[tuple[int, str]] = []
+
+    def _folders(self) -> list[tuple[int, str]]:
+        """(number, name) of the complete folders that make up the store, oldest first."""
+        fs, pattern = _fs_path(self.spark, f"{self.path}/*-*/_SUCCESS")
+        names = [f.getPath().getParent().getName() for f in fs.globStatus(pattern) or []]
+        # of equal numbers the merged folder comes first, and replaces the put it includes
+        found = sorted((int(name.split("-")[1]), name) for name in names)
+        merged = max((n for n, name in found if name.startswith("all-")), default=-1)
+        return [(n, name) for n, name in found
+                if n > merged or (n == merged and name.startswith("all-"))]
+
+    def _next(self) -> int:
+        """A number above those of all folders, complete or not."""
+        fs, pattern = _fs_path(self.spark, f"{self.path}/*-*")
+        return 1 + max((int(f.getPath().getName().split("-")[1])
+                        for f in fs.globStatus(pattern) or []), default=0)
 
     def read(self) -> DataFrame:
-        if not self._exists():
+        """The kept versions of all cells."""
+        folders = self._folders()
+        if not folders:
             return self.spark.createDataFrame([], CELL_DDL)
-        return self.spark.read.schema(CELL_DDL + ", bucket int").parquet(self.path).select(
-            "row_key", "family", "qualifier", "version", "value")
+        cells = self.spark.read.schema(CELL_DDL + ", put bigint").parquet(
+            *[f"{self.path}/{name}" for _, name in folders])
+        if len(folders) > 1:
+            # A later put wins over an earlier one at the same version.
+            cells = self._top(cells.groupBy(*CELL_KEY, "version").agg(
+                F.max_by("value", "put").alias("value")))
+        return cells.select(*CELL_KEY, "version", "value")
+
+    def _top(self, cells: DataFrame) -> DataFrame:
+        newest = Window.partitionBy(*CELL_KEY).orderBy(F.desc("version"))
+        return (cells.withColumn("_r", F.row_number().over(newest))
+                .where(F.col("_r") <= self.max_versions).drop("_r"))
+
+    def _write(self, cells: DataFrame, kind: str, number: int) -> None:
+        name = f"{kind}-{number:010d}"
+        cells.withColumn("put", F.lit(number).cast("bigint")).write.parquet(f"{self.path}/{name}")
+        self._written.append((number, name))
 
     def put(self, cells: DataFrame) -> None:
         """Apply one batch of puts: same version replaces, older versions beyond the limit go."""
-        # Persisted: a lost block is recomputed from the puts' own input.
-        new = cells.select("row_key", "family", "qualifier", "version", "value").withColumn(
-            "bucket", self._bucket()).persist()
-        try:
-            touched = [r[0] for r in new.select("bucket").distinct().collect()]
-            if not touched:
-                return
-            stored = self.read().withColumn("bucket", self._bucket()).where(
-                F.col("bucket").isin(touched))
-            # Puts win over stored values at the same version.
-            merged = (stored.join(new.select(*CELL_KEY, "version").distinct(),
-                                  [*CELL_KEY, "version"], "left_anti")
-                      .unionByName(new))
-            kept = keep_versions(merged.drop("bucket"), self.max_versions).withColumn(
-                "bucket", self._bucket())
-            # Staged: the bucket folders it was read from are about to be overwritten.
-            with staged(kept, self.path.rstrip("/") + "_staging") as copy:
-                # One writer per bucket: a bucket's cells land in one file, not one per task.
-                (copy.repartition("bucket").write.mode("overwrite")
-                 .option("partitionOverwriteMode", "dynamic").partitionBy("bucket")
-                 .parquet(self.path))
-        finally:
-            new.unpersist()
+        number = self._next()
+        self._write(keep_versions(cells.select(*CELL_KEY, "version", "value"), self.max_versions),
+                    "put", number)
+        folders = self._folders()
+        if len(folders) > self.merge_after:
+            self._write(self.read(), "all", number)
+            self._drop_before(folders[0][0])
+
+    def _drop_before(self, number: int) -> None:
+        """Remove own folders that an earlier merge has replaced."""
+        for old in [w for w in self._written if w[0] < number]:
+            fs, path = _fs_path(self.spark, f"{self.path}/{old[1]}")
+            fs.delete(path, True)
+            self._written.remove(old)
 
     def latest(self, row_keys: DataFrame) -> DataFrame:
         """Newest version of every cell of the given row keys (a ``row_key`` column)."""
@@ -107,7 +133,7 @@ def put_async(cells: DataFrame, send: Callable[[dict], None], max_in_flight: int
                     return "ok", attempt, None
                 except Exception as e:
                     if attempt == retries:
-                        return "failed", attempt, str(e)[:200]
+                        return "failed", attempt, str(e)
                     time.sleep(backoff_s * 2 ** (attempt - 1))
             return "failed", retries, None
 

@@ -1,6 +1,7 @@
 """Sinks: versioned cells, bulk document indexing, topics and JSON round trips."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -17,7 +18,7 @@ def _cells(spark, rows):
 
 
 def test_cell_keeps_three_latest_versions_across_puts(spark):
-    store = CellStore(spark, new_work_dir(spark, "cells"), max_versions=3, buckets=4)
+    store = CellStore(spark, new_work_dir(spark, "cells"), max_versions=3)
     counts = [2, 1, 4, 3]  # window counts of one visitor, oldest first
     for i, n in enumerate(counts):
         store.put(_cells(spark, [("v", "visitor", "visitor_count", (i + 1) * 10, str(n))]))
@@ -29,12 +30,32 @@ def test_cell_keeps_three_latest_versions_across_puts(spark):
 
 
 def test_same_version_put_replaces_value(spark):
-    store = CellStore(spark, new_work_dir(spark, "cells"), buckets=2)
+    store = CellStore(spark, new_work_dir(spark, "cells"))
     store.put(_cells(spark, [("k", "o", "q", 1, "old")]))
     store.put(_cells(spark, [("k", "o", "q", 1, "new")]))
     assert [r.value for r in store.read().collect()] == ["new"]
 
 
+def test_many_puts_are_merged_and_a_broken_one_is_ignored(spark, tmp_path):
+    rnd = random.Random(4)
+    path = str(tmp_path / "cells")
+    want = {}
+    for n in range(9):
+        # a new object each fourth put, like a restarted job
+        store = store if n % 4 else CellStore(spark, path, max_versions=2, merge_after=2)
+        batch = {(f"k{rnd.randrange(3)}", rnd.randrange(6)): f"v{n}" for _ in range(4)}
+        store.put(_cells(spark, [(k, "o", "q", v, text) for (k, v), text in batch.items()]))
+        want |= batch
+        want = {(k, v): text for (k, v), text in want.items()
+                if v in sorted(u for j, u in want if j == k)[-2:]}
+        if n == 5:
+            # made up for the test: what a job leaves that died while writing
+            (tmp_path / "cells" / "put-0000000099").mkdir()
+        got = {(r.row_key, r.version): r.value for r in store.read().collect()}
+        assert got == want
+    assert len(store._folders()) <= 3
+
+
 def test_to_cells_skips_nulls_and_null_keys(spark):
     df = spark.createDataFrame([("o1", 5, "u", None), (None, 6, "u", "x")],
                                "orderId string, serverTime bigint, userId string, payType string")
