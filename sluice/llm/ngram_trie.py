@@ -6,32 +6,33 @@ Entries of a level therefore form one increasing sequence, stored as Elias-Fano
 bits packed, the high bits as a bitmap. An n-gram is found by a successor search among the few
 entries that share the high bits of ``context position * vocabulary + word``.
 
-Levels are built one after the other from counts over the whole training text. Every n-gram is
-kept, also one seen once, so the shares of a context's next words add up to one. Each carries its
-share of its context, quantised on a logarithmic scale. Levels are cut into parts by a hash of
-the entry, so common words spread over all parts. The parts are files that executors fetch once
-and map into memory; their size grows with the corpus on disk, not in memory.
+The trie is cut into parts by a hash of the first two words, and no task holds more than one. Every
+slice of text sends each part its distinct n-grams, with their counts in the training texts. The
+part adds the counts up, looks the n-grams up and sends back how often each occurs, from which
+the slice scores its texts. Counting and asking share one shuffle, so the model itself is never
+stored. Every n-gram is kept, also one seen once, so the shares of a context's next words add up to
+one. Shares are quantised on a logarithmic scale.
 """
 
 from __future__ import annotations
 
-import mmap
-import os
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.compute as pc
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.config import new_work_dir
 from sluice.llm.toxicity import held_out
-from sluice.llm.words import Words, hash_words, mix
+from sluice.llm.words import Words, as_text, hash_words, mix, text_slices
 
 END = np.uint64(0x0E0D)
-SLICE = 1 << 20
-PART_BYTES = 1 << 25
+# bytes of text whose n-grams are sent together, and bytes of text per part of the trie
+SLICE_BYTES = 1 << 24
+PART_BYTES = 3 << 23
 # share of the probability that comes from n-grams of two and three words
 WEIGHTS = (0.3, 0.5)
 
@@ -104,102 +105,41 @@ class EliasFano:
         return found
 
 
-MAGIC, TAIL = b"sluice-trie-part", b"sluice-part-ends"
-
-
 def _planes(values: np.ndarray) -> bytes:
-    """Bytes of sorted integers, equal places together, which compresses well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
-
+    """Compressed bytes of integers, after their number; equal places stand together."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, values.itemsize).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
 
-def _from_planes(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(
-        np.uint64).ravel()
 
+def _from_planes(packed: pa.Scalar, kind: type) -> np.ndarray:
+    packed, size = packed.as_buffer(), np.dtype(kind).itemsize
+    n = int.from_bytes(packed[:8], "little")
+    planes = np.frombuffer(pa.decompress(packed[8:], n * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
 
-def _pack(part: int, entries: np.ndarray, counts: np.ndarray, shares: np.ndarray) -> bytes:
-    """A part as bytes: sizes, codes, and what is given of counts and shares.
 
-    Shares are whole steps of 1/2048 of a power of ten, rounded down.
-    """
-    code = EliasFano.encode(entries)
-    steps = np.ceil(-2048 * np.log10(np.maximum(shares, 1e-30))).clip(0, 65535).astype(np.uint16)
-    width = 4 if counts.max(initial=0) < 1 << 32 else 8
-    sizes = np.array([part, code.n, code.low_bits, len(code.low), len(code.high), width,
-                      len(counts), len(steps)], np.int64)
-    return b"".join([MAGIC, *(x.tobytes() for x in (
-        sizes, code.low, code.high, counts.astype(f"u{width}"), steps)), TAIL])
+def _add_up(entries: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct entries, increasing, and the sum of each one's counts."""
+    order = np.argsort(entries)
+    entries, counts = entries[order], counts[order]
+    first = np.flatnonzero(np.append(True, entries[1:] != entries[:-1])[:len(entries)])
+    if not len(first):
+        return entries, np.empty(0, np.int64)
+    return entries[first], np.add.reduceat(counts, first, dtype=np.int64)
 
 
 class Level:
-    """The parts of one trie level, mapped into memory when first used in a process."""
-
-    def __init__(self, frame: DataFrame):
-        rows = frame.select("part", "n").orderBy("part").collect()
-        self.n = sum(r["n"] for r in rows)
-        self.parts = len(rows)
-        self.first = np.cumsum([0] + [r["n"] for r in rows])
-        self.files = [os.path.basename(f) for f in frame.inputFiles()]
-        for file in frame.inputFiles():
-            frame.sparkSession.sparkContext.addFile(file)
-        self.open = None
-
-    def __getstate__(self):
-        return self.__dict__ | {"open": None}
-
-    def _load(self) -> None:
-        """Map the fetched files; parts lie in them uncompressed and in one piece."""
-        self.open = [None] * self.parts
-        for name in self.files:
-            with open(SparkFiles.get(name), "rb") as file:
-                whole = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
-            at = whole.find(MAGIC)
-            while at >= 0:
-                at += len(MAGIC)
-                head = whole[at:at + 64].ljust(64, b"\0")
-                part, n, low_bits, low, high, width, counts, steps = map(
-                    int, np.frombuffer(head, np.int64))
-                end = at + 64 + 8 * (low + high) + width * counts + 2 * steps
-                # the file's own statistics repeat the beginning of a part, but not its end
-                if at < end < len(whole) and whole[end:end + len(TAIL)] == TAIL:
-                    arrays, start = [], at + 64
-                    for kind, size in (("u8", low), ("u8", high), (f"u{width}", counts),
-                                       ("u2", steps)):
-                        arrays.append(np.frombuffer(whole, kind, size, start))
-                        start += arrays[-1].nbytes
-                    self.open[part] = EliasFano(n, low_bits, *arrays[:2]), *arrays[2:]
-                at = whole.find(MAGIC, at)
-
-    def find(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Position (or -1), count and share of each entry."""
-        if self.open is None:
-            self._load()
-        place = np.full(len(entries), -1, np.int64)
-        counts, shares = np.zeros(len(entries), np.int64), np.zeros(len(entries))
-        part = (mix(entries) % np.uint64(self.parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        cuts = np.searchsorted(part[order], np.arange(self.parts + 1))
-        for k, (codes, held, steps) in enumerate(self.open):
-            mine = order[cuts[k]:cuts[k + 1]]
-            at = codes.find(entries[mine])
-            mine, at = mine[at >= 0], at[at >= 0]
-            place[mine] = at + self.first[k]
-            if len(held):
-                counts[mine] = held[at]
-            if len(steps):
-                shares[mine] = 10 ** (steps[at] / -2048)
-        return place, counts, shares
-
-    def counts_at(self, places: np.ndarray) -> np.ndarray:
-        """Counts of the entries at the given positions."""
-        if self.open is None:
-            self._load()
-        out = np.zeros(len(places), np.int64)
-        part = np.searchsorted(self.first, places, side="right") - 1
-        for k in np.unique(part):
-            mine = part == k
-            out[mine] = self.open[k][1][places[mine] - self.first[k]]
-        return out
+    """Entries of one trie level within a part, and their counts."""
+
+    def __init__(self, entries: np.ndarray, counts: np.ndarray):
+        seen = counts > 0
+        entries, self.counts = _add_up(entries[seen], counts[seen])
+        self.codes = EliasFano.encode(entries)
+
+    def find(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Position (or -1) and count of each entry."""
+        place = self.codes.find(entries)
+        return place, np.where(place >= 0, np.append(self.counts, 0)[place], 0)
 
 
 def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -209,146 +149,261 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
             np.insert(words.rows(), words.bounds[1:], np.arange(texts)))
 
 
-class Path:
-    """Trie entries of every token of a slice, level by level."""
-
-    def __init__(self, levels: list[Level], tokens: np.ndarray, rows: np.ndarray):
-        self.levels, self.rows, self.found = levels, rows, []
-        entries = tokens
-        for depth, level in enumerate(levels):
-            distinct, back = np.unique(entries, return_inverse=True)
-            place, counts, shares = (x[back] for x in level.find(distinct))
-            if depth:
-                valid = self.valid
-                place, counts, shares = (np.where(valid, x, none) for x, none in
-                                         ((place, -1), (counts, 0), (shares, 0.0)))
-            self.found.append((place, counts, shares))
-            entries = self.below(depth)
-
-    def below(self, depth: int) -> np.ndarray:
-        """Entries of the next level: the place of the words before, and the word itself."""
-        place, word = self.found[depth][0], self.found[0][0]
-        context = np.concatenate([[-1], place[:-1]])
-        same = np.concatenate([[False], self.rows[1:] == self.rows[:-1]])
-        self.context = same & (context >= 0)
-        self.valid = self.context & (word >= 0)
-        entries = np.where(self.valid, context * self.levels[0].n + word, 0)
-        return entries.astype(np.uint64)
-
-
-def _count(levels: list[Level], parts: int):
-    """Counts of the entries below ``levels``, packed by part, for each slice of text."""
-    schema = pa.schema([("part", pa.int32()), ("entries", pa.binary()), ("counts", pa.binary())])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for words in hash_words(batch.column("text"), SLICE):
-                entries, rows = _tokens(words)
-                if levels:
-                    path = Path(levels, entries, rows)
-                    entries = path.below(len(levels) - 1)[path.valid]
-                entries, counts = np.unique(entries, return_counts=True)
-                part = (mix(entries) % np.uint64(parts)).astype(np.int32)
-                held = [np.flatnonzero(part == k) for k in range(parts)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.arange(parts, dtype=np.int32)),
-                     pa.array([_planes(entries[k]) for k in held], pa.binary()),
-                     pa.array([counts[k].astype(np.uint32).tobytes() for k in held],
-                              pa.binary())], schema=schema)
-    return run
-
-
-def _merge(levels: list[Level]):
-    """Add up one part's counts and pack them."""
-    schema = pa.schema([("part", pa.int32()), ("n", pa.int64()), ("total", pa.int64()),
-                        ("single", pa.int64()), ("payload", pa.binary())])
-
-    def run(table: pa.Table) -> pa.Table:
-        entries = np.concatenate([_from_planes(x.as_buffer()) for x in table["entries"]])
-        counts = np.frombuffer(b"".join(table["counts"].to_pylist()), np.uint32)
-        order = np.argsort(entries)
-        entries, counts = entries[order], counts[order]
-        first = np.flatnonzero(np.append(True, entries[1:] != entries[:-1])[:len(entries)])
-        entries = entries[first]
-        counts = (np.add.reduceat(counts, first, dtype=np.int64) if len(first)
-                  else np.empty(0, np.int64))
-        total, single = int(counts.sum()), int((counts == 1).sum())
-        part, shares = table["part"][0].as_py(), np.empty(0)
-        if levels:
-            above = levels[-1].counts_at((entries // np.uint64(levels[0].n)).astype(np.int64))
-            shares = WEIGHTS[len(levels) - 1] * counts / above
-        kept = counts if len(levels) < len(WEIGHTS) else counts[:0]
-        return pa.table([[part], [len(entries)], [total], [single],
-                         [_pack(part, entries, kept, shares)]], schema=schema)
-    return run
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows as slices of about ``SLICE_BYTES`` of text, a compressed row each."""
+    held, size, name = [], 0, TaskContext.get().partitionId() << 32
+
+    def row() -> pa.RecordBatch:
+        out = pa.BufferOutputStream()
+        with pa.ipc.new_stream(out, held[0].schema,
+                               options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            for piece in held:
+                stream.write(piece)
+        return pa.RecordBatch.from_arrays(
+            [pa.array([name]), pa.array([out.getvalue().to_pybytes()], pa.binary())],
+            ["slice", "texts"])
+
+    for batch in batches:
+        for first, last in text_slices(as_text(batch.column("text")), SLICE_BYTES // 16):
+            held.append(batch.slice(first, last - first))
+            size += held[-1].nbytes
+            if size >= SLICE_BYTES:
+                yield row()
+                held, size, name = [], 0, name + 1
+    if held:
+        yield row()
+
+
+def _unpack(texts: pa.Scalar) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The rows of a slice, their tokens, and the row of each token."""
+    table = pa.ipc.open_stream(texts.as_buffer()).read_all()
+    tokens, rows, first = [], [], 0
+    for batch in table.to_batches():
+        for words in hash_words(batch.column("text")):
+            token, row = _tokens(words)
+            tokens.append(token)
+            rows.append(row + words.first_row + first)
+        first += len(batch)
+    return table, np.concatenate(tokens), np.concatenate(rows)
+
+
+ASKED = ("slice long, part int, asks boolean, words binary, word_counts binary, names binary, "
+         "first binary, second binary, third binary, counts binary")
+ANSWERED = "slice long, part int, words binary, pairs binary, triples binary"
+
+
+class Grams:
+    """Distinct words and triples of a slice of text, cut by the part of the trie that has them.
+
+    A triple is a word with a word before it and the one after it; after the end comes the end.
+    So the triples of a pair also count the pair.
+    """
 
+    def __init__(self, tokens: np.ndarray, rows: np.ndarray, parts: int):
+        self.parts = parts
+        words, ids, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+        # frequent words get small numbers, which take little room when sent
+        order = np.argsort(-counts, kind="stable")
+        rank = np.empty(len(words), np.int64)
+        rank[order] = np.arange(len(words))
+        self.words, self.ids, n = words[order], rank[ids], max(len(words), 1)
+        same = rows[1:] == rows[:-1]
+        # tokens with a word before them in their text, and whether a token comes after them
+        self.at = np.flatnonzero(same) + 1
+        self.goes_on = np.append(same, False)[self.at]
+        after = np.where(self.goes_on, np.append(self.ids, 0)[self.at + 1], self.ids[self.at])
+        pair, pairs = self.ids[self.at - 1] * n + self.ids[self.at], None
+        if n >= 1 << 21:  # a number for three words would not fit 64 bits
+            pairs, pair = np.unique(pair, return_inverse=True)
+        triples, self.triple = np.unique(pair * n + after, return_inverse=True)
+        pair = triples // n
+        third = triples - pair * n
+        pair = pair if pairs is None else pairs[pair]
+        first = pair // n
+        self.places = first, pair - first * n, third
+        part = mix(mix(self.words)[first] + self.words[self.places[1]]) % np.uint64(parts)
+        self.word_cuts = self._cut(mix(self.words) % np.uint64(parts))
+        self.triple_cuts = self._cut(part)
+
+    def _cut(self, part: np.ndarray) -> list[np.ndarray]:
+        order = np.argsort(part, kind="stable")
+        return np.split(order, np.searchsorted(part[order], np.arange(1, self.parts)))
+
+    def ask(self, name: int, learn: np.ndarray, asks: bool) -> pa.Table:
+        """A row per part: its n-grams and how often the tokens marked by ``learn`` have them."""
+        word_counts = np.bincount(self.ids[learn], minlength=len(self.words)).astype(np.uint32)
+        counts = np.bincount(self.triple[learn[self.at]],
+                             minlength=len(self.places[0])).astype(np.uint32)
+        local, out = np.zeros(len(self.words), np.uint32), []
+        for part, (words, triples) in enumerate(zip(self.word_cuts, self.triple_cuts)):
+            places = [p[triples] for p in self.places]
+            held = np.zeros(len(self.words), bool)
+            for place in places:
+                held[place] = True
+            used = np.flatnonzero(held)
+            local[used] = np.arange(len(used))
+            out.append((name, part, asks, _planes(self.words[words]), _planes(word_counts[words]),
+                        _planes(self.words[used]), *(_planes(local[p]) for p in places),
+                        _planes(counts[triples])))
+        kinds = [pa.int64(), pa.int32(), pa.bool_(), *[pa.binary()] * 7]
+        names = [column.split()[0] for column in ASKED.split(", ")]
+        return pa.table([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
+
+    def scores(self, answers: pa.Table, total: int, single: int) -> tuple[np.ndarray, np.ndarray]:
+        """Training count and log10 probability of each token."""
+        words = np.zeros(len(self.words), np.int64)
+        pairs, triples = np.zeros((2, len(self.places[0])), np.int64)
+        for k, part in enumerate(answers["part"].to_pylist()):
+            words[self.word_cuts[part]] = _from_planes(answers["words"][k], np.int64)
+            pairs[self.triple_cuts[part]] = _from_planes(answers["pairs"][k], np.int64)
+            triples[self.triple_cuts[part]] = _from_planes(answers["triples"][k], np.int64)
+        counts, pairs, triples = words[self.ids], pairs[self.triple], triples[self.triple]
+        unseen = (single + 1) / (total + 2)
+        chance = np.where(counts > 0, (1 - unseen) * counts / max(total, 1), unseen)
+        third = self.at[self.goes_on] + 1
+        for weight, at, above, found in (
+                (WEIGHTS[0], self.at, counts[self.at - 1], pairs),
+                (WEIGHTS[1], third, pairs[self.goes_on], triples[self.goes_on])):
+            at, above, found = (x[above > 0] for x in (at, above, found))
+            chance[at] = _share(weight * found / above) + (1 - weight) * chance[at]
+        return counts, np.log10(chance)
 
-class NgramModel:
-    """Word counts and trie of a training corpus."""
 
-    def __init__(self, docs: DataFrame):
-        """Count the texts of ``docs``, three passes for words, pairs and triples."""
-        spark = docs.sparkSession
-        folder = new_work_dir(spark, "ngrams")
-        size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def _share(shares: np.ndarray) -> np.ndarray:
+    """Shares in whole steps of 1/2048 of a power of ten, rounded down."""
+    steps = np.ceil(-2048 * np.log10(np.maximum(shares, 1e-30))).clip(0, 65535)
+    return np.where(shares > 0, 10 ** (steps / -2048), 0)
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """Build one part of the trie from the counts of all slices and look their n-grams up."""
+    def column(name: str, kind: type) -> list[np.ndarray]:
+        return [_from_planes(x, kind) for x in asked[name]]
+
+    words, names, counts = (column("words", np.uint64), column("names", np.uint64),
+                            column("counts", np.uint32))
+    level = Level(np.concatenate(words), np.concatenate(column("word_counts", np.uint32)))
+    vocabulary = np.unique(np.concatenate(names))
+    n = np.uint64(len(vocabulary))
+    ids = [np.searchsorted(vocabulary, x).astype(np.uint64) for x in names]
+    first, second, third = ([own[x] for own, x in zip(ids, column(c, np.uint32))]
+                            for c in ("first", "second", "third"))
+    pairs = [a * n + b for a, b in zip(first, second)]
+    every = np.concatenate(counts)
+    pair_level = Level(np.concatenate(pairs), every)
+    found = [pair_level.find(x) for x in pairs]
+    # a pair that was never counted has no triples either
+    triples = [np.maximum(place, 0).astype(np.uint64) * n + w for (place, _), w in zip(found, third)]
+    triple_level = Level(np.concatenate(triples), every)
+    out = [(name, part, _planes(level.find(w)[1]), _planes(pair),
+            _planes(np.where(pair > 0, triple_level.find(t)[1], 0)))
+           for name, part, asks, w, (_, pair), t in zip(
+               asked["slice"].to_pylist(), asked["part"].to_pylist(), asked["asks"].to_pylist(),
+               words, found, triples) if asks]
+    columns = list(zip(*out)) or [()] * 5
+    return pa.table([pa.array(c, k) for c, k in zip(
+        columns, [pa.int64(), pa.int32(), *[pa.binary()] * 3])],
+        [column.split()[0] for column in ANSWERED.split(", ")])
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for words in hash_words(batch.column("text")):
+            found, counts = np.unique(_tokens(words)[0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)],
+                                             ["word", "n"])
+
+
+class LevelSize(NamedTuple):
+    """Distinct entries of a level, all their occurrences, and the entries that occur once."""
+
+    n: int
+    total: int
+    single: int
+
+
+class NgramModel:
+    """Trigram model of a training corpus."""
+
+    def __init__(self, docs: DataFrame, learn: Column | None = None):
+        """Learn from the texts of ``docs``, or only from those for which ``learn`` is true."""
+        text = F.col("text").cast("string").alias("text")
+        doc_id = F.col("doc_id") if "doc_id" in docs.columns else F.lit(None)
+        self.docs = docs.select(doc_id.cast("long").alias("doc_id"), text, F.coalesce(
+            F.lit(True) if learn is None else learn, F.lit(False)).alias("learn"))
+        words = (self.docs.where("learn").select("text").mapInArrow(_count_words, "word long, n long")
+                 .groupBy("word").agg(F.sum("n").alias("n")))
+        size = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") == 1))
+        # only the size of the first level is needed everywhere
+        self.levels = [LevelSize(*size.first())]
+        self.total, self.single = self.levels[0].total, self.levels[0].single
+
+    def _asked(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+        """Slices of ``rows``, their n-grams by part of the trie, and the number of parts."""
+        size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         parts = 1 + size // PART_BYTES
-        self.levels = []
-        for depth in range(1 + len(WEIGHTS)):
-            (docs.select("text").mapInArrow(_count(self.levels, parts),
-                                            "part int, entries binary, counts binary")
-             .groupBy("part").applyInArrow(
-                 _merge(self.levels), "part int, n long, total long, single long, payload binary")
-             .write.option("compression", "none").option("parquet.enable.dictionary", "false")
-             .parquet(f"{folder}/{depth}"))
-            level = spark.read.parquet(f"{folder}/{depth}")
-            if not depth:
-                sums = level.agg(F.sum("total"), F.sum("single")).first()
-                self.total, self.single = (x or 0 for x in sums)
-            self.levels = [*self.levels, Level(level)]
+        slices = rows.mapInArrow(_pack, "slice long, texts binary").repartition("slice")
 
-    def token_scores(self, tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Training count and log10 probability of each token."""
-        path = Path(self.levels, tokens, rows)
-        counts = path.found[0][1]
-        unseen = (self.single + 1) / (self.total + 2)
-        chance = np.where(counts > 0, (1 - unseen) * counts / max(self.total, 1), unseen)
-        for depth, weight in enumerate(WEIGHTS):
-            path.below(depth)
-            chance = np.where(path.context, path.found[depth + 1][2] + (1 - weight) * chance, chance)
-        return counts, np.log10(chance)
+        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for name, texts in zip(batch["slice"].to_pylist(), batch["texts"]):
+                    table, tokens, row = _unpack(texts)
+                    learn = table["learn"].to_numpy()[row]
+                    asks = pc.any(table["asks"]).as_py()
+                    yield from Grams(tokens, row, parts).ask(name, learn, asks).to_batches()
+
+        return slices, slices.mapInArrow(ask, ASKED), parts
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def token_scores(self, tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Training count and log10 probability of each token of a few texts."""
+        _, asked, parts = self._asked(self.docs.where("learn").withColumn("asks", F.lit(False)))
+        grams = Grams(tokens, rows, parts)
+        mine = asked.sparkSession.createDataFrame(
+            grams.ask(-1, np.zeros(len(tokens), bool), True))
+        answers = asked.union(mine).groupBy("part").applyInArrow(_answer, ANSWERED)
+        return grams.scores(answers.toArrow(), self.total, self.single)
+
+    def score(self, docs: DataFrame | None = None) -> DataFrame:
         """Per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
 
-        Scores are log10 probabilities of the whole text and its end: ``base_score`` by counts
-        of single words plus one, ``score`` by the trie. A null text is scored as empty.
+        Without ``docs``, all rows that the model was given are scored, also those it did not learn
+        from; their n-grams are then sent only once. Scores are log10 probabilities of the whole
+        text and its end: ``base_score`` by counts of single words plus one, ``score`` by the trie.
+        A null text is scored as empty.
         """
-        total, vocabulary = self.total, self.levels[0].n
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                for words in hash_words(batch.column("text"), SLICE):
-                    tokens, rows = _tokens(words)
-                    n = len(words.bounds) - 1
-                    counts, scores = self.token_scores(tokens, rows)
-                    base = np.log10((counts + 1) / (total + vocabulary + 1))
-                    yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").slice(words.first_row, n),
-                         pa.array(np.bincount(rows, minlength=n)),
-                         pa.array(np.bincount(rows, counts > 0, n).astype(np.int64)),
-                         pa.array(np.bincount(rows, base, n)),
-                         pa.array(np.bincount(rows, scores, n))],
-                        ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-        return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-            run, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+        rows = self.docs.withColumn("asks", F.lit(docs is None))
+        if docs is not None:
+            rows = rows.where("learn").union(docs.select(
+                F.col("doc_id").cast("long"), F.col("text").cast("string"), F.lit(False),
+                F.lit(True)))
+        slices, asked, parts = self._asked(rows)
+        vocabulary, total, single = self.levels[0]
+
+        def score(slices: pa.Table, answers: pa.Table) -> pa.Table:
+            if not len(answers):
+                return schema.empty_table()
+            texts, tokens, row = _unpack(slices["texts"][0])
+            n = len(texts)
+            counts, scores = Grams(tokens, row, parts).scores(answers, total, single)
+            base = np.log10((counts + 1) / (total + vocabulary + 1))
+            return pa.table([texts["doc_id"], np.bincount(row, minlength=n),
+                             np.bincount(row, counts > 0, n).astype(np.int64),
+                             np.bincount(row, base, n), np.bincount(row, scores, n)],
+                            schema=schema).filter(texts["asks"])
+
+        schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()),
+                            ("n_known", pa.int64()), ("base_score", pa.float64()),
+                            ("score", pa.float64())])
+        answers = asked.groupBy("part").applyInArrow(_answer, ANSWERED)
+        return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+            score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 
 def run_ngram_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document by a model of six sevenths of them."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     held = held_out("doc_id", 7, 2)
-    model = NgramModel(docs.where(~held))
-    return model.score(docs).select(
+    model = NgramModel(docs, ~held)
+    return model.score().select(
         "doc_id", held.alias("held_out"), "n_tokens", "n_known",
         F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
