@@ -129,7 +129,9 @@ def _joined_terms(texts: DataFrame, entries: DataFrame, fine: bool) -> DataFrame
     """``text_key`` and ``terms`` of each distinct text, its entries found by a join.
 
     Rows of the join are places in a text times distinct entry lengths, whatever the size of the
-    dictionary. No task holds more than the entries that occur in one text.
+    dictionary. No task holds more than the entries that occur in one text. All joins are merge
+    joins: Spark takes exploded pieces and arrays of places for as small as the texts they come
+    from, and would send them to every executor by way of the driver.
     """
     lengths = [r[0] for r in entries.select(F.length("entry")).distinct().collect()]
     texts = texts.select("text_key", F.lower("text").alias("text")).distinct()
@@ -139,7 +141,7 @@ def _joined_terms(texts: DataFrame, entries: DataFrame, fine: bool) -> DataFrame
     pieces = sized.select("text_key", "size", F.posexplode(F.transform(
         F.sequence(F.lit(1), F.size("chars") - F.col("size") + 1),
         lambda at: F.array_join(F.slice("chars", at, F.col("size")), ""))).alias("at", "entry"))
-    found = (pieces.join(entries, "entry").groupBy("text_key")
+    found = (pieces.hint("merge").join(entries, "entry").groupBy("text_key")
              .agg(F.collect_list(F.struct("at", "size", "is_word", "is_stop")).alias("found"))
              .select("text_key", *[F.col(f"found.{c}").alias(c)
                                    for c in ("at", "size", "is_word", "is_stop")]))
@@ -158,7 +160,7 @@ def _joined_terms(texts: DataFrame, entries: DataFrame, fine: bool) -> DataFrame
             out.append([s[i:i + k] for i, k in _cut(s, words, fine) if (i, k) not in stops])
         return pd.Series(out, dtype=object)
 
-    return texts.join(found, "text_key", "left").select(
+    return texts.join(found.hint("merge"), "text_key", "left").select(
         "text_key", cut("text", "at", "size", "is_word", "is_stop").alias("terms"))
 
 
@@ -180,4 +182,4 @@ def segment(rows: DataFrame, text: str, dictionary: DataFrame, mode: str = "smar
     keyed = rows.where(F.col(text).isNotNull())
     cut = _joined_terms(keyed.select(key.alias("text_key"), F.col(text).alias("text")), entries,
                         mode == "fine")
-    return rows.join(cut, key == F.col("text_key"), "left").drop("text_key")
+    return rows.join(cut.hint("merge"), key == F.col("text_key"), "left").drop("text_key")

@@ -91,6 +91,16 @@ def test_a_dictionary_joined_as_a_table_cuts_like_a_pattern(spark):
     assert nothing.terms == list("数据流处理流")
 
 
+def test_a_joined_dictionary_sends_no_pieces_through_the_driver(spark, tmp_path, capsys):
+    stored = str(tmp_path / "texts")
+    spark.createDataFrame([("数据流处理",), ("运行的spark应用",)], "t string").write.parquet(stored)
+    rows = spark.read.parquet(stored)  # stored tables have a size, by which Spark chooses joins
+    dictionary = spark.createDataFrame([("word", w) for w in WORDS], "kind string, term string")
+    segment(rows, "t", dictionary, pattern_words=0).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "BroadcastExchange" not in plan
+
+
 def test_phrases_repeated_in_texts_become_terms(spark, tmp_path):
     # made-up messages: one phrase across two texts, one twice within a text, one overlapping itself
     texts = ["您的订单已发货", "订单已取消 ok", "哈哈哈", "订单已取消 ok", None, "x"]
