@@ -25,7 +25,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.config import new_work_dir
@@ -41,6 +41,8 @@ BLOCK_SHINGLES = 1 << 18
 LEAF = 32
 FAN = 8
 BITS = 2048
+# places of the filter that tells which texts may be needed; a bit each
+MARKS = 1 << 25
 
 
 def _sets(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -364,6 +366,24 @@ def _places(sets: DataFrame, percent: int) -> DataFrame:
             .groupBy("set_key").agg(F.collect_list(F.struct("block", "cluster")).alias("places")))
 
 
+def _with_marks(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` may be among those of the column ``doc`` of ``wanted``.
+
+    The ids are marked in a bitmap of bounded size, so few other texts pass and none of the wanted
+    ones is lost; a join with the ids themselves decides.
+    """
+    def mark(doc_id: str) -> Column:
+        return F.pmod(F.xxhash64(doc_id), F.lit(MARKS))
+
+    marks = wanted.select(mark("doc").alias("mark")).groupBy(
+        F.bitmap_bucket_number("mark").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("mark")).alias("bits"))
+    at = F.bitmap_bit_position(mark("doc_id"))
+    byte = F.conv(F.hex(F.substring("bits", F.floor(at / 8).cast("int") + 1, F.lit(1))), 16, 10)
+    return (docs.join(F.broadcast(marks), F.bitmap_bucket_number(mark("doc_id")) == F.col("part"))
+            .where(F.getbit(byte.cast("int"), (at % 8).cast("int")) == 1).select(*docs.columns))
+
+
 def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word-shingle sets reach ``percent`` % Jaccard similarity.
 
@@ -386,11 +406,12 @@ def jaccard_components(docs: DataFrame, size: int = 5, percent: int = 80) -> Dat
         _signatures(size, percent), "signature long, set_key long"))
     groups.join(clusters, "set_key").write.parquet(f"{folder}/chosen")
     chosen = spark.read.parquet(f"{folder}/chosen")
-    # written, so that its size is known and texts are only shuffled when it is large
+    # written, so that its size is known and texts are only shuffled when it is large; even then
+    # only those that are compared
     (chosen.select("set_key", F.col("least_id").alias("doc"))
      .join(_places(chosen, percent), "set_key").write.parquet(f"{folder}/places"))
     places = spark.read.parquet(f"{folder}/places")
-    sets = (docs.join(places, F.expr("doc_id <=> doc")).select("set_key", "places", "text")
+    sets = (_with_marks(docs, places).join(places, F.expr("doc_id <=> doc")).select("set_key", "places", "text")
             .mapInArrow(_wanted_sets(size), """set_key long,
                 places array<struct<block: long, cluster: long>>, shingles binary"""))
     links = (sets.select("set_key", "shingles", F.inline("places")).groupBy("block")

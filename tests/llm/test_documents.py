@@ -100,6 +100,14 @@ def test_unrelated_short_texts_share_no_signature():
         assert len(np.unique(np.concatenate(signed))) == sum(map(len, signed)), (percent, n)
 
 
+def test_only_texts_to_be_compared_are_passed_on(spark):
+    rows = spark.range(-1000, 20000).selectExpr("nullif(id, 5) AS doc_id", "'x' AS text")
+    wanted = rows.where("doc_id IS NULL OR doc_id % 100 = 0").selectExpr("doc_id AS doc")
+    passed = jaccard_tree._with_marks(rows, wanted)
+    assert passed.join(wanted, F.expr("doc_id <=> doc")).count() == wanted.count()
+    assert passed.count() < 1.1 * wanted.count()
+
+
 def test_a_part_of_very_short_texts_alone(spark):
     texts = ["a b", "A  b", "c", None, "a b c"]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
