@@ -6,12 +6,14 @@ Entries of a level therefore form one increasing sequence, stored as Elias-Fano
 bits packed, the high bits as a bitmap. An n-gram is found by a successor search among the few
 entries that share the high bits of ``context position * vocabulary + word``.
 
-The trie is cut into parts by a hash of the first two words, and no task holds more than one. Every
-slice of text sends each part its distinct n-grams, with their counts in the training texts. The
-part adds the counts up, looks the n-grams up and sends back how often each occurs, from which
-the slice scores its texts. Counting and asking share one shuffle, so the model itself is never
-stored. Every n-gram is kept, also one seen once, so the shares of a context's next words add up to
-one. Shares are quantised on a logarithmic scale.
+The first level is cut into parts by a hash of the word, the others by one of the first two words,
+and no task holds more than one part. Every slice of text sends its distinct words to their parts,
+with their counts in the training texts, and gets back the words' numbers and how often each occurs
+in all. It then sends its distinct pairs and triples, as these numbers, to the parts of the deeper
+levels, which count them in the same way. From the answers the slice scores its texts. A word itself
+is sent once per slice, however many parts there are. Counting and asking share their shuffles, so
+the model itself is never stored. Every n-gram is kept, also one seen once, so the shares of a
+context's next words add up to one. Shares are quantised on a logarithmic scale.
 """
 
 from __future__ import annotations
@@ -27,12 +29,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.toxicity import held_out
-from sluice.llm.words import Words, as_text, hash_words, mix, text_slices
+from sluice.llm.words import Words, hash_words, mix
 
 END = np.uint64(0x0E0D)
-# bytes of text whose n-grams are sent together, and bytes of text per part of the trie
-SLICE_BYTES = 1 << 24
-PART_BYTES = 3 << 23
+# bytes of text whose n-grams are sent together, and bytes of text per part of the deeper levels
+SLICE_BYTES = 1 << 23
+PART_BYTES = 1 << 24
+# parts of the deeper levels per part of the first one
+WORD_SHARE = 8
 # share of the probability that comes from n-grams of two and three words
 WEIGHTS = (0.3, 0.5)
 
@@ -131,8 +135,8 @@ def _add_up(entries: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.nda
 class Level:
     """Entries of one trie level within a part, and their counts."""
 
-    def __init__(self, entries: np.ndarray, counts: np.ndarray):
-        seen = counts > 0
+    def __init__(self, entries: np.ndarray, counts: np.ndarray, least: int = 1):
+        seen = counts >= least
         entries, self.counts = _add_up(entries[seen], counts[seen])
         self.codes = EliasFano.encode(entries)
 
@@ -149,70 +153,107 @@ def _tokens(words: Words) -> tuple[np.ndarray, np.ndarray]:
             np.insert(words.rows(), words.bounds[1:], np.arange(texts)))
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Neighbouring rows as slices of about ``SLICE_BYTES`` of text, a compressed row each."""
-    held, size, name = [], 0, TaskContext.get().partitionId() << 32
-
-    def row() -> pa.RecordBatch:
-        out = pa.BufferOutputStream()
-        with pa.ipc.new_stream(out, held[0].schema,
-                               options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
-            for piece in held:
-                stream.write(piece)
-        return pa.RecordBatch.from_arrays(
-            [pa.array([name]), pa.array([out.getvalue().to_pybytes()], pa.binary())],
-            ["slice", "texts"])
+SLICES = "slice long, docs binary, words binary, tokens binary"
+ASKED_WORDS = "slice long, part int, words binary, counts binary"
+ASKED = ("slice long, part int, asks boolean, first binary, second binary, third binary, "
+         "counts binary")
+# from the first level (parts below 0) counts and numbers of words, else counts of pairs and triples
+ANSWERED = "slice long, part int, counts binary, more binary"
 
-    for batch in batches:
-        for first, last in text_slices(as_text(batch.column("text")), SLICE_BYTES // 16):
-            held.append(batch.slice(first, last - first))
-            size += held[-1].nbytes
-            if size >= SLICE_BYTES:
-                yield row()
-                held, size, name = [], 0, name + 1
-    if held:
-        yield row()
 
+def _table(rows: list[tuple], columns: str) -> pa.Table:
+    kinds = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "binary": pa.binary()}
+    names, types = zip(*(column.split() for column in columns.split(", ")))
+    values = list(zip(*rows)) or [()] * len(names)
+    return pa.table([pa.array(v, kinds[t]) for v, t in zip(values, types)], list(names))
 
-def _unpack(texts: pa.Scalar) -> tuple[pa.Table, np.ndarray, np.ndarray]:
-    """The rows of a slice, their tokens, and the row of each token."""
-    table = pa.ipc.open_stream(texts.as_buffer()).read_all()
-    tokens, rows, first = [], [], 0
-    for batch in table.to_batches():
-        for words in hash_words(batch.column("text")):
-            token, row = _tokens(words)
-            tokens.append(token)
-            rows.append(row + words.first_row + first)
-        first += len(batch)
-    return table, np.concatenate(tokens), np.concatenate(rows)
 
+def _pack_slice(name: int, docs: pa.Table, tokens: np.ndarray) -> pa.Table:
+    """One row: documents, their distinct words, and the place of each token's word among these."""
+    words, places, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    # frequent words come first: small numbers take little room
+    order = np.argsort(-counts, kind="stable")
+    rank = np.empty(len(words), np.uint32)
+    rank[order] = np.arange(len(words))
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, docs.schema,
+                           options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        stream.write(docs)
+    return _table([(name, out.getvalue().to_pybytes(), _planes(words[order]),
+                    _planes(rank[places]))], SLICES)
 
-ASKED = ("slice long, part int, asks boolean, words binary, word_counts binary, names binary, "
-         "first binary, second binary, third binary, counts binary")
-ANSWERED = "slice long, part int, words binary, pairs binary, triples binary"
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows as slices of about ``SLICE_BYTES`` of text, a compressed row each."""
+    docs, tokens, size, name = [], [], 0, TaskContext.get().partitionId() << 32
+
+    def row() -> list[pa.RecordBatch]:
+        return _pack_slice(name, pa.concat_tables(docs), np.concatenate(tokens)).to_batches()
+
+    for batch in batches:
+        rows = pa.table(batch.select(["doc_id", "learn", "asks"]))
+        for words in hash_words(batch.column("text"), SLICE_BYTES // 16):
+            n = np.diff(words.bounds) + 1
+            docs.append(rows.slice(words.first_row, len(n)).append_column("n_tokens", pa.array(n)))
+            tokens.append(_tokens(words)[0])
+            size += len(words.text) + 16 * len(n)
+            if size >= SLICE_BYTES:
+                yield from row()
+                docs, tokens, size, name = [], [], 0, name + 1
+    if docs:
+        yield from row()
+
+
+def _cut(part: np.ndarray, parts: int) -> list[np.ndarray]:
+    """Places of the entries of each part."""
+    order = np.argsort(part, kind="stable")
+    return np.split(order, np.searchsorted(part[order], np.arange(1, parts)))
+
+
+class Slice:
+    """Documents whose n-grams are sent together."""
+
+    def __init__(self, row: pa.Table | pa.RecordBatch, parts: int):
+        self.name, self.parts = row["slice"][0].as_py(), parts
+        self.docs = pa.ipc.open_stream(row["docs"][0].as_buffer()).read_all()
+        self.asks = pc.any(self.docs["asks"]).as_py()
+        self.words = _from_planes(row["words"][0], np.uint64)
+        self.tokens = _from_planes(row["tokens"][0], np.uint32).astype(np.int64)
+        self.rows = np.repeat(np.arange(len(self.docs)), self.docs["n_tokens"].to_numpy())
+        self.learn = self.docs["learn"].to_numpy()[self.rows]
+        word_parts = 1 + parts // WORD_SHARE
+        self.word_cuts = _cut(mix(self.words) % np.uint64(word_parts), word_parts)
+
+    def ask_words(self) -> pa.Table:
+        """A row per part of the first level: its words and how often the texts to learn have them."""
+        counts = np.bincount(self.tokens[self.learn], minlength=len(self.words)).astype(np.uint32)
+        return _table([(self.name, -1 - part, _planes(self.words[words]), _planes(counts[words]))
+                       for part, words in enumerate(self.word_cuts)], ASKED_WORDS)
+
+    def from_words(self, answers: pa.Table, column: str) -> np.ndarray:
+        """What the first level answered for each word."""
+        found = np.zeros(len(self.words), np.int64)
+        for part, values in zip(answers["part"].to_pylist(), answers[column]):
+            if part < 0:
+                found[self.word_cuts[-1 - part]] = _from_planes(values, np.int64)
+        return found
 
 
 class Grams:
-    """Distinct words and triples of a slice of text, cut by the part of the trie that has them.
+    """Distinct triples of a slice of text, cut by the part of the trie that has them.
 
     A triple is a word with a word before it and the one after it; after the end comes the end.
     So the triples of a pair also count the pair.
     """
 
-    def __init__(self, tokens: np.ndarray, rows: np.ndarray, parts: int):
-        self.parts = parts
-        words, ids, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-        # frequent words get small numbers, which take little room when sent
-        order = np.argsort(-counts, kind="stable")
-        rank = np.empty(len(words), np.int64)
-        rank[order] = np.arange(len(words))
-        self.words, self.ids, n = words[order], rank[ids], max(len(words), 1)
+    def __init__(self, texts: Slice):
+        self.texts, ids, rows, n = texts, texts.tokens, texts.rows, max(len(texts.words), 1)
         same = rows[1:] == rows[:-1]
         # tokens with a word before them in their text, and whether a token comes after them
         self.at = np.flatnonzero(same) + 1
         self.goes_on = np.append(same, False)[self.at]
-        after = np.where(self.goes_on, np.append(self.ids, 0)[self.at + 1], self.ids[self.at])
-        pair, pairs = self.ids[self.at - 1] * n + self.ids[self.at], None
+        after = np.where(self.goes_on, np.append(ids, 0)[self.at + 1], ids[self.at])
+        pair, pairs = ids[self.at - 1] * n + ids[self.at], None
         if n >= 1 << 21:  # a number for three words would not fit 64 bits
             pairs, pair = np.unique(pair, return_inverse=True)
         triples, self.triple = np.unique(pair * n + after, return_inverse=True)
@@ -221,43 +262,27 @@ class Grams:
         pair = pair if pairs is None else pairs[pair]
         first = pair // n
         self.places = first, pair - first * n, third
-        part = mix(mix(self.words)[first] + self.words[self.places[1]]) % np.uint64(parts)
-        self.word_cuts = self._cut(mix(self.words) % np.uint64(parts))
-        self.triple_cuts = self._cut(part)
-
-    def _cut(self, part: np.ndarray) -> list[np.ndarray]:
-        order = np.argsort(part, kind="stable")
-        return np.split(order, np.searchsorted(part[order], np.arange(1, self.parts)))
-
-    def ask(self, name: int, learn: np.ndarray, asks: bool) -> pa.Table:
-        """A row per part: its n-grams and how often the tokens marked by ``learn`` have them."""
-        word_counts = np.bincount(self.ids[learn], minlength=len(self.words)).astype(np.uint32)
-        counts = np.bincount(self.triple[learn[self.at]],
-                             minlength=len(self.places[0])).astype(np.uint32)
-        local, out = np.zeros(len(self.words), np.uint32), []
-        for part, (words, triples) in enumerate(zip(self.word_cuts, self.triple_cuts)):
-            places = [p[triples] for p in self.places]
-            held = np.zeros(len(self.words), bool)
-            for place in places:
-                held[place] = True
-            used = np.flatnonzero(held)
-            local[used] = np.arange(len(used))
-            out.append((name, part, asks, _planes(self.words[words]), _planes(word_counts[words]),
-                        _planes(self.words[used]), *(_planes(local[p]) for p in places),
-                        _planes(counts[triples])))
-        kinds = [pa.int64(), pa.int32(), pa.bool_(), *[pa.binary()] * 7]
-        names = [column.split()[0] for column in ASKED.split(", ")]
-        return pa.table([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names)
+        part = mix(mix(texts.words)[first] + texts.words[self.places[1]]) % np.uint64(texts.parts)
+        self.cuts = _cut(part, texts.parts)
+
+    def ask(self, numbers: np.ndarray) -> pa.Table:
+        """A row per part: its triples, as numbers of words, and how often the texts to learn
+        have them."""
+        learn = self.texts.learn[self.at]
+        counts = np.bincount(self.triple[learn], minlength=len(self.places[0])).astype(np.uint32)
+        return _table([(self.texts.name, part, self.texts.asks,
+                        *(_planes(numbers[place[triples]]) for place in self.places),
+                        _planes(counts[triples])) for part, triples in enumerate(self.cuts)], ASKED)
 
     def scores(self, answers: pa.Table, total: int, single: int) -> tuple[np.ndarray, np.ndarray]:
         """Training count and log10 probability of each token."""
-        words = np.zeros(len(self.words), np.int64)
         pairs, triples = np.zeros((2, len(self.places[0])), np.int64)
         for k, part in enumerate(answers["part"].to_pylist()):
-            words[self.word_cuts[part]] = _from_planes(answers["words"][k], np.int64)
-            pairs[self.triple_cuts[part]] = _from_planes(answers["pairs"][k], np.int64)
-            triples[self.triple_cuts[part]] = _from_planes(answers["triples"][k], np.int64)
-        counts, pairs, triples = words[self.ids], pairs[self.triple], triples[self.triple]
+            if part >= 0:
+                pairs[self.cuts[part]] = _from_planes(answers["counts"][k], np.int64)
+                triples[self.cuts[part]] = _from_planes(answers["more"][k], np.int64)
+        counts = self.texts.from_words(answers, "counts")[self.texts.tokens]
+        pairs, triples = pairs[self.triple], triples[self.triple]
         unseen = (single + 1) / (total + 2)
         chance = np.where(counts > 0, (1 - unseen) * counts / max(total, 1), unseen)
         third = self.at[self.goes_on] + 1
@@ -275,35 +300,42 @@ def _share(shares: np.ndarray) -> np.ndarray:
     return np.where(shares > 0, 10 ** (steps / -2048), 0)
 
 
+def _columns(asked: pa.Table, name: str, kind: type) -> list[np.ndarray]:
+    return [_from_planes(x, kind) for x in asked[name]]
+
+
+def _answer_words(asked: pa.Table, parts: int) -> pa.Table:
+    """Build one of ``parts`` parts of the first level; count and number the words of all slices."""
+    part, words = asked["part"][0].as_py(), _columns(asked, "words", np.uint64)
+    level = Level(np.concatenate(words), np.concatenate(_columns(asked, "counts", np.uint32)), 0)
+    # numbers differ between parts, and frequent words have small ones
+    numbers = np.empty(len(level.counts), np.int64)
+    numbers[np.argsort(-level.counts, kind="stable")] = np.arange(len(numbers)) * parts - 1 - part
+    out = []
+    for name, own in zip(asked["slice"].to_pylist(), words):
+        place, counts = level.find(own)
+        out.append((name, part, _planes(counts), _planes(numbers[place])))
+    return _table(out, ANSWERED)
+
+
 def _answer(asked: pa.Table) -> pa.Table:
-    """Build one part of the trie from the counts of all slices and look their n-grams up."""
-    def column(name: str, kind: type) -> list[np.ndarray]:
-        return [_from_planes(x, kind) for x in asked[name]]
-
-    words, names, counts = (column("words", np.uint64), column("names", np.uint64),
-                            column("counts", np.uint32))
-    level = Level(np.concatenate(words), np.concatenate(column("word_counts", np.uint32)))
-    vocabulary = np.unique(np.concatenate(names))
-    n = np.uint64(len(vocabulary))
-    ids = [np.searchsorted(vocabulary, x).astype(np.uint64) for x in names]
-    first, second, third = ([own[x] for own, x in zip(ids, column(c, np.uint32))]
-                            for c in ("first", "second", "third"))
+    """Build one part of the deeper levels from the counts of all slices and look their n-grams up."""
+    first, second, third = (_columns(asked, c, np.uint64) for c in ("first", "second", "third"))
+    n = np.uint64(1 + max(int(x.max(initial=0)) for x in [*first, *second, *third]))
     pairs = [a * n + b for a, b in zip(first, second)]
-    every = np.concatenate(counts)
-    pair_level = Level(np.concatenate(pairs), every)
-    found = [pair_level.find(x) for x in pairs]
+    del first, second
+    every = np.concatenate(_columns(asked, "counts", np.uint32))
+    level = Level(np.concatenate(pairs), every)
+    found = [level.find(x) for x in pairs]
+    del pairs, level
     # a pair that was never counted has no triples either
     triples = [np.maximum(place, 0).astype(np.uint64) * n + w for (place, _), w in zip(found, third)]
-    triple_level = Level(np.concatenate(triples), every)
-    out = [(name, part, _planes(level.find(w)[1]), _planes(pair),
-            _planes(np.where(pair > 0, triple_level.find(t)[1], 0)))
-           for name, part, asks, w, (_, pair), t in zip(
-               asked["slice"].to_pylist(), asked["part"].to_pylist(), asked["asks"].to_pylist(),
-               words, found, triples) if asks]
-    columns = list(zip(*out)) or [()] * 5
-    return pa.table([pa.array(c, k) for c, k in zip(
-        columns, [pa.int64(), pa.int32(), *[pa.binary()] * 3])],
-        [column.split()[0] for column in ANSWERED.split(", ")])
+    del third
+    level = Level(np.concatenate(triples), every)
+    return _table([(name, part, _planes(pair), _planes(np.where(pair > 0, level.find(t)[1], 0)))
+                   for name, part, asks, (_, pair), t in zip(
+                       asked["slice"].to_pylist(), asked["part"].to_pylist(),
+                       asked["asks"].to_pylist(), found, triples) if asks], ANSWERED)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -338,30 +370,40 @@ class NgramModel:
         self.levels = [LevelSize(*size.first())]
         self.total, self.single = self.levels[0].total, self.levels[0].single
 
-    def _asked(self, rows: DataFrame) -> tuple[DataFrame, DataFrame, int]:
-        """Slices of ``rows``, their n-grams by part of the trie, and the number of parts."""
+    def _slices(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Slices of ``rows`` and the number of parts of the deeper levels."""
         size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        parts = 1 + size // PART_BYTES
-        slices = rows.mapInArrow(_pack, "slice long, texts binary").repartition("slice")
+        return rows.mapInArrow(_pack, SLICES).repartition("slice"), 1 + size // PART_BYTES
 
-        def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _answers(self, slices: DataFrame, parts: int) -> DataFrame:
+        """What the parts of all levels answer to each slice."""
+        def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for name, texts in zip(batch["slice"].to_pylist(), batch["texts"]):
-                    table, tokens, row = _unpack(texts)
-                    learn = table["learn"].to_numpy()[row]
-                    asks = pc.any(table["asks"]).as_py()
-                    yield from Grams(tokens, row, parts).ask(name, learn, asks).to_batches()
+                for k in range(len(batch)):
+                    yield from Slice(batch.slice(k, 1), parts).ask_words().to_batches()
+
+        def answer_words(asked: pa.Table) -> pa.Table:
+            return _answer_words(asked, 1 + parts // WORD_SHARE)
+
+        def ask(slices: pa.Table, answers: pa.Table) -> pa.Table:
+            texts = Slice(slices, parts)
+            return Grams(texts).ask(texts.from_words(answers, "more"))
 
-        return slices, slices.mapInArrow(ask, ASKED), parts
+        words = (slices.mapInArrow(ask_words, ASKED_WORDS)
+                 .groupBy("part").applyInArrow(answer_words, ANSWERED))
+        asked = slices.groupBy("slice").cogroup(words.groupBy("slice")).applyInArrow(ask, ASKED)
+        return asked.groupBy("part").applyInArrow(_answer, ANSWERED).union(words)
 
     def token_scores(self, tokens: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Training count and log10 probability of each token of a few texts."""
-        _, asked, parts = self._asked(self.docs.where("learn").withColumn("asks", F.lit(False)))
-        grams = Grams(tokens, rows, parts)
-        mine = asked.sparkSession.createDataFrame(
-            grams.ask(-1, np.zeros(len(tokens), bool), True))
-        answers = asked.union(mine).groupBy("part").applyInArrow(_answer, ANSWERED)
-        return grams.scores(answers.toArrow(), self.total, self.single)
+        slices, parts = self._slices(self.docs.where("learn").withColumn("asks", F.lit(False)))
+        n = np.bincount(rows)
+        mine = _pack_slice(-1, pa.table({"doc_id": pa.nulls(len(n), pa.int64()),
+                                         "learn": np.zeros(len(n), bool),
+                                         "asks": np.ones(len(n), bool), "n_tokens": n}), tokens)
+        slices = slices.union(slices.sparkSession.createDataFrame(mine))
+        answers = self._answers(slices, parts).where("slice = -1").toArrow()
+        return Grams(Slice(mine, parts)).scores(answers, self.total, self.single)
 
     def score(self, docs: DataFrame | None = None) -> DataFrame:
         """Per row of ``docs``: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
@@ -376,26 +418,26 @@ class NgramModel:
             rows = rows.where("learn").union(docs.select(
                 F.col("doc_id").cast("long"), F.col("text").cast("string"), F.lit(False),
                 F.lit(True)))
-        slices, asked, parts = self._asked(rows)
+        slices, parts = self._slices(rows)
         vocabulary, total, single = self.levels[0]
 
         def score(slices: pa.Table, answers: pa.Table) -> pa.Table:
-            if not len(answers):
+            texts = Slice(slices, parts)
+            if not texts.asks:
                 return schema.empty_table()
-            texts, tokens, row = _unpack(slices["texts"][0])
-            n = len(texts)
-            counts, scores = Grams(tokens, row, parts).scores(answers, total, single)
+            row, n = texts.rows, len(texts.docs)
+            counts, scores = Grams(texts).scores(answers, total, single)
             base = np.log10((counts + 1) / (total + vocabulary + 1))
-            return pa.table([texts["doc_id"], np.bincount(row, minlength=n),
+            return pa.table([texts.docs["doc_id"], texts.docs["n_tokens"],
                              np.bincount(row, counts > 0, n).astype(np.int64),
                              np.bincount(row, base, n), np.bincount(row, scores, n)],
-                            schema=schema).filter(texts["asks"])
+                            schema=schema).filter(texts.docs["asks"])
 
         schema = pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64()),
                             ("n_known", pa.int64()), ("base_score", pa.float64()),
                             ("score", pa.float64())])
-        answers = asked.groupBy("part").applyInArrow(_answer, ANSWERED)
-        return slices.groupBy("slice").cogroup(answers.groupBy("slice")).applyInArrow(
+        answers = self._answers(slices, parts).groupBy("slice")
+        return slices.groupBy("slice").cogroup(answers).applyInArrow(
             score, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
 

@@ -3,6 +3,7 @@
 import math
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
@@ -55,3 +56,17 @@ def test_scores_equal_a_plain_trigram_model(spark, monkeypatch):
         for r in rows:
             words = [*([*texts, ""][r.doc_id]).split(), None]
             assert r.score == pytest.approx(score(words), abs=0.0006 * len(words))
+
+
+def test_more_parts_do_not_repeat_the_words_sent():
+    words = [f"w{k * k % 9973}" for k in range(60_000)]
+    tokens, rows = ngram_trie._tokens(next(hash_words(pa.array([" ".join(words)]))))
+    docs = pa.table({"doc_id": [1], "learn": [True], "asks": [True], "n_tokens": [len(tokens)]})
+    row = ngram_trie._pack_slice(0, docs, tokens)
+
+    def sent(parts):
+        texts = ngram_trie.Slice(row, parts)
+        numbers = np.arange(len(texts.words))
+        return texts.ask_words().nbytes + ngram_trie.Grams(texts).ask(numbers).nbytes
+
+    assert sent(32) < 1.3 * sent(2)
