@@ -1,9 +1,11 @@
 """Licence notices in documents, by a trained paragraph classifier.
 
 A multinomial logistic regression over word pairs names the licence family of a line. It is
-trained on the notices below and on lines of the corpus that resemble none of them, which form
-the class ``unknown``. The probability a family must reach is set from such lines, and a
+trained on the notices below and on all lines of the corpus that resemble none of them, which form
+the class ``unknown``. The probability a family must reach is set from all such lines, and a
 prediction stands only if the line also shares enough word pairs with a notice of that family.
+Lines that have the same words and word pairs of notices are alike to the classifier, so they are
+trained on as one row that weighs as much as they do together.
 Everything runs as Spark SQL and Spark ML expressions.
 """
 
@@ -104,14 +106,27 @@ OTHER = ["The driver must carry a valid license.", "He was licensed to sell food
          "Released under the bridge.", "The terms of the contract", "The source of the river"]
 
 
-def word_pairs(line: Column) -> Column:
-    """Words and neighbouring word pairs of a line, lower-cased, numbers as 0."""
+# All lines of a corpus together weigh as much as this many, so that notices count in any corpus.
+PLAIN_WEIGHT = 4000
+
+
+def _words(line: Column) -> Column:
+    """Words of a line, lower-cased, numbers as 0."""
     plain = F.trim(F.regexp_replace(F.regexp_replace(F.lower(line), "[0-9]+", "0"),
                                     "[^\\p{L}0]+", " "))
-    words = F.split(plain, " ")
-    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)),
-                       lambda a, b: F.concat(a, F.lit(" "), b))
-    return F.concat(words, F.filter(pairs, lambda p: p.isNotNull()))
+    return F.split(plain, " ")
+
+
+def _with_pairs(words: Column) -> Column:
+    """Words and neighbouring pairs of them."""
+    n = F.size(words) - 1
+    return F.concat(words, F.zip_with(F.slice(words, 1, n), F.slice(words, 2, n),
+                                      lambda a, b: F.concat(a, F.lit(" "), b)))
+
+
+def word_pairs(line: Column) -> Column:
+    """Words and neighbouring word pairs of a line, lower-cased, numbers as 0."""
+    return _with_pairs(_words(line))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -133,11 +148,18 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.select("doc_id", F.inline(joined)).where(F.col("text").rlike("\\p{L}"))
 
 
+def _line_grams(docs: DataFrame) -> DataFrame:
+    """Lines that could be a notice, with their ``grams``: words and word pairs."""
+    # a generator of one row, so that a line is cut into words once and not again for each use
+    return (_lines(docs).select("*", F.explode(F.array(_words(F.col("text")))).alias("words"))
+            .withColumn("grams", _with_pairs(F.col("words"))).drop("words"))
+
+
 class LicenseModel:
     """Classifier, notices and the calibrated least probability of a family."""
 
-    def __init__(self, spark: SparkSession, docs: DataFrame, sample_rows: int = 4000):
-        """Train on the notices and at most ``sample_rows`` lines of ``docs``."""
+    def __init__(self, spark: SparkSession, docs: DataFrame):
+        """Train on the notices and on all lines of ``docs``."""
         self.families = [UNKNOWN, *NOTICES]
         notices = spark.createDataFrame(
             [(float(self.families.index(f)), t) for f, texts in NOTICES.items() for t in texts]
@@ -150,18 +172,25 @@ class LicenseModel:
         self.counter = CountVectorizerModel.from_vocabulary(
             vocabulary, inputCol="grams", outputCol="features")
         self.counter.setBinary(True)
-        sample = (_lines(docs).select("text").distinct()
-                  .orderBy(F.xxhash64("text"), "text").limit(sample_rows)
-                  .withColumn("grams", word_pairs(F.col("text"))))
-        plain = sample.where(self._overlap() < 0.3).select(F.lit(0.0).alias("label"), "grams")
-        fit = self.counter.transform(notices.select("label", "grams").union(plain)).cache()
-        weighted = fit.withColumn("weight", F.when(F.col("label") > 0, 20.0).otherwise(1.0))
-        self.model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=60,
-                                        standardization=False, weightCol="weight").fit(weighted)
-        known = 1 - vector_to_array(F.col("probability"))[0]
-        top = (self.model.transform(fit.where("label = 0")).select(known.alias("known"))
-               .approxQuantile("known", [0.999], 0.0001))
-        self.least = max(0.5, *top)
+        # what the classifier sees of each line, and how many lines show the same
+        seen = F.filter("grams", lambda gram: gram.isin(vocabulary))
+        alike = (_line_grams(docs).select(F.sort_array(F.array_distinct(seen)).alias("grams"))
+                 .groupBy("grams").agg(F.count("*").alias("n")))
+        plain = (alike.where(self._overlap() < 0.3).select(F.lit(0.0).alias("label"), "grams", "n")
+                 .repartition(spark.sparkContext.defaultParallelism))
+        fit = self.counter.transform(
+            notices.select("label", "grams", F.lit(1).alias("n")).union(plain)).drop("grams").cache()
+        lines = fit.where("label = 0").agg(F.sum("n")).first()[0]
+        weight = F.when(F.col("label") > 0, 20.0).otherwise(
+            F.col("n") * min(1.0, PLAIN_WEIGHT / lines))
+        self.model = LogisticRegression(
+            family="multinomial", regParam=1e-3, maxIter=60, standardization=False,
+            weightCol="weight").fit(fit.withColumn("weight", weight))
+        # rounded up, so that there are few values to sort
+        known = F.ceil((1 - vector_to_array(F.col("probability"))[0]) * 1000) / 1000
+        top = (self.model.transform(fit.where("label = 0")).groupBy(known.alias("known"))
+               .agg(F.sum("n").alias("n")).agg(F.percentile("known", 0.999, F.col("n"))).first()[0])
+        self.least = max(0.5, top)
         fit.unpersist()
 
     def _overlap(self, family: Column | None = None, grams: Column | str = "grams") -> Column:
@@ -189,8 +218,7 @@ class LicenseModel:
         ``overlap``. Notices that no known one confirms have the family ``unknown``. Null and
         empty texts have no notices; every input row is scanned by itself, also a repeated one.
         """
-        scored = self.model.transform(self.counter.transform(
-            _lines(docs).withColumn("grams", word_pairs(F.col("text")))))
+        scored = self.model.transform(self.counter.transform(_line_grams(docs)))
         chances = vector_to_array(F.col("probability"))
         named = F.array(*map(F.lit, self.families))
         found = (scored.select("doc_id", "line", "text", "grams", chances.alias("chances"))

@@ -1,5 +1,7 @@
 """Licence texts as they stand in files; the lines around them are made up."""
 
+from pyspark.sql import functions as F
+
 from sluice.llm import licenses
 
 MIT = """Copyright (c) 2020 Nobody
@@ -26,3 +28,16 @@ def test_wrapped_licence_texts_are_named(spark):
     found = licenses.LicenseModel(spark, docs).scan(docs).orderBy("doc_id").collect()
     assert [(r.doc_id, r.line, r.family) for r in found] == [
         (0, 2, "mit"), (1, 0, "bsd"), (2, 0, "gpl"), (3, 0, "cc-by-sa"), (4, 0, "lgpl")]
+
+
+def test_every_line_counts_in_training(spark):
+    line = "He works under license in public software."
+
+    def unknown(copies):
+        docs = spark.createDataFrame([(1, "\n".join([line] * copies + ["A plain line."]))],
+                                     "doc_id long, text string")
+        model = licenses.LicenseModel(spark, docs)
+        grams = docs.select(licenses.word_pairs(F.lit(line)).alias("grams"))
+        return model.model.transform(model.counter.transform(grams)).first().probability[0]
+
+    assert unknown(1) < unknown(300) - 0.01
